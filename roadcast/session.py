@@ -29,6 +29,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure the context checkpoints into the shared folder; returns it."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written
+    copy. Iterative jobs (boosting rounds) then replan a short scan instead of the
+    whole derivation, and the copy survives the loss of executors."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_dir(spark: SparkSession, job: str, *keys: object) -> str:
     """A folder under the checkpoint root for one job and one set of inputs.
 
