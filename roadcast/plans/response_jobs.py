@@ -113,6 +113,8 @@ def request_feature_frame(requests: DataFrame, bundle: Bundle) -> DataFrame:
     is 1, the request is unplanned and authenticated unless it says otherwise.
     """
     df = requests
+    if "day_of_week" in df.columns:
+        df = df.withColumnRenamed("day_of_week", "day_name")
     defaults = {
         "month": F.lit(config.DEFAULT_MONTH),
         "is_planned": F.lit(0),
@@ -171,11 +173,13 @@ def forecast_frame(requests: DataFrame, bundle: Bundle, rule_list: list, points:
     overrides, summary, deployment text, map attributes, geo context and routes.
     One narrow plan of broadcast joins and projections, usable on a stream."""
     featured = request_feature_frame(requests, bundle)
-    keep = ["request_id", "received_at", "cause", "corridor", "vehicle_type", "hour", "day_of_week"]
+    keep = ["request_id", "received_at", "cause", "corridor", "vehicle_type", "day_name"]
     scored = class_scores(
         featured.select(*keep, *[F.col(f).cast("double").alias(f) for f in bundle.features]), bundle.model, len(bundle.classes)
     )
-    scored = decode_classes(scored, bundle.classes, out="model_class").select(*keep, "model_class")
+    scored = decode_classes(scored, bundle.classes, out="model_class").select(
+        *keep, F.col("hour").cast("int").alias("hour"), "model_class"
+    ).withColumnRenamed("day_name", "day_of_week")
     plan = rules.response_plan(scored, "model_class", "cause")
     plan = rules.apply_overrides(plan, rule_list)
     o = F.col("override")
