@@ -12,6 +12,7 @@ from roadcast.operators import labels, risk
 from roadcast.operators.encoders import fit_label_codes
 from roadcast.operators.lookups import materialize
 from roadcast.plans.inputs import incidents
+from roadcast.plans.sql_parts import TYPED_INCIDENTS_CTE, risk_index_sql, with_typed
 
 
 def base_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,3 +262,126 @@ def feature_medians(spark: SparkSession, data_dir: str, exact: bool = False) ->
     return wide.select(F.expr(f"stack({len(names)}, {stack}) as (feature, position, median)")).select(
         "feature", F.col("position").cast("int"), F.coalesce(F.col("median"), F.lit(0.0)).alias("median")
     )
+
+
+# ---------------------------------------------------------------- DuckDB statements
+# Usable rows and positives of the three candidate targets.
+TARGET_FEASIBILITY_SQL = with_typed("""
+SELECT 'resolution_time_minutes' AS target, count(resolution_time_minutes) AS usable_rows, CAST(NULL AS BIGINT) AS positives FROM derived
+UNION ALL SELECT 'target_high_priority', count(*), count(*) FILTER (WHERE priority = 'High') FROM derived
+UNION ALL SELECT 'target_road_closure', count(requires_road_closure), count(*) FILTER (WHERE requires_road_closure) FROM derived
+""")
+
+# UTC calendar parts and flags of each start.
+TIME_FEATURES_SQL = with_typed("""
+SELECT id, make_timestamp(start_us) AS start_at, hour, day_of_week, month,
+  CASE WHEN day_of_week >= 5 THEN 1 ELSE 0 END AS weekend_flag,
+  CASE WHEN (hour >= 7 AND hour < 11) OR (hour >= 16 AND hour < 21) THEN 1 ELSE 0 END AS peak_hour_flag
+FROM derived
+""")
+
+# Bounded, rounded clearance and planned-event minutes.
+INCIDENT_DURATIONS_SQL = with_typed("SELECT id, resolution_time_minutes, event_duration_minutes FROM derived")
+
+# 0/1 indicators of every incident.
+INCIDENT_FLAGS_SQL = with_typed("""
+SELECT id, CAST(coalesce(event_type = 'planned', false) AS INTEGER) AS is_planned,
+  CAST(coalesce(authenticated = 'yes', false) AS INTEGER) AS is_authenticated,
+  high_flag AS target_high_priority, closure_flag AS target_road_closure
+FROM derived
+""")
+
+# Duration and severity labels.
+DURATION_LABELS_SQL = with_typed("""
+SELECT id, resolution_time_minutes,
+  CASE WHEN resolution_time_minutes IS NULL THEN NULL WHEN resolution_time_minutes > 60 THEN 1 ELSE 0 END AS res_time_binary,
+  resolution_class AS res_time_band,
+  CASE resolution_class WHEN 'Quick' THEN 0 WHEN 'Moderate' THEN 1 WHEN 'Prolonged' THEN 2 END AS res_time_band_code,
+  high_flag AS severity, CASE WHEN high_flag = 1 THEN 'High' ELSE 'Low' END AS severity_label
+FROM labelled
+""")
+
+# Number of incidents sharing each row's corridor, junction, station and cause.
+LOCATION_FREQUENCIES_SQL = with_typed("""
+SELECT id,
+  CASE WHEN corridor IS NULL THEN 0 ELSE count(*) OVER (PARTITION BY corridor) END AS corridor_frequency,
+  CASE WHEN junction IS NULL THEN 0 ELSE count(*) OVER (PARTITION BY junction) END AS junction_frequency,
+  CASE WHEN police_station IS NULL THEN 0 ELSE count(*) OVER (PARTITION BY police_station) END AS police_station_frequency,
+  CASE WHEN event_cause IS NULL THEN 0 ELSE count(*) OVER (PARTITION BY event_cause) END AS event_cause_frequency
+FROM derived
+""")
+
+# Per level, each location's count against the level's 80th percentile of counts.
+HOTSPOT_LOCATIONS_SQL = with_typed("""
+, counts AS (
+  SELECT 'corridor' AS level, corridor AS location, count(*) AS incidents FROM derived WHERE corridor IS NOT NULL GROUP BY 2
+  UNION ALL SELECT 'junction', junction, count(*) FROM derived WHERE junction IS NOT NULL GROUP BY 2
+  UNION ALL SELECT 'police_station', police_station, count(*) FROM derived WHERE police_station IS NOT NULL GROUP BY 2
+), t AS (SELECT level, quantile_cont(incidents, 0.8) AS threshold FROM counts GROUP BY level)
+SELECT level, location, incidents, threshold, incidents >= threshold AS is_hotspot FROM counts JOIN t USING (level)
+""")
+
+# Mean rounded clearance per cause and per corridor, attached to each row.
+HISTORICAL_RISK_SQL = with_typed("""
+SELECT id,
+  CASE WHEN event_cause IS NOT NULL THEN round_even(avg(resolution_time_minutes) OVER (PARTITION BY event_cause) * 10, 0) / 10 END AS historical_event_risk,
+  CASE WHEN corridor IS NOT NULL THEN round_even(avg(resolution_time_minutes) OVER (PARTITION BY corridor) * 10, 0) / 10 END AS historical_location_risk
+FROM derived
+""")
+
+# Share of incidents per UTC start hour.
+HOUR_INCIDENT_RATE_SQL = with_typed("""
+SELECT hour, count(*) AS incidents, round_even(count(*) / sum(count(*)) OVER () * 10000, 0) / 10000 AS rate
+FROM derived WHERE hour IS NOT NULL GROUP BY hour
+""")
+
+# Label values and risk bands with their counts.
+TARGET_DISTRIBUTIONS_SQL = f"""
+WITH {TYPED_INCIDENTS_CTE}
+SELECT 'res_time_binary' AS target,
+  CAST(CASE WHEN resolution_time_minutes IS NULL THEN NULL WHEN resolution_time_minutes > 60 THEN 1 ELSE 0 END AS VARCHAR) AS value,
+  count(*) AS count FROM labelled GROUP BY 2
+UNION ALL SELECT 'res_time_band', resolution_class, count(*) FROM labelled GROUP BY 2
+UNION ALL SELECT 'severity', CAST(high_flag AS VARCHAR), count(*) FROM labelled GROUP BY 2
+UNION ALL SELECT 'location_risk_band', location_risk_band, count(*) FROM ({risk_index_sql('corridor', "('Non-corridor')")}) GROUP BY 2
+"""
+
+# Fitted codes of causes and duration classes.
+CAUSE_LABEL_CODES_SQL = with_typed("""
+SELECT field, label, CAST(row_number() OVER (PARTITION BY field ORDER BY label) - 1 AS INTEGER) AS code FROM (
+  SELECT DISTINCT 'event_cause' AS field, event_cause AS label FROM labelled WHERE event_cause IS NOT NULL
+  UNION SELECT DISTINCT 'res_time_band', resolution_class FROM labelled WHERE resolution_class IS NOT NULL)
+""")
+
+# Serving lookups as (lookup, key, value).
+SERVING_LOOKUPS_SQL = with_typed("""
+, counts AS (
+  SELECT 'corridor' AS level, corridor AS key, count(*) AS n FROM derived WHERE corridor IS NOT NULL GROUP BY 2
+  UNION ALL SELECT 'junction', junction, count(*) FROM derived WHERE junction IS NOT NULL GROUP BY 2
+  UNION ALL SELECT 'police_station', police_station, count(*) FROM derived WHERE police_station IS NOT NULL GROUP BY 2
+  UNION ALL SELECT 'event_cause', event_cause, count(*) FROM derived WHERE event_cause IS NOT NULL GROUP BY 2
+), t AS (SELECT level, quantile_cont(n, 0.8) AS threshold FROM counts GROUP BY level)
+SELECT level || '_frequency' AS lookup, key, CAST(n AS DOUBLE) AS value FROM counts
+UNION ALL SELECT level || '_is_hotspot', key, CASE WHEN n >= threshold THEN 1.0 ELSE 0.0 END
+  FROM counts JOIN t USING (level) WHERE level <> 'event_cause'
+UNION ALL SELECT 'hour_incident_rate', CAST(hour AS VARCHAR), round_even(count(*) / sum(count(*)) OVER () * 10000, 0) / 10000
+  FROM derived WHERE hour IS NOT NULL GROUP BY hour
+""")
+
+# Mean coordinates per corridor and overall.
+LOCATION_CENTROIDS_SQL = with_typed("""
+SELECT corridor, false AS is_total, avg(latitude) AS lat, avg(longitude) AS lng FROM derived WHERE corridor IS NOT NULL GROUP BY corridor
+UNION ALL SELECT NULL, true, avg(latitude), avg(longitude) FROM derived
+""")
+
+# Sorted distinct trimmed choices of the forecasting form.
+OPTION_CATALOG_SQL = with_typed("""
+, v AS (
+  SELECT DISTINCT 'cause' AS field, regexp_replace(event_cause, '^\\s+|\\s+$', '', 'g') AS value FROM derived
+  UNION SELECT DISTINCT 'corridor', regexp_replace(corridor, '^\\s+|\\s+$', '', 'g') FROM derived
+  UNION SELECT DISTINCT 'vehicle_type', regexp_replace(veh_type, '^\\s+|\\s+$', '', 'g') FROM derived
+  UNION SELECT 'vehicle_type', 'unknown'
+)
+SELECT field, value, CAST(row_number() OVER (PARTITION BY field ORDER BY value) AS INTEGER) AS position
+FROM v WHERE value IS NOT NULL AND value <> ''
+""")

@@ -67,7 +67,13 @@ derived AS (
   SELECT *,
     {bounded_rounded_sql(minutes_sql('start_us', 'closed_us'))} AS resolution_time_minutes,
     {bounded_sql(minutes_sql('start_us', 'closed_us'))} AS resolution_raw_minutes,
-    CAST(floor(start_us / 3600000000.0) AS BIGINT) % 24 AS hour_raw
+    {bounded_rounded_sql(minutes_sql('start_us', 'end_us'))} AS event_duration_minutes,
+    {bounded_sql(minutes_sql('start_us', 'end_us'))} AS event_raw_minutes,
+    CAST(((CAST(floor(start_us / 3600000000.0) AS BIGINT) % 24) + 24) % 24 AS INTEGER) AS hour,
+    CAST(((CAST(floor(start_us / 86400000000.0) AS BIGINT) + 3) % 7 + 7) % 7 AS INTEGER) AS day_of_week,
+    CAST(month(DATE '1970-01-01' + CAST(floor(start_us / 86400000000.0) AS INTEGER)) AS INTEGER) AS month,
+    CAST(coalesce(priority = 'High', false) AS INTEGER) AS high_flag,
+    CAST(coalesce(requires_road_closure, false) AS INTEGER) AS closure_flag
   FROM typed
 ),
 labelled AS (
@@ -79,6 +85,12 @@ labelled AS (
 )"""
 
 
+def with_typed(body: str) -> str:
+    """A statement over the typed incidents CTEs (typed, derived, labelled).
+    A body that starts with a comma adds its own CTEs after them."""
+    return f"WITH {TYPED_INCIDENTS_CTE}{body}" if body.lstrip().startswith(",") else f"WITH {TYPED_INCIDENTS_CTE}\n{body}"
+
+
 def risk_index_sql(level: str, excluded_sql: str) -> str:
     """Location risk index over ``level``; ``excluded_sql`` is a SQL list of names."""
     exclusion = f"AND {level} NOT IN {excluded_sql}" if excluded_sql else ""
