@@ -12,6 +12,8 @@ from roadcast.operators import features as feat
 from roadcast.operators import profiling
 from roadcast.plans.inputs import incidents, raw_incidents
 from roadcast.session import read_table
+from roadcast.plans.sql_parts import MISSING_TOKENS_SQL, clean_sql, double_sql, time_us_sql, with_typed
+from roadcast.sources.incidents import RAW_COLUMNS
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,3 +175,123 @@ def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- DuckDB statements
+_NUMERIC = ", ".join(f"'{c}'" for c in profiling.NUMERIC_COLUMNS)
+
+
+def _numeric_union(select: str) -> str:
+    """UNION ALL of ``select`` over every numeric column (``{c}`` is the column)."""
+    return "\nUNION ALL ".join(select.format(c=c, v=double_sql(c)) for c in profiling.NUMERIC_COLUMNS)
+
+
+def _missing_union() -> str:
+    parts = []
+    for name, dtype in RAW_COLUMNS:
+        if dtype.simpleString() == "string":
+            cond = f"{name} IS NULL OR {name} IN {MISSING_TOKENS_SQL}"
+        elif dtype.simpleString() == "double":
+            cond = f"{name} IS NULL OR isnan({name})"
+        else:
+            cond = f"{name} IS NULL"
+        parts.append(f"SELECT '{name}' AS \"column\", count(*) FILTER (WHERE {cond}) AS missing_count, count(*) AS n FROM incidents")
+    return "\nUNION ALL ".join(parts)
+
+
+# Missing values per column with a recommendation.
+MISSING_PROFILE_SQL = f"""
+WITH m AS ({_missing_union()}),
+p AS (SELECT "column", missing_count, round_even(missing_count / n * 100 * 100, 0) / 100 AS missing_pct FROM m)
+SELECT "column", missing_count, missing_pct,
+  CASE WHEN missing_pct > 90 THEN 'DROP (>90% missing)' WHEN missing_pct >= 30 THEN 'IMPUTE / use with care' ELSE 'KEEP' END AS recommendation
+FROM p
+"""
+
+# Numeric profile with interpolated quartiles.
+NUMERIC_PROFILE_SQL = "SELECT * FROM (" + _numeric_union(
+    "SELECT '{c}' AS \"column\", count({v}) AS count, avg({v}) AS mean, stddev_samp({v}) AS std, min({v}) AS min, "
+    "quantile_cont({v}, 0.25) AS p25, quantile_cont({v}, 0.5) AS p50, quantile_cont({v}, 0.75) AS p75, max({v}) AS max FROM incidents"
+) + ") WHERE count > 0"
+
+# Quartile fences and outlier counts.
+IQR_OUTLIERS_SQL = "SELECT \"column\", q1, q3, lower_fence, upper_fence, outliers FROM (" + _numeric_union(
+    "SELECT '{c}' AS \"column\", q1, q3, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence, "
+    "(SELECT count(*) FROM incidents WHERE {v} < q1 - 1.5 * (q3 - q1) OR {v} > q3 + 1.5 * (q3 - q1)) AS outliers, n "
+    "FROM (SELECT quantile_cont({v}, 0.25) AS q1, quantile_cont({v}, 0.75) AS q3, count({v}) AS n FROM incidents)"
+) + ") WHERE n > 0"
+
+# Parseable share and range of the six time columns.
+TIMESTAMP_PROFILE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(t) AS parsed, round_even((count(*) - count(t)) / count(*) * 100 * 10, 0) / 10 AS missing_pct, "
+    f"make_timestamp(min(t)) AS earliest, make_timestamp(max(t)) AS latest FROM (SELECT {time_us_sql(c)} AS t FROM incidents)"
+    for c in config.TIME_COLUMNS
+)
+
+# Usable durations and their unrounded medians.
+DURATION_FEASIBILITY_SQL = with_typed("""
+SELECT 'resolution' AS measure, count(resolution_raw_minutes) AS valid, median(resolution_raw_minutes) AS median_minutes FROM derived
+UNION ALL SELECT 'event_duration', count(event_raw_minutes), median(event_raw_minutes) FROM derived
+""")
+
+# Event type shares.
+CATEGORY_SHARE_SQL = with_typed("""
+SELECT event_type, count(*) AS incidents, round_even(count(*) / sum(count(*)) OVER () * 100 * 10, 0) / 10 AS pct FROM derived GROUP BY event_type
+""")
+
+# Per cause counts, mean clearance and shares.
+CAUSE_PATTERNS_SQL = with_typed("""
+SELECT event_cause, count(*) AS incidents, round_even(avg(resolution_raw_minutes), 0) AS avg_resolution_min,
+  round_even(sum(high_flag) / count(*) * 100 * 10, 0) / 10 AS pct_high_priority,
+  round_even(sum(closure_flag) / count(*) * 100 * 10, 0) / 10 AS pct_road_closure
+FROM derived WHERE event_cause IS NOT NULL GROUP BY event_cause
+""")
+
+_CORR_VARS = {
+    "resolution_min": "resolution_raw_minutes",
+    "high_priority": "CAST(high_flag AS DOUBLE)",
+    "road_closure": "CAST(closure_flag AS DOUBLE)",
+    "authenticated": "CAST(coalesce(authenticated = 'yes', false) AS DOUBLE)",
+    "is_planned": "CAST(coalesce(event_type = 'planned', false) AS DOUBLE)",
+    "hour": "CAST(hour AS DOUBLE)",
+    "dow": "CAST(day_of_week AS DOUBLE)",
+}
+# Pairwise-complete Pearson correlations.
+CORRELATION_MATRIX_SQL = with_typed(
+    ", v AS (SELECT " + ", ".join(f"{e} AS {k}" for k, e in _CORR_VARS.items()) + " FROM derived)\n"
+    + "\nUNION ALL ".join(
+        f"SELECT '{a}' AS var_a, '{b}' AS var_b, count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS pairs, "
+        f"CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) >= 2 AND var_pop({a}) FILTER (WHERE {b} IS NOT NULL) > 0 "
+        f"AND var_pop({b}) FILTER (WHERE {a} IS NOT NULL) > 0 THEN corr({a}, {b}) END AS r FROM v"
+        for a in _CORR_VARS for b in _CORR_VARS
+    )
+)
+
+# Top locations and causes.
+TOP_HOTSPOTS_SQL = with_typed("""
+, c AS (
+  SELECT 'corridor' AS level, corridor AS location, count(*) AS incidents FROM derived WHERE corridor IS NOT NULL GROUP BY 2
+  UNION ALL SELECT 'junction', junction, count(*) FROM derived WHERE junction IS NOT NULL GROUP BY 2
+  UNION ALL SELECT 'police_station', police_station, count(*) FROM derived WHERE police_station IS NOT NULL GROUP BY 2
+  UNION ALL SELECT 'event_cause', event_cause, count(*) FROM derived WHERE event_cause IS NOT NULL GROUP BY 2
+), r AS (SELECT *, CAST(row_number() OVER (PARTITION BY level ORDER BY incidents DESC, location) AS INTEGER) AS rank FROM c)
+SELECT level, rank, location, incidents FROM r WHERE rank <= CASE WHEN level = 'event_cause' THEN 12 ELSE 10 END
+""")
+
+# Incidents per 0.01-degree cell.
+GEO_DENSITY_SQL = with_typed("""
+SELECT CAST(floor(latitude / 0.01) AS BIGINT) AS lat_cell, CAST(floor(longitude / 0.01) AS BIGINT) AS lng_cell, count(*) AS incidents
+FROM derived WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1, 2
+""")
+
+# Distinct counts and top eight values of the categorical columns.
+CATEGORICAL_PROFILE_SQL = "WITH s AS (" + "\nUNION ALL ".join(
+    (f"SELECT '{c}' AS \"column\", CASE WHEN {c} THEN 'True' WHEN NOT {c} THEN 'False' END AS value FROM incidents"
+     if c == "requires_road_closure" else f"SELECT '{c}' AS \"column\", {clean_sql(c)} AS value FROM incidents")
+    for c in profiling.CATEGORICAL_COLUMNS
+) + """),
+c AS (SELECT "column", value, count(*) AS count FROM s GROUP BY "column", value),
+d AS (SELECT "column", count(value) AS distinct_values FROM c GROUP BY "column"),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY "column" ORDER BY count DESC, value ASC NULLS LAST) AS INTEGER) AS rank FROM c)
+SELECT "column", distinct_values, rank, value, count FROM r JOIN d USING ("column") WHERE rank <= 8
+"""
