@@ -19,9 +19,14 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def parse_time(col: Column) -> Column:
-    """Parse exported time text to a timestamp instant; NULL when it does not parse."""
-    spaced = F.concat(F.substring(col, 1, 10), F.lit(" "), F.substring(col, 12, 64))
-    with_offset = F.when(col.rlike(_OFFSET_PATTERN), spaced).otherwise(F.concat(spaced, F.lit("Z")))
+    """Parse exported time text to a timestamp instant; NULL when it does not parse.
+
+    Missing tokens never match the pattern, so they need no separate cleaning.
+    The input is referenced only as a plain column, which keeps the expression
+    small when later steps reuse the parsed value.
+    """
+    spaced = F.regexp_replace(col, r"^(\d{4}-\d{2}-\d{2})T", "$1 ")
+    with_offset = F.concat(spaced, F.when(col.rlike(_OFFSET_PATTERN), F.lit("")).otherwise(F.lit("Z")))
     return F.when(col.rlike(TIME_TEXT_PATTERN), F.try_to_timestamp(with_offset, F.lit(_PARSE_FORMAT)))
 
 

@@ -16,9 +16,9 @@ def duration_class(minutes: Column) -> Column:
     Written as ``<=`` tests because a bucketizer would put 60.0 in the upper bin.
     """
     return (
-        F.when((minutes > 0) & (minutes <= config.QUICK_MAX_MIN), F.lit("Quick"))
-        .when((minutes > config.QUICK_MAX_MIN) & (minutes <= config.MODERATE_MAX_MIN), F.lit("Moderate"))
-        .when(minutes > config.MODERATE_MAX_MIN, F.lit("Prolonged"))
+        F.when(minutes > config.MODERATE_MAX_MIN, F.lit("Prolonged"))
+        .when(minutes > config.QUICK_MAX_MIN, F.lit("Moderate"))
+        .when(minutes > 0, F.lit("Quick"))
     )
 
 

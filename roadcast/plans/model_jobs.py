@@ -18,6 +18,7 @@ from roadcast.operators.encoders import encode, fit_label_codes
 from roadcast.operators.lookups import Lookup
 from roadcast.functions import round_half_even
 from roadcast.plans.inputs import incidents
+from roadcast.plans.sql_parts import with_typed
 from roadcast.session import cut_lineage, job_dir, read_table
 
 # Boosting rounds used by the registered jobs (the library default is 300); every
@@ -383,3 +384,77 @@ def label_proxy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         round_half_even(F.col("correct") / F.col("rows"), 4).alias("accuracy"),
         round_half_even(F.greatest(F.col("_pos"), F.col("rows") - F.col("_pos")) / F.col("rows"), 4).alias("baseline_accuracy"),
     )
+
+
+# ---------------------------------------------------------------- DuckDB statements
+# Rows per duration class and the imbalance ratio.
+CLASS_BALANCE_SQL = with_typed("""
+, c AS (SELECT resolution_class, count(*) AS rows FROM labelled WHERE resolution_class IS NOT NULL GROUP BY 1)
+SELECT resolution_class, rows, (SELECT max(rows) FROM c) / greatest((SELECT min(rows) FROM c), 1) AS imbalance_ratio FROM c
+""")
+
+# Class-balancing weight of every labelled row.
+BALANCED_WEIGHTS_SQL = with_typed("""
+, l AS (SELECT id, resolution_class FROM labelled WHERE resolution_class IS NOT NULL),
+c AS (SELECT resolution_class, count(*) AS nc FROM l GROUP BY 1)
+SELECT id, resolution_class, (SELECT count(*) FROM l) / ((SELECT count(*) FROM c) * nc) AS weight FROM l JOIN c USING (resolution_class)
+""")
+
+_BASELINE_CTES = """
+, l AS (SELECT resolution_class AS actual FROM labelled WHERE resolution_class IS NOT NULL),
+m AS (SELECT actual AS majority FROM l GROUP BY actual ORDER BY count(*) DESC, actual LIMIT 1),
+classes AS (SELECT DISTINCT actual AS c FROM l),
+conf AS (
+  SELECT a.c AS actual, p.c AS predicted,
+    (SELECT count(*) FROM l, m WHERE l.actual = a.c AND m.majority = p.c) AS count
+  FROM classes a, classes p
+),
+per AS (
+  SELECT c AS label,
+    (SELECT sum(count) FROM conf WHERE actual = c AND predicted = c) AS tp,
+    (SELECT sum(count) FROM conf WHERE actual = c) AS support,
+    (SELECT sum(count) FROM conf WHERE predicted = c) AS pred
+  FROM classes
+),
+s AS (
+  SELECT label, support, tp,
+    CASE WHEN pred > 0 THEN tp / pred ELSE 0 END AS precision,
+    CASE WHEN support > 0 THEN tp / support ELSE 0 END AS recall
+  FROM per
+),
+f AS (SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0 END AS f1 FROM s)
+"""
+
+# Confusion matrix of the majority-class baseline.
+BASELINE_CONFUSION_SQL = with_typed(_BASELINE_CTES + "SELECT actual, predicted, CAST(count AS BIGINT) AS count FROM conf")
+
+# Per-class and averaged scores of the baseline.
+BASELINE_CLASS_REPORT_SQL = with_typed(_BASELINE_CTES + """
+SELECT label, round_even(precision * 10000, 0) / 10000 AS precision, round_even(recall * 10000, 0) / 10000 AS recall,
+  round_even(f1 * 10000, 0) / 10000 AS f1, CAST(support AS BIGINT) AS support FROM f
+UNION ALL SELECT 'macro avg', round_even(avg(precision) * 10000, 0) / 10000, round_even(avg(recall) * 10000, 0) / 10000,
+  round_even(avg(f1) * 10000, 0) / 10000, CAST(sum(support) AS BIGINT) FROM f
+UNION ALL SELECT 'weighted avg', round_even(sum(precision * support) / sum(support) * 10000, 0) / 10000,
+  round_even(sum(recall * support) / sum(support) * 10000, 0) / 10000,
+  round_even(sum(f1 * support) / sum(support) * 10000, 0) / 10000, CAST(sum(support) AS BIGINT) FROM f
+""")
+
+# Accuracy and weighted scores of the baseline.
+BASELINE_METRICS_SQL = with_typed(_BASELINE_CTES + """
+SELECT (SELECT majority FROM m) AS predicted_class,
+  round_even(sum(tp) / sum(support) * 10000, 0) / 10000 AS accuracy,
+  round_even(sum(precision * support) / sum(support) * 10000, 0) / 10000 AS precision,
+  round_even(sum(recall * support) / sum(support) * 10000, 0) / 10000 AS recall,
+  round_even(sum(f1 * support) / sum(support) * 10000, 0) / 10000 AS f1 FROM f
+""")
+
+# Single-column proxies of the high-priority label.
+LABEL_PROXY_AUDIT_SQL = with_typed(", g AS (" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", {c} AS value, sum(high_flag) AS pos, count(*) AS n FROM derived GROUP BY {c}"
+    for c in ("corridor", "police_station", "junction", "event_cause")
+) + """)
+SELECT "column", CAST(sum(n) AS BIGINT) AS rows, CAST(sum(greatest(pos, n - pos)) AS BIGINT) AS correct,
+  round_even(sum(greatest(pos, n - pos)) / sum(n) * 10000, 0) / 10000 AS accuracy,
+  round_even(greatest(sum(pos), sum(n) - sum(pos)) / sum(n) * 10000, 0) / 10000 AS baseline_accuracy
+FROM g GROUP BY "column"
+""")

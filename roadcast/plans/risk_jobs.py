@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadcast.operators import risk
 from roadcast.operators.features import with_durations
 from roadcast.plans.inputs import incidents
-from roadcast.plans.sql_parts import risk_index_sql
+from roadcast.plans.sql_parts import TYPED_INCIDENTS_CTE, risk_index_sql
 
 
 def risk_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +50,9 @@ SELECT CAST(row_number() OVER (ORDER BY location_risk_score DESC, corridor) AS I
 FROM ({LOCATION_RISK_INDEX_SQL})
 ORDER BY rank LIMIT 8
 """
+# DuckDB statement of every incident with its corridor's risk score and band.
+ATTACH_LOCATION_RISK_SQL = f"""
+WITH {TYPED_INCIDENTS_CTE}, r AS ({LOCATION_RISK_INDEX_SQL})
+SELECT d.id, d.corridor, r.location_risk_score, coalesce(r.location_risk_band, 'Unscored') AS location_risk_band
+FROM derived d LEFT JOIN r ON d.corridor = r.corridor
+"""

@@ -62,7 +62,7 @@ def typed_column(name: str, dtype: T.DataType) -> Column:
     """The typed form of one raw column."""
     raw = F.col(name)
     if name in TIME_COLUMNS:
-        return parse_time(clean_text(raw)).alias(name)
+        return parse_time(raw).alias(name)
     if dtype == _S:
         return clean_text(raw).alias(name)
     if dtype == _D:
@@ -146,7 +146,7 @@ def newest_versions(current: DataFrame, updates: DataFrame) -> DataFrame:
     cur = conform_raw(current).withColumn("_from_updates", F.lit(1))
     upd = conform_raw(updates).withColumn("_from_updates", F.lit(2))
     both = cur.unionByName(upd)
-    modified = parse_time(clean_text(F.col("modified_datetime")))
+    modified = parse_time(F.col("modified_datetime"))
     text_key = F.array(*[F.col(n).cast("string") for n in COLUMN_NAMES])
     key = F.struct(
         modified.isNotNull().alias("has_time"),
