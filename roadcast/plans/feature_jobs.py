@@ -323,10 +323,11 @@ SELECT level, location, incidents, threshold, incidents >= threshold AS is_hotsp
 
 # Mean rounded clearance per cause and per corridor, attached to each row.
 HISTORICAL_RISK_SQL = with_typed("""
+, t AS (SELECT *, CAST(round_even(resolution_time_minutes * 10, 0) AS BIGINT) AS tenths FROM derived)
 SELECT id,
-  CASE WHEN event_cause IS NOT NULL THEN round_even(avg(resolution_time_minutes) OVER (PARTITION BY event_cause) * 10, 0) / 10 END AS historical_event_risk,
-  CASE WHEN corridor IS NOT NULL THEN round_even(avg(resolution_time_minutes) OVER (PARTITION BY corridor) * 10, 0) / 10 END AS historical_location_risk
-FROM derived
+  CASE WHEN event_cause IS NOT NULL THEN round_even(sum(tenths) OVER (PARTITION BY event_cause) / count(tenths) OVER (PARTITION BY event_cause), 0) / 10 END AS historical_event_risk,
+  CASE WHEN corridor IS NOT NULL THEN round_even(sum(tenths) OVER (PARTITION BY corridor) / count(tenths) OVER (PARTITION BY corridor), 0) / 10 END AS historical_location_risk
+FROM t
 """)
 
 # Share of incidents per UTC start hour.

@@ -14,6 +14,7 @@ from roadcast.operators.lookups import Lookup, join_lookup, materialize
 from roadcast.operators.training import class_scores
 from roadcast.plans.inputs import incidents
 from roadcast.session import read_table
+from roadcast.plans.sql_parts import PARSED_REQUESTS_CTE, with_typed
 from roadcast.sources.requests import parse_requests as parse_request_rows
 
 
@@ -245,3 +246,83 @@ def forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     bundle, rule_list, points, routes, aliases = forecast_inputs(spark, data_dir)
     rows = enrichment.normalize_labels(valid_requests(spark, data_dir), aliases)
     return forecast_frame(rows, bundle, rule_list, points, routes)
+
+
+# ---------------------------------------------------------------- DuckDB statements
+# Deduplicated, validated requests.
+PARSE_REQUESTS_SQL = f"WITH {PARSED_REQUESTS_CTE}\nSELECT * FROM parsed"
+
+# Valid requests with labels mapped to data codes.
+NORMALIZE_REQUEST_LABELS_SQL = f"WITH {PARSED_REQUESTS_CTE}\nSELECT request_id, cause, vehicle_type, corridor FROM normalized"
+
+# Valid requests with corridor name and map point.
+REQUEST_GEO_CONTEXT_SQL = f"""WITH {PARSED_REQUESTS_CTE}
+SELECT n.request_id, n.corridor, p.corridor IS NOT NULL AS matched,
+  CASE WHEN p.corridor IS NOT NULL THEN coalesce(p.display_name, n.corridor) ELSE n.corridor END AS corridor_name,
+  CASE WHEN p.corridor IS NOT NULL THEN p.lat ELSE 12.9716 END AS lat,
+  CASE WHEN p.corridor IS NOT NULL THEN p.lng ELSE 77.5946 END AS lng
+FROM normalized n LEFT JOIN corridor_points p ON p.corridor = n.corridor
+"""
+
+# Ordered diversion routes per valid request.
+REQUEST_DIVERSIONS_SQL = f"""WITH {PARSED_REQUESTS_CTE},
+d AS (SELECT n.request_id, n.corridor, v.routes FROM normalized n LEFT JOIN diversions v ON v.corridor = n.corridor),
+e AS (SELECT request_id, corridor, CAST(generate_subscripts(routes, 1) AS INTEGER) AS position, unnest(routes) AS route
+      FROM d WHERE len(routes) > 0)
+SELECT * FROM e
+UNION ALL SELECT request_id, corridor, NULL, NULL FROM d WHERE routes IS NULL OR len(routes) = 0
+"""
+
+# First matching override rule per valid request.
+APPLY_OVERRIDE_RULES_SQL = f"""WITH {PARSED_REQUESTS_CTE},
+m AS (
+  SELECT n.request_id, r.*, row_number() OVER (PARTITION BY n.request_id ORDER BY r.rule_order, r.rule_id) AS rn
+  FROM normalized n JOIN override_rules r
+    ON (r.cause IS NULL OR r.cause = n.cause) AND (r.vehicle_type IS NULL OR r.vehicle_type = n.vehicle_type)
+   AND (r.min_hour IS NULL OR n.hour >= r.min_hour)
+)
+SELECT n.request_id, m.rule_id, m.resolution_class, m.severity, m.impact_score, m.officers, m.barricades, m.marshals, m.tow_trucks, m.pumps
+FROM normalized n LEFT JOIN (SELECT * FROM m WHERE rn = 1) m USING (request_id)
+"""
+
+_PLAN_CTES = """
+, p AS (
+  SELECT id, event_cause, resolution_class,
+    CASE resolution_class WHEN 'Quick' THEN 30 WHEN 'Moderate' THEN 60 WHEN 'Prolonged' THEN 90 ELSE 0 END AS impact_score,
+    CASE resolution_class WHEN 'Quick' THEN 'Low' WHEN 'Moderate' THEN 'Medium' WHEN 'Prolonged' THEN 'High' ELSE 'Unknown' END AS severity
+  FROM labelled
+),
+r AS (
+  SELECT *,
+    CASE severity WHEN 'Medium' THEN 4 WHEN 'High' THEN 8 ELSE 2 END AS officers,
+    CASE severity WHEN 'Medium' THEN 6 WHEN 'High' THEN 12 ELSE 2 END AS barricades,
+    CASE severity WHEN 'Medium' THEN 3 WHEN 'High' THEN 6 ELSE 1 END AS marshals,
+    CASE WHEN event_cause IN ('vehicle_breakdown', 'accident')
+      THEN greatest(CASE severity WHEN 'Medium' THEN 1 WHEN 'High' THEN 2 ELSE 0 END, 1)
+      ELSE CASE severity WHEN 'Medium' THEN 1 WHEN 'High' THEN 2 ELSE 0 END END AS tow_trucks
+  FROM p
+)
+"""
+
+# Rule-based response plan of every incident.
+INCIDENT_RESPONSE_PLANS_SQL = with_typed(_PLAN_CTES + """
+SELECT id, resolution_class, impact_score, severity, officers, barricades, marshals, tow_trucks FROM r
+""")
+
+# Deployment text of every incident's plan.
+DEPLOYMENT_LISTS_SQL = with_typed(_PLAN_CTES + """
+SELECT id, CASE WHEN officers + barricades + marshals + tow_trucks = 0 THEN 'Minimal / standby' ELSE concat_ws(', ',
+  CASE WHEN officers > 0 THEN officers || ' Officers' END, CASE WHEN barricades > 0 THEN barricades || ' Barricades' END,
+  CASE WHEN marshals > 0 THEN marshals || ' Marshals' END, CASE WHEN tow_trucks > 0 THEN tow_trucks || ' Tow Trucks' END) END AS deployment
+FROM r
+""")
+
+# Map radius and colour of every incident's plan.
+IMPACT_ZONES_SQL = with_typed(_PLAN_CTES + """
+SELECT id, impact_score, severity, CAST(CASE WHEN impact_score = 0 THEN 50 ELSE impact_score END * 15 AS INTEGER) AS radius_m,
+  CASE WHEN contains(lower(severity), 'high') OR contains(lower(severity), 'critical') THEN 'red'
+       WHEN contains(lower(severity), 'medium') OR contains(lower(severity), 'moderate') THEN 'yellow'
+       WHEN contains(lower(severity), 'low') OR contains(lower(severity), 'minor') OR contains(lower(severity), 'quick') THEN 'green'
+       ELSE 'blue' END AS color
+FROM p
+""")

@@ -127,3 +127,68 @@ SELECT {level}, frequency, avg_resolution, pct_high_priority, pct_road_closure,
        WHEN location_risk_score <= qs[3] THEN 'High' ELSE 'Critical' END AS location_risk_band
 FROM scored, q
 """
+
+
+# Requests deduplicated to their first arrival and validated.
+PARSED_REQUESTS_CTE = r"""
+first AS (
+  SELECT request_id, received_at, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at, body) AS rn FROM requests) WHERE rn = 1
+),
+j AS (
+  SELECT *, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS obj FROM first
+),
+t AS (
+  SELECT *,
+    CASE WHEN obj THEN json_type(body, '$.cause') END AS t_cause,
+    CASE WHEN obj THEN json_type(body, '$.corridor') END AS t_corridor,
+    CASE WHEN obj THEN json_type(body, '$.vehicle_type') END AS t_vehicle_type,
+    CASE WHEN obj THEN json_type(body, '$.hour') END AS t_hour,
+    CASE WHEN obj THEN json_type(body, '$.day_of_week') END AS t_day,
+    CASE WHEN obj THEN json_type(body, '$.latitude') END AS t_lat,
+    CASE WHEN obj THEN json_type(body, '$.longitude') END AS t_lng
+  FROM j
+),
+h AS (
+  SELECT *,
+    CASE WHEN obj THEN CASE
+         WHEN t_hour IN ('BIGINT', 'UBIGINT') THEN try_cast(json_extract(body, '$.hour') AS INTEGER)
+         WHEN t_hour = 'DOUBLE' THEN CASE WHEN CAST(json_extract(body, '$.hour') AS DOUBLE) = floor(CAST(json_extract(body, '$.hour') AS DOUBLE))
+           THEN try_cast(CAST(json_extract(body, '$.hour') AS DOUBLE) AS INTEGER) END
+         WHEN t_hour = 'VARCHAR' THEN CASE WHEN regexp_full_match(json_extract_string(body, '$.hour'), '[+-]?\d+')
+           THEN try_cast(json_extract_string(body, '$.hour') AS INTEGER) END END END AS hour_value
+  FROM t
+),
+v AS (
+  SELECT *,
+    CASE WHEN NOT obj THEN 'malformed_json'
+      WHEN t_cause IS NULL OR t_cause = 'NULL' THEN 'missing_cause' WHEN t_cause <> 'VARCHAR' THEN 'bad_cause'
+      WHEN t_corridor IS NULL OR t_corridor = 'NULL' THEN 'missing_corridor' WHEN t_corridor <> 'VARCHAR' THEN 'bad_corridor'
+      WHEN t_vehicle_type IS NULL OR t_vehicle_type = 'NULL' THEN 'missing_vehicle_type' WHEN t_vehicle_type <> 'VARCHAR' THEN 'bad_vehicle_type'
+      WHEN t_hour IS NULL OR t_hour = 'NULL' THEN 'missing_hour' WHEN hour_value IS NULL THEN 'bad_hour'
+      WHEN t_day IS NULL OR t_day = 'NULL' THEN 'missing_day_of_week' WHEN t_day <> 'VARCHAR' THEN 'bad_day_of_week'
+    END AS reason
+  FROM h
+),
+parsed AS (
+  SELECT request_id, received_at, reason IS NULL AS valid, reason,
+    CASE WHEN reason IS NULL THEN json_extract_string(body, '$.cause') END AS cause,
+    CASE WHEN reason IS NULL THEN json_extract_string(body, '$.corridor') END AS corridor,
+    CASE WHEN reason IS NULL THEN json_extract_string(body, '$.vehicle_type') END AS vehicle_type,
+    CASE WHEN reason IS NULL THEN hour_value END AS hour,
+    CASE WHEN reason IS NULL THEN json_extract_string(body, '$.day_of_week') END AS day_of_week,
+    CASE WHEN reason IS NULL THEN CAST(greatest(coalesce(list_position(['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'], json_extract_string(body, '$.day_of_week')), 0) - 1, 0) AS INTEGER) END AS day_index,
+    CASE WHEN reason IS NULL AND t_lat IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(body, '$.latitude') AS DOUBLE) END AS latitude,
+    CASE WHEN reason IS NULL AND t_lng IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(body, '$.longitude') AS DOUBLE) END AS longitude
+  FROM v
+),
+aliases AS (SELECT field, label, min(code) AS code FROM label_aliases GROUP BY field, label),
+normalized AS (
+  SELECT p.request_id, p.received_at, p.hour, p.day_of_week,
+    coalesce(a1.code, p.cause) AS cause, coalesce(a2.code, p.vehicle_type) AS vehicle_type, coalesce(a3.code, p.corridor) AS corridor
+  FROM parsed p
+  LEFT JOIN aliases a1 ON a1.field = 'cause' AND a1.label = p.cause
+  LEFT JOIN aliases a2 ON a2.field = 'vehicle_type' AND a2.label = p.vehicle_type
+  LEFT JOIN aliases a3 ON a3.field = 'corridor' AND a3.label = p.corridor
+  WHERE p.valid
+)"""
