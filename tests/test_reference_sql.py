@@ -1,0 +1,40 @@
+"""Each job against its DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import importlib
+import os
+
+import pytest
+
+from oracle import duckdb_rows, normalized, spark_rows
+
+MODULES = ("feature_jobs", "profile_jobs", "model_jobs", "risk_jobs", "response_jobs")
+
+
+def _pairs():
+    out = []
+    for mod in MODULES:
+        m = importlib.import_module(f"roadcast.plans.{mod}")
+        for const in sorted(dir(m)):
+            if const.endswith("_SQL") and not const.startswith("_") and hasattr(m, const[:-4].lower()):
+                out.append((mod, const[:-4].lower(), const))
+    return out
+
+
+PAIRS = _pairs()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("mod,fn,const", PAIRS, ids=[p[1] for p in PAIRS])
+def test_job_matches_reference_sql(spark, data_root, scale, mod, fn, const):
+    folder = os.path.join(data_root, scale)
+    if not os.path.isdir(folder):
+        folder = os.path.join(os.path.dirname(data_root.rstrip("/")), scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
+    m = importlib.import_module(f"roadcast.plans.{mod}")
+    cols, rows = spark_rows(getattr(m, fn)(spark, folder))
+    dcols, drows = duckdb_rows(getattr(m, const), folder)
+    assert list(cols) == list(dcols)
+    assert normalized(rows) == normalized(drows)
