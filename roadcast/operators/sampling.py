@@ -10,6 +10,7 @@ totals. Splits and folds are then interval arithmetic on [start, start + n).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,6 +103,9 @@ def expand_counts(df: DataFrame, count_col: str, fanout: int = 1024) -> DataFram
     Large counts are split level by level into at most ``fanout`` pieces, with a
     round-robin repartition between levels, so no task generates a huge group.
     """
+    # The largest count decides how many levels are needed; persisting first lets
+    # the expansion reuse what that one action computed.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     max_n = df.agg(F.max(count_col)).first()[0] or 0
     levels, cap = 1, fanout
     while cap < max_n:

@@ -168,6 +168,25 @@ def evaluate(groups: DataFrame, model: FitResult, count_col: str) -> DataFrame:
     )
 
 
+def fold_tasks(groups: DataFrame, features, classes: int, rounds: int, candidates, folds: int, seed: int):
+    """One callable per (candidate, fold): fit on the other folds of the training
+    split, with class-balancing weights recomputed there, and return the weighted
+    F1 on the held-out fold."""
+    per_fold = sampling.explode_fold_counts(groups.where(F.col("_train") > 0), F.col("_folds"), "_train")
+    per_fold = per_fold.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def make(name, k):
+        def run():
+            train = balanced_weight(per_fold.where(F.col("fold") != k), "_train")
+            held = per_fold.where(F.col("fold") == k)
+            fitted = fit_candidate(train, name, features, classes, rounds, seed)
+            return name, k, f1_of(evaluate(held, fitted, "_train"))
+
+        return run
+
+    return [make(name, k) for name in candidates for k in range(folds)], per_fold
+
+
 def cross_validate(
     groups: DataFrame,
     features,
@@ -175,28 +194,21 @@ def cross_validate(
     rounds: int,
     candidates=tuple(CANDIDATES),
     folds: int = config.CV_FOLDS,
-    parallelism: int = 4,
+    parallelism: int = 6,
     seed: int = config.SEED,
 ) -> dict[str, list[float]]:
     """Weighted F1 of every candidate on each fold of the training split.
 
-    Class-balancing weights are recomputed on each fold's training rows. Fits run
-    concurrently from a small thread pool, as MLlib's own tuners do.
+    Fits run concurrently from a small thread pool, as MLlib's own tuners do.
     """
-    per_fold = sampling.explode_fold_counts(groups.where(F.col("_train") > 0), F.col("_folds"), "_train")
-    per_fold = per_fold.persist(StorageLevel.MEMORY_AND_DISK)
-
-    def run(task):
-        name, k = task
-        train = balanced_weight(per_fold.where(F.col("fold") != k), "_train")
-        held = per_fold.where(F.col("fold") == k)
-        fitted = fit_candidate(train, name, features, classes, rounds, seed)
-        return name, k, f1_of(evaluate(held, fitted, "_train"))
-
-    tasks = [(name, k) for name in candidates for k in range(folds)]
+    tasks, per_fold = fold_tasks(groups, features, classes, rounds, candidates, folds, seed)
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, tasks))
+        results = list(pool.map(lambda t: t(), tasks))
     per_fold.unpersist()
+    return fold_scores(results, candidates, folds)
+
+
+def fold_scores(results, candidates, folds: int) -> dict[str, list[float]]:
     scores: dict[str, list[float]] = {name: [0.0] * folds for name in candidates}
     for name, k, f1 in results:
         scores[name][k] = f1

@@ -24,6 +24,9 @@ from roadcast.session import cut_lineage, job_dir, read_table
 # Boosting rounds used by the registered jobs (the library default is 300); every
 # Spark boosting round is a distributed job, see the notes on timings.
 JOB_ROUNDS = 20
+# Version of the saved training outputs; part of the bundle folder's key, so a
+# changed training procedure never reuses an older bundle.
+BUNDLE_FORMAT = 2
 
 
 def labelled_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,19 +129,28 @@ def train_all(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS, seed
     """Train, cross-validate and compare the three candidates, select the winner
     and save it as a bundle with its comparison, CV and hold-out tables.
     Returns the bundle folder. A complete bundle for the same inputs is reused."""
-    path = job_dir(spark, "duration_model", read_table(spark, data_dir, "incidents").inputFiles(), rounds, seed, folds)
+    path = job_dir(
+        spark, "duration_model", read_table(spark, data_dir, "incidents").inputFiles(), rounds, seed, folds, BUNDLE_FORMAT
+    )
     if try_load_bundle(spark, path) is not None:
         return path
     data = training_data(spark, data_dir, seed)
     k = len(data.classes)
-    cv = training.cross_validate(data.groups, data.features, k, rounds, folds=folds, seed=seed)
+    candidates = tuple(training.CANDIDATES)
+    cv_tasks, per_fold = training.fold_tasks(data.groups, data.features, k, rounds, candidates, folds, seed)
     train = training.balanced_weight(data.groups.where(F.col("_train") > 0), "_train")
 
-    def fit(name):
-        return training.fit_candidate(train, name, data.features, k, rounds, seed)
-
-    with ThreadPoolExecutor(max_workers=len(training.CANDIDATES)) as pool:
-        fits = list(pool.map(fit, training.CANDIDATES))
+    def final(name):
+        return lambda: training.fit_candidate(train, name, data.features, k, rounds, seed)
+
+    # Cross-validation and the final fits share one pool, so no core idles
+    # while the last folds of one candidate finish.
+    tasks = [final(name) for name in candidates] + cv_tasks
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        results = list(pool.map(lambda t: t(), tasks))
+    per_fold.unpersist()
+    fits = results[: len(candidates)]
+    cv = training.fold_scores(results[len(candidates):], candidates, folds)
     rows, confusions = [], {}
     for fitted in fits:
         conf = training.evaluate(data.groups, fitted, "_test").persist()

@@ -51,7 +51,9 @@ def job_dir(spark: SparkSession, job: str, *keys: object) -> str:
     The same job over the same inputs and parameters maps to the same folder, so
     a restarted stream resumes from its checkpoint and a saved model is reused.
     """
-    digest = hashlib.sha1(repr(keys).encode("utf-8")).hexdigest()[:16]
+    from roadcast import __version__
+
+    digest = hashlib.sha1(repr((__version__,) + keys).encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/roadcast/{job}/{digest}"
 
 
