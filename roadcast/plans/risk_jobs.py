@@ -25,6 +25,12 @@ def police_station_risk_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.location_risk_index(risk_input(spark, data_dir), "police_station", excluded=())
 
 
+def junction_risk_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index per junction with at least 10 incidents: the finest location level
+    the export carries, for ranking individual crossings."""
+    return risk.location_risk_index(risk_input(spark, data_dir), "junction", excluded=())
+
+
 def top_risk_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight highest-scoring corridors with incident count and band."""
     return risk.top_risk_locations(location_risk_index(spark, data_dir), "corridor", 8)
@@ -41,6 +47,8 @@ def attach_location_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # DuckDB statement of the corridor risk index over the raw incidents table.
 LOCATION_RISK_INDEX_SQL = risk_index_sql("corridor", "('Non-corridor')")
+# DuckDB statement of the junction risk index.
+JUNCTION_RISK_INDEX_SQL = risk_index_sql("junction", "")
 # DuckDB statement of the police-station risk index.
 POLICE_STATION_RISK_INDEX_SQL = risk_index_sql("police_station", "")
 # DuckDB statement of the top eight corridors by risk score.
