@@ -224,7 +224,11 @@ def fit_vehicle_vocabulary(df: DataFrame, column: str = "veh_type", max_values:
     rows = distinct.limit(max_values + 1).collect()
     if len(rows) > max_values:
         raise ValueError(f"{column} has more than {max_values} distinct values; one-hot encoding refused")
-    values = sorted((r["v"] for r in rows), key=lambda s: s.encode("utf-8"))
+    return _vocabulary(r["v"] for r in rows)
+
+
+def _vocabulary(found) -> Vocabulary:
+    values = sorted(found, key=lambda s: s.encode("utf-8"))
     names: list[str] = []
     seen: set[str] = {"veh_unknown"}
     for value in values:
@@ -260,6 +264,7 @@ class FittedFeatures:
     risk: Lookup
     hour_rates: DataFrame
     vocabulary: Vocabulary
+    statistics: Lookup | None = None
 
 
 def base_features(typed: DataFrame) -> DataFrame:
@@ -267,13 +272,67 @@ def base_features(typed: DataFrame) -> DataFrame:
     return with_flags(with_durations(with_time_features(typed)))
 
 
+# Levels aggregated by the single fitting pass, and the base columns whose nulls it counts.
+FIT_LEVELS = ("corridor", "junction", "police_station", "event_cause", "hour", "veh_type")
+NULLABLE_BASE = (
+    "latitude", "longitude", "endlatitude", "endlongitude", "event_cause", "corridor", "police_station",
+    "junction", "hour", "day_of_week", "month", "resolution_time_minutes", "event_duration_minutes",
+)
+_NULLS, _ALL = "__null__", "__all__"
+
+
+def fit_statistics(base: DataFrame) -> Lookup:
+    """One pass over the rows: (level, key, incidents, tenths, valid) for every key of
+    the fitted levels, the null count of each nullable base column (level
+    ``__null__``) and the row count (level ``__all__``). Partial aggregation
+    collapses hot keys before the shuffle; the result is small and persisted."""
+    tenths = F.rint(F.col("resolution_time_minutes") * 10).cast("long")
+    items = [
+        F.struct(F.lit(lvl).alias("level"), F.col(lvl).cast("string").alias("key"), tenths.alias("value"))
+        for lvl in FIT_LEVELS
+    ]
+    items += [
+        F.when(F.col(c).isNull(), F.struct(F.lit(_NULLS).alias("level"), F.lit(c).alias("key"), F.lit(None).cast("long").alias("value")))
+        for c in NULLABLE_BASE
+    ]
+    items.append(F.struct(F.lit(_ALL).alias("level"), F.lit("").alias("key"), F.lit(None).cast("long").alias("value")))
+    stacked = base.select(F.explode(F.array(*items)).alias("s")).where(F.col("s").isNotNull()).select("s.*")
+    table = stacked.where(F.col("key").isNotNull()).groupBy("level", "key").agg(
+        F.count(F.lit(1)).alias("incidents"), F.sum("value").alias("tenths"), F.count("value").alias("valid")
+    )
+    return materialize(table)
+
+
 def fit_features(base: DataFrame) -> FittedFeatures:
-    return FittedFeatures(
-        locations=fit_location_lookup(base),
-        risk=fit_mean_duration(base),
-        hour_rates=materialize(hour_rates(base)).df,
-        vocabulary=fit_vehicle_vocabulary(base),
+    """Fit every lookup of the feature table from one aggregate pass."""
+    stats = fit_statistics(base)
+    counts = stats.df.where(F.col("level").isin(*FREQUENCY_LEVELS)).select("level", "key", "incidents")
+    locations = materialize(hotspot_table(counts))
+    risk = materialize(
+        stats.df.where(F.col("level").isin(*RISK_LEVELS)).select("level", "key", "tenths", "valid")
     )
+    hours = stats.df.where(F.col("level") == "hour").select(F.col("key").cast("int").alias("hour"), "incidents")
+    rates = materialize(hours.withColumn("rate", round_half_even(F.col("incidents") / F.sum("incidents").over(Window.partitionBy()), 4)))
+    vocab_rows = stats.df.where((F.col("level") == "veh_type") & (F.col("key") != "unknown")).select("key").limit(1001).collect()
+    if len(vocab_rows) > 1000:
+        raise ValueError("veh_type has more than 1000 distinct values; one-hot encoding refused")
+    vocab = _vocabulary(r["key"] for r in vocab_rows)
+    return FittedFeatures(locations=locations, risk=risk, hour_rates=rates.df, vocabulary=vocab, statistics=stats)
+
+
+def feature_null_fractions(fitted: FittedFeatures) -> dict[str, float]:
+    """Share of nulls of every feature-table column, from the fitted statistics
+    alone: no second pass over the rows."""
+    stats = fitted.statistics.df
+    small = stats.where(F.col("level").isin(_NULLS, _ALL, *RISK_LEVELS)).collect()
+    total = next((r["incidents"] for r in small if r["level"] == _ALL), 0)
+    nulls = {r["key"]: r["incidents"] for r in small if r["level"] == _NULLS}
+    fractions = {c: (nulls.get(c, 0) / total if total else 0.0) for c in NULLABLE_BASE}
+    for lvl, name in RISK_LEVELS.items():
+        empty = sum(r["incidents"] for r in small if r["level"] == lvl and (r["valid"] or 0) == 0)
+        fractions[name] = ((nulls.get(lvl, 0) + empty) / total) if total else 0.0
+    fractions["hour_incident_rate"] = fractions["hour"]
+    return fractions
 
 
 FEATURE_ORDER_HEAD = (
@@ -310,11 +369,14 @@ def null_fractions(df: DataFrame, columns) -> dict[str, float]:
     return {c: (row[c] / n if n else 0.0) for c in columns}
 
 
-def prune_sparse(df: DataFrame, threshold: float = config.SPARSE_THRESHOLD, keep=("id",)) -> tuple[DataFrame, list[str]]:
-    """Drop columns with more than ``threshold`` of values missing; returns what went."""
-    candidates = [c for c in df.columns if c not in keep]
-    fractions = null_fractions(df, candidates)
-    dropped = sorted(c for c, f in fractions.items() if f > threshold)
+def prune_sparse(df: DataFrame, threshold: float = config.SPARSE_THRESHOLD, keep=("id",), fractions: dict | None = None) -> tuple[DataFrame, list[str]]:
+    """Drop columns with more than ``threshold`` of values missing; returns what went.
+    ``fractions`` gives known null shares; other columns are measured in one pass."""
+    fractions = dict(fractions or {})
+    unknown = [c for c in df.columns if c not in keep and c not in fractions and c in NULLABLE_BASE]
+    if unknown:
+        fractions.update(null_fractions(df, unknown))
+    dropped = sorted(c for c in df.columns if c not in keep and fractions.get(c, 0.0) > threshold)
     return df.drop(*dropped), dropped
 
 
@@ -323,10 +385,13 @@ def feature_table(typed: DataFrame, fitted: FittedFeatures | None = None) -> tup
     target columns, with sparse columns pruned. Identifier, free-text, raw time and
     raw category columns never enter it; ``id`` stays as the row key.
 
+    Fitting takes one aggregate pass, which also yields the null shares that
+    decide pruning, so the table itself is computed once.
     Returns the table, the fitted lookups and the pruned column names.
     """
     base = base_features(typed)
     fitted = fitted or fit_features(base)
     table = apply_features(base, fitted)
-    table, dropped = prune_sparse(table)
+    fractions = feature_null_fractions(fitted) if fitted.statistics is not None else None
+    table, dropped = prune_sparse(table, fractions=fractions)
     return table, fitted, dropped

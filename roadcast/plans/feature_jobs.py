@@ -192,16 +192,17 @@ def cause_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookups the forecast service reads: counts and hotspot flags per location,
-    counts per cause, and start-hour shares, as (lookup, key, value)."""
-    base = feat.with_time_features(incidents(spark, data_dir))
-    table = feat.hotspot_table(feat.fit_key_counts(base))
+    counts per cause, and start-hour shares, as (lookup, key, value), all fitted
+    in one aggregate pass over the incidents."""
+    fitted = feat.fit_features(feat.base_features(incidents(spark, data_dir)))
+    table = fitted.locations.df
     freq = table.select(
         F.concat(F.col("level"), F.lit("_frequency")).alias("lookup"), "key", F.col("incidents").cast("double").alias("value")
     )
     hot = table.where(F.col("level").isin(list(config.LOCATION_LEVELS))).select(
         F.concat(F.col("level"), F.lit("_is_hotspot")).alias("lookup"), "key", F.col("is_hotspot").cast("double").alias("value")
     )
-    hours = feat.hour_rates(base).select(
+    hours = fitted.hour_rates.select(
         F.lit("hour_incident_rate").alias("lookup"), F.col("hour").cast("string").alias("key"), F.col("rate").alias("value")
     )
     return freq.unionByName(hot).unionByName(hours)
