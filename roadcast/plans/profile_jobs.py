@@ -79,7 +79,7 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct non-missing values per categorical column (HyperLogLog)."""
     raw = raw_incidents(spark, data_dir)
     wide = raw.agg(*[
-        F.approx_count_distinct(profiling._category_text(raw, c), 0.01).alias(f"{c}__approx_distinct")
+        F.approx_count_distinct(profiling._category_text(raw, c), 0.02).alias(f"{c}__approx_distinct")
         for c in profiling.CATEGORICAL_COLUMNS
     ])
     return profiling._stack_wide(wide, profiling.CATEGORICAL_COLUMNS, {"approx_distinct": "long"})
