@@ -6,6 +6,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 import statistics
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadcast import config
 from roadcast.operators import evaluation, features as feat, labels, sampling, training
-from roadcast.operators.bundle import Bundle, decode_classes, save_bundle, try_load_bundle
+from roadcast.operators.bundle import Bundle, decode_classes, find_bundle, save_bundle, try_load_bundle
 from roadcast.operators.encoders import encode, fit_label_codes
 from roadcast.operators.lookups import Lookup
 from roadcast.functions import round_half_even
@@ -26,7 +27,7 @@ from roadcast.session import cut_lineage, job_dir, read_table
 JOB_ROUNDS = 20
 # Version of the saved training outputs; part of the bundle folder's key, so a
 # changed training procedure never reuses an older bundle.
-BUNDLE_FORMAT = 2
+BUNDLE_FORMAT = 3
 
 
 def labelled_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,12 +129,17 @@ def _round4(x: float) -> float:
 def train_all(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS, seed: int = config.SEED, folds: int = config.CV_FOLDS) -> str:
     """Train, cross-validate and compare the three candidates, select the winner
     and save it as a bundle with its comparison, CV and hold-out tables.
-    Returns the bundle folder. A complete bundle for the same inputs is reused."""
-    path = job_dir(
+
+    Returns the bundle folder. Each attempt writes a new folder under the inputs'
+    job folder; a complete bundle for the same inputs is reused, and nothing is
+    ever overwritten."""
+    root = job_dir(
         spark, "duration_model", read_table(spark, data_dir, "incidents").inputFiles(), rounds, seed, folds, BUNDLE_FORMAT
     )
-    if try_load_bundle(spark, path) is not None:
-        return path
+    found = find_bundle(spark, root)
+    if found is not None:
+        return found
+    path = f"{root}/{uuid.uuid4().hex}"
     data = training_data(spark, data_dir, seed)
     k = len(data.classes)
     candidates = tuple(training.CANDIDATES)
@@ -187,10 +193,10 @@ def train_all(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS, seed
         "overall_lng": overall["lng"] if overall else None,
     }
     bundle = Bundle(best.model, data.features, data.classes, data.fitted, data.codes, medians, centroids, meta)
-    comparison.write.mode("overwrite").parquet(f"{path}/comparison")
-    holdout.write.mode("overwrite").parquet(f"{path}/holdout")
+    comparison.write.parquet(f"{path}/comparison")
+    holdout.write.parquet(f"{path}/holdout")
     cv_rows = [(name, folds, _round4(statistics.fmean(s)), _round4(statistics.pstdev(s))) for name, s in cv.items()]
-    spark.createDataFrame(cv_rows, "model string, folds int, cv_f1_mean double, cv_f1_std double").write.mode("overwrite").parquet(f"{path}/cv")
+    spark.createDataFrame(cv_rows, "model string, folds int, cv_f1_mean double, cv_f1_std double").write.parquet(f"{path}/cv")
     save_bundle(spark, path, bundle)
     return path
 

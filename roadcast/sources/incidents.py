@@ -125,7 +125,7 @@ def time_parse_failures(raw: DataFrame) -> DataFrame:
     )
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a stage's table as Parquet (the exchange format between stages)."""
     df.write.mode(mode).parquet(path)
 

@@ -110,7 +110,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return parse_bodies(first_arrivals(requests.select("request_id", "received_at", "body")))
 
 
-def write_parsed(parsed: DataFrame, valid_path: str, rejected_path: str, mode: str = "overwrite") -> None:
+def write_parsed(parsed: DataFrame, valid_path: str, rejected_path: str, mode: str = "errorifexists") -> None:
     """Write valid requests and quarantine rejected ones with their reason."""
     parsed.where(F.col("valid")).write.mode(mode).parquet(valid_path)
     parsed.where(~F.col("valid")).write.mode(mode).parquet(rejected_path)

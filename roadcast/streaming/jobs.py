@@ -9,6 +9,7 @@ back from its sink.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from roadcast.operators import features as feat
 from roadcast.operators import enrichment, rules
 from roadcast.operators.lookups import materialize
-from roadcast.session import job_dir, read_table
+from roadcast.session import fresh_dir, job_dir, read_table
 from roadcast.sources import requests as req
 from roadcast.sources.incidents import (
     RAW_SCHEMA,
@@ -28,32 +29,31 @@ from roadcast.sources.incidents import (
 
 
 # ---------------------------------------------------------------- batch tables
-def ingest(spark: SparkSession, source: str, target: str) -> DataFrame:
+def ingest(spark: SparkSession, source: str, target: str, mode: str = "errorifexists") -> DataFrame:
     """Read a raw export, write the typed incident table to ``target`` and return
     the validation report (present time texts that failed to parse, per column)."""
     raw = spark.read.parquet(source)
-    typed_incidents(raw).write.mode("overwrite").parquet(target)
+    typed_incidents(raw).write.mode(mode).parquet(target)
     return time_parse_failures(raw)
 
 
 def ingest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed incident table: 46 columns, missing tokens nulled, six times parsed."""
     source = f"{data_dir.rstrip('/')}/incidents.parquet"
-    target = job_dir(spark, "typed_incidents", read_table(spark, data_dir, "incidents").inputFiles()) + "/table"
+    target = fresh_dir(spark, "typed_incidents")
     ingest(spark, source, target)
     return spark.read.parquet(target)
 
 
-def merge_updates(spark: SparkSession, current: DataFrame, updates: DataFrame, target: str) -> DataFrame:
+def merge_updates(spark: SparkSession, current: DataFrame, updates: DataFrame, target: str, mode: str = "errorifexists") -> DataFrame:
     """Upsert ``updates`` into ``current`` and write the merged table keyed by id."""
-    newest_versions(current, updates).write.mode("overwrite").parquet(target)
+    newest_versions(current, updates).write.mode(mode).parquet(target)
     return spark.read.parquet(target)
 
 
 def merge_incident_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incident log with each id at its newest version after the later export."""
-    inputs = read_table(spark, data_dir, "incidents").inputFiles() + read_table(spark, data_dir, "incident_updates").inputFiles()
-    target = job_dir(spark, "merged_incidents", inputs) + "/table"
+    target = fresh_dir(spark, "merged_incidents")
     return merge_updates(spark, read_table(spark, data_dir, "incidents"), read_table(spark, data_dir, "incident_updates"), target)
 
 
@@ -77,23 +77,28 @@ def run_available(writer) -> None:
 
 
 def batch_writer(target: str):
-    """foreachBatch sink writing each micro-batch to ``target/batch_id=<n>``;
-    a replayed batch overwrites its own folder, so restarts never duplicate."""
+    """foreachBatch sink writing each micro-batch to a new folder
+    ``target/batch_id=<n>/attempt=<id>``. A replayed batch writes another attempt
+    with the same rows; readers keep one attempt per batch, so restarts never
+    duplicate and nothing is ever overwritten."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        batch.write.parquet(f"{target}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     return write
 
 
 def read_batches(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    """All batch folders written by ``batch_writer`` (empty when none yet)."""
+    """The rows written by ``batch_writer``, one committed attempt per batch
+    (empty when none yet). An attempt that crashed mid-write committed no files."""
     from pyspark.errors import AnalysisException
 
     try:
-        return spark.read.parquet(target)
+        rows = spark.read.parquet(target)
     except AnalysisException:
         return spark.createDataFrame([], schema + ", batch_id int")
+    chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return rows.join(F.broadcast(chosen), ["batch_id", "attempt"]).drop("attempt")
 
 
 # ---------------------------------------------------------------- stream jobs
@@ -127,8 +132,9 @@ def stream_parse(spark: SparkSession, stream: DataFrame, base: str) -> DataFrame
     )
     run_available(writer)
     parsed = req.parse_requests(read_batches(spark, candidates, CANDIDATE_SCHEMA).drop("batch_id"))
-    req.write_parsed(parsed, f"{base}/valid", f"{base}/rejected")
-    return spark.read.parquet(f"{base}/valid").unionByName(spark.read.parquet(f"{base}/rejected"))
+    run = f"{base}/runs/{uuid.uuid4().hex}"
+    req.write_parsed(parsed, f"{run}/valid", f"{run}/rejected")
+    return spark.read.parquet(f"{run}/valid").unionByName(spark.read.parquet(f"{run}/rejected"))
 
 
 def stream_parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
