@@ -98,26 +98,32 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature-table column with its type, missing percentage (1 dp) and
-    distinct count, from one aggregate pass."""
+    distinct count.
+
+    Values are stacked as (feature, value text) pairs and reduced to distinct
+    pairs with map-side partial aggregation, one shuffle for all columns, instead
+    of one distinct aggregate per column.
+    """
     table = feature_table(spark, data_dir)
     columns = [c for c in table.columns if c != "id"]
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for c in columns:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"{c}__null"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"{c}__distinct"))
-    wide = table.agg(*aggs)
     types = dict(table.dtypes)
-    stack = ", ".join(
-        f"'{c}', {i}, '{types[c]}', `{c}__null`, `{c}__distinct`" for i, c in enumerate(columns, start=1)
+    stacked = table.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in columns])).alias("s")
+    ).select("s.*")
+    pairs = stacked.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_feature = pairs.groupBy("feature").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"),
     )
-    long = wide.select("__rows", F.expr(f"stack({len(columns)}, {stack}) as (feature, position, data_type, nulls, distinct_values)"))
-    return long.select(
-        "feature",
-        F.col("position").cast("int"),
-        "data_type",
-        F.rint(F.col("nulls") / F.col("__rows") * 1000.0).alias("_p"),
+    meta = spark.createDataFrame(
+        [(c, i, types[c]) for i, c in enumerate(columns, start=1)], "feature string, position int, data_type string"
+    )
+    return meta.join(per_feature, "feature").select(
+        "feature", "position", "data_type",
+        (F.rint(F.col("nulls") / F.col("rows") * 1000.0) / 10.0).alias("missing_pct"),
         "distinct_values",
-    ).select("feature", "position", "data_type", (F.col("_p") / 10.0).alias("missing_pct"), "distinct_values")
+    )
 
 
 def modeling_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
