@@ -20,14 +20,16 @@ from roadcast.operators.lookups import Lookup
 from roadcast.functions import round_half_even
 from roadcast.plans.inputs import incidents
 from roadcast.plans.sql_parts import with_typed
-from roadcast.session import cut_lineage, job_dir, read_table
+from roadcast.session import cut_lineage, job_dir, read_table, right_size
 
 # Boosting rounds used by the registered jobs (the library default is 300); every
 # Spark boosting round is a distributed job, see the notes on timings.
 JOB_ROUNDS = 20
 # Version of the saved training outputs; part of the bundle folder's key, so a
 # changed training procedure never reuses an older bundle.
-BUNDLE_FORMAT = 3
+BUNDLE_FORMAT = 5
+# Concurrent fits (each a one-vs-rest of up to three tree learners).
+FIT_THREADS = 9
 
 
 def labelled_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +119,8 @@ def training_data(spark: SparkSession, data_dir: str, seed: int = config.SEED) -
     labelled = encode(labelled, codes, "res_time_band", "resolution_class", "class_code")
     names = training.model_feature_names(fitted.vocabulary)
     groups = training.collapse_rows(labelled, list(names), "class_code", "resolution_class", seed=seed)
-    groups = cut_lineage(training.split_groups(groups))
+    # A fixed row order makes seeded row sampling in the trees repeatable.
+    groups = right_size(cut_lineage(training.split_groups(groups))).sortWithinPartitions("_stratum", "id", "_r")
     class_rows = codes.df.where(F.col("field") == "res_time_band").orderBy("code").select("label").collect()
     return TrainingData(groups, names, tuple(r["label"] for r in class_rows), fitted, codes, table)
 
@@ -152,7 +155,7 @@ def train_all(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS, seed
     # Cross-validation and the final fits share one pool, so no core idles
     # while the last folds of one candidate finish.
     tasks = [final(name) for name in candidates] + cv_tasks
-    with ThreadPoolExecutor(max_workers=6) as pool:
+    with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
         results = list(pool.map(lambda t: t(), tasks))
     per_fold.unpersist()
     fits = results[: len(candidates)]
@@ -284,7 +287,7 @@ def feature_ablation(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUND
     names = list(training.model_feature_names(fitted.vocabulary))
     table = table.withColumn("_label_text", F.col("target_high_priority").cast("string"))
     groups = training.collapse_rows(table, names, "target_high_priority", "_label_text", seed=seed)
-    groups = cut_lineage(sampling.with_split_counts(groups))
+    groups = right_size(cut_lineage(sampling.with_split_counts(groups))).sortWithinPartitions("_stratum", "id", "_r")
     train = training.balanced_weight(groups.where(F.col("_train") > 0), "_train")
     sets = {"all": names, "without_location": [n for n in names if n not in training.LOCATION_FEATURES]}
 
