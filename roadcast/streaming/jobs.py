@@ -97,6 +97,8 @@ def read_batches(spark: SparkSession, target: str, schema: str) -> DataFrame:
         rows = spark.read.parquet(target)
     except AnalysisException:
         return spark.createDataFrame([], schema + ", batch_id int")
+    if "attempt" not in rows.columns:
+        return rows
     chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     return rows.join(F.broadcast(chosen), ["batch_id", "attempt"]).drop("attempt")
 
