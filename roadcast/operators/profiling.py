@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from roadcast.functions import round_half_even, safe_double
 from roadcast.functions.text import is_missing_text
+from roadcast.operators.quantiles import exact_quantiles
 
 CATEGORICAL_COLUMNS = (
     "event_type", "event_cause", "priority", "status", "police_station", "junction", "corridor",
@@ -97,41 +98,50 @@ def numeric_values(df: DataFrame, columns=NUMERIC_COLUMNS) -> dict[str, Column]:
     return {c: safe_double(F.col(c)) for c in columns if c in df.columns}
 
 
+def _quartile_table(df: DataFrame, values: dict[str, Column], probs: list[float], names: list[str]) -> DataFrame:
+    """(column, <name per probability>) of exact interpolated quantiles."""
+    stacked = _stack(df, list(values), lambda c: values[c]).withColumnRenamed("column", "key")
+    q = exact_quantiles(stacked, probs)
+    return q.groupBy(F.col("key").alias("column")).agg(
+        *[F.max(F.when(F.col("p") == F.lit(p), F.col("q"))).alias(name) for p, name in zip(probs, names)]
+    )
+
+
 def numeric_profile(df: DataFrame, columns=NUMERIC_COLUMNS, exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per numeric column
     (null and NaN ignored); columns with no value get no row.
 
-    ``exact`` uses interpolated percentiles, which keep each column's distinct
-    values in memory; ``exact=False`` uses bounded-memory approximate quantiles
-    (rank error within 1/accuracy of the count).
+    ``exact`` gives quartiles interpolated between order statistics, computed by
+    bracketing (see ``roadcast.operators.quantiles``) so no column is gathered in
+    one task; ``exact=False`` uses one approximate pass (rank error within
+    1/accuracy of the count).
     """
     values = numeric_values(df, columns)
     aggs = []
     for c, v in values.items():
-        q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))) if exact else F.percentile_approx(
-            v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy
-        )
         aggs += [
             F.count(v).alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"), F.stddev_samp(v).alias(f"{c}__std"),
-            F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max"), q.cast("array<double>").alias(f"{c}__q"),
+            F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max"),
         ]
-    wide = df.agg(*aggs)
-    long = _stack_wide(wide, list(values), {"count": "long", "mean": "double", "std": "double", "min": "double", "max": "double", "q": "array<double>"})
-    return long.where(F.col("count") > 0).select(
-        "column", "count", "mean", "std", "min",
-        F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max",
-    )
+        if not exact:
+            q = F.percentile_approx(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy)
+            aggs.append(q.cast("array<double>").alias(f"{c}__q"))
+    fields = {"count": "long", "mean": "double", "std": "double", "min": "double", "max": "double"}
+    if not exact:
+        fields["q"] = "array<double>"
+    long = _stack_wide(df.agg(*aggs), list(values), fields).where(F.col("count") > 0)
+    if exact:
+        quartiles = _quartile_table(df, values, [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
+        long = long.join(quartiles, "column", "left")
+    else:
+        long = long.select("*", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"))
+    return long.select("column", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def iqr_outliers(df: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
     """Quartiles, 1.5 x IQR fences and the count of values strictly outside them."""
     values = numeric_values(df, columns)
-    quartiles = df.agg(*[
-        F.percentile(v, F.array(F.lit(0.25), F.lit(0.75))).alias(f"{c}__q") for c, v in values.items()
-    ])
-    fences = _stack_wide(quartiles, list(values), {"q": "array<double>"}).where(F.col("q").isNotNull()).select(
-        "column", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3")
-    ).withColumns({
+    fences = _quartile_table(df, values, [0.25, 0.75], ["q1", "q3"]).withColumns({
         "lower_fence": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
         "upper_fence": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")),
     })

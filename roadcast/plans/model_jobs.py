@@ -16,7 +16,7 @@ from roadcast import config
 from roadcast.operators import evaluation, features as feat, labels, sampling, training
 from roadcast.operators.bundle import Bundle, decode_classes, find_bundle, save_bundle, try_load_bundle
 from roadcast.operators.encoders import encode, fit_label_codes
-from roadcast.operators.lookups import Lookup
+from roadcast.operators.lookups import Lookup, join_lookup
 from roadcast.functions import round_half_even
 from roadcast.plans.inputs import incidents
 from roadcast.plans.sql_parts import with_typed
@@ -379,7 +379,7 @@ def out_of_fold_risk(spark: SparkSession, data_dir: str, folds: int = config.CV_
             level, "fold", (F.coalesce(F.col("_tt"), F.lit(0)) - F.coalesce(F.col("_t"), F.lit(0))).alias("_ot"),
             (F.col("_tv") - F.col("_v")).alias("_ov"),
         )
-        out = out.join(table, [level, "fold"], "left").withColumn(
+        out = join_lookup(out, table, [level, "fold"]).withColumn(
             name, feat.mean_from_tenths(F.col("_ot"), F.col("_ov"))
         ).drop("_ot", "_ov")
     expanded = sampling.expand_counts(out.select("id", "fold", "oof_event_risk", "oof_location_risk", "_n"), "_n")

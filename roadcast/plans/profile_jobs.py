@@ -10,6 +10,7 @@ from roadcast.functions import round_half_even
 from roadcast.functions.text import clean_text
 from roadcast.operators import features as feat
 from roadcast.operators import profiling
+from roadcast.operators.quantiles import exact_quantiles
 from roadcast.plans.inputs import incidents, raw_incidents
 from roadcast.session import read_table
 from roadcast.plans.sql_parts import MISSING_TOKENS_SQL, clean_sql, double_sql, time_us_sql, with_typed
@@ -57,12 +58,17 @@ def duration_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = incidents(spark, data_dir)
     res = feat.bounded_minutes(F.col("start_datetime"), F.col("closed_datetime"), rounded=False)
     ev = feat.bounded_minutes(F.col("start_datetime"), F.col("end_datetime"), rounded=False)
-    wide = typed.agg(
-        F.count(res).alias("r_valid"), F.median(res).alias("r_median"),
-        F.count(ev).alias("e_valid"), F.median(ev).alias("e_median"),
-    )
-    return wide.select(
-        F.expr("stack(2, 'resolution', r_valid, r_median, 'event_duration', e_valid, e_median) as (measure, valid, median_minutes)")
+    stacked = typed.select(
+        F.explode(F.array(
+            F.struct(F.lit("resolution").alias("key"), res.alias("value")),
+            F.struct(F.lit("event_duration").alias("key"), ev.alias("value")),
+        )).alias("s")
+    ).select("s.*")
+    counts = stacked.groupBy("key").agg(F.count("value").alias("valid"))
+    medians = exact_quantiles(stacked, [0.5]).select("key", F.col("q").alias("median_minutes"))
+    measures = typed.sparkSession.createDataFrame([("resolution",), ("event_duration",)], "key string")
+    return measures.join(counts, "key", "left").join(medians, "key", "left").select(
+        F.col("key").alias("measure"), F.coalesce(F.col("valid"), F.lit(0)).cast("long").alias("valid"), "median_minutes"
     )
 
 
