@@ -112,8 +112,8 @@ def apply_overrides(df: DataFrame, rules: list, cause: str = "cause", vehicle: s
 
 def summary_text(cause: Column, corridor: Column, sev: Column, cls: Column) -> Column:
     """One-paragraph response summary; the cause is title-cased with underscores
-    as spaces, and a missing corridor reads ``None``."""
-    pretty = title_case(F.regexp_replace(cause, "_", " "))
+    as spaces, and a missing cause or corridor reads ``None``."""
+    pretty = title_case(F.regexp_replace(F.coalesce(cause, F.lit("None")), "_", " "))
     parts = SUMMARY_TEMPLATE.replace("{cause}", "\0").replace("{corridor}", "\0").replace("{severity}", "\0").replace("{cls}", "\0").split("\0")
     values = [pretty, F.coalesce(corridor, F.lit("None")), F.upper(sev), cls]
     pieces = [F.lit(parts[0])]
