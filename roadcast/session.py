@@ -47,12 +47,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def right_size(df: DataFrame, rows_per_partition: int = 250_000) -> DataFrame:
     """Merge partitions of a materialised table so each holds about
-    ``rows_per_partition`` rows. Iterative learners launch one task per partition
+    ``rows_per_partition`` rows (never more partitions than it has). Iterative learners launch one task per partition
     per pass, so a small table split thinly spends its time scheduling."""
     import math
 
     target = max(1, math.ceil(df.count() / rows_per_partition))
-    return df.coalesce(target) if target < df.rdd.getNumPartitions() else df
+    return df.coalesce(target)
 
 
 def job_dir(spark: SparkSession, job: str, *keys: object) -> str:
