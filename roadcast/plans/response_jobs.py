@@ -230,6 +230,12 @@ def response_json(plans: DataFrame) -> DataFrame:
     return plans.select("request_id", F.to_json(body).alias("response"))
 
 
+def forecast_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service response of every valid request as one JSON text: status,
+    class, impact, severity, resources, summary, geo context and diversions."""
+    return response_json(forecast_requests(spark, data_dir))
+
+
 def forecast_inputs(spark: SparkSession, data_dir: str):
     from roadcast.plans.model_jobs import trained_bundle
 

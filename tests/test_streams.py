@@ -72,3 +72,32 @@ def test_stream_parse_matches_batch_with_late_retries(spark, sf_small):
     assert _rows(out) == _rows(parse_requests(requests))
     again = jobs.stream_parse(spark, jobs.table_stream(spark, folder, "requests"), base)
     assert _rows(again) == _rows(parse_requests(requests))
+
+
+def test_stream_forecasts_equal_batch(spark, sf_small):
+    from roadcast.operators import enrichment, rules
+    from roadcast.operators.bundle import load_bundle
+    from roadcast.operators.lookups import materialize
+    from roadcast.plans import model_jobs
+    from roadcast.plans.response_jobs import forecast_frame
+    from roadcast.session import read_table
+    from roadcast.sources.requests import parse_bodies
+
+    bundle_path = model_jobs.train_all(spark, sf_small, rounds=4)
+    folder = tempfile.mkdtemp(prefix="roadcast-stream-")
+    requests = spark.read.parquet(os.path.join(sf_small, "requests.parquet"))
+    _split_table(spark, requests, folder, "requests", 2)
+    base = os.path.join(folder, "out")
+    streamed = jobs.stream_forecast(spark, jobs.table_stream(spark, folder, "requests"), sf_small, bundle_path, base)
+    again = jobs.stream_forecast(spark, jobs.table_stream(spark, folder, "requests"), sf_small, bundle_path, base)
+    bundle = load_bundle(spark, bundle_path)
+    aliases = enrichment.alias_table(read_table(spark, sf_small, "label_aliases"))
+    parsed = parse_bodies(requests.select("request_id", "received_at", "body")).where(F.col("valid"))
+    batch = forecast_frame(
+        enrichment.normalize_labels(parsed, aliases), bundle,
+        rules.collect_rules(read_table(spark, sf_small, "override_rules")),
+        materialize(read_table(spark, sf_small, "corridor_points")), materialize(read_table(spark, sf_small, "diversions")),
+    )
+    key = ["request_id", "received_at", "resolution_class", "impact_score", "severity", "summary", "deployment"]
+    assert _rows(streamed.select(*key)) == _rows(batch.select(*key))
+    assert again.count() == streamed.count()
