@@ -71,4 +71,4 @@ WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturd
 LOCATION_LEVELS = ("corridor", "junction", "police_station")
 
 # Largest lookup that is shipped to every executor instead of shuffled.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 500_000
