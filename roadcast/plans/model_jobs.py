@@ -71,8 +71,7 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _baseline_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = labelled_incidents(spark, data_dir)
-    return evaluation.confusion_matrix(evaluation.baseline_predictions(rows))
+    return evaluation.baseline_confusion(labelled_incidents(spark, data_dir))
 
 
 def baseline_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +86,9 @@ def baseline_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and weighted scores of the majority-class baseline."""
-    rows = labelled_incidents(spark, data_dir)
-    majority = evaluation.majority_class(rows).select(F.col("majority").alias("predicted_class"))
-    metrics = evaluation.weighted_metrics(evaluation.confusion_matrix(evaluation.baseline_predictions(rows)))
+    confusion = _baseline_confusion(spark, data_dir)
+    majority = confusion.where(F.col("count") > 0).agg(F.first("predicted").alias("predicted_class"))
+    metrics = evaluation.weighted_metrics(confusion)
     return majority.join(metrics, how="inner")
 
 
