@@ -8,7 +8,6 @@ back from its sink.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,13 +58,16 @@ def merge_incident_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stream helpers
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema=None, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` that sit in ``data_dir``."""
-    schema = schema or read_table(spark, data_dir, name).schema
+    """Stream the Parquet files of table ``name`` in ``data_dir``: the files of the
+    folder ``<name>.parquet``, or that one file when the table is a single file."""
+    table = read_table(spark, data_dir, name)
+    schema = schema or table.schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    files = table.inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def run_available(writer) -> None:
