@@ -214,7 +214,9 @@ def correlation_matrix(df: DataFrame, variables: dict[str, Column]) -> DataFrame
 def geo_density(df: DataFrame, cell: float = 0.01) -> DataFrame:
     """Incidents per grid cell of ``cell`` degrees, for rows with both coordinates."""
     lat, lng = safe_double(F.col("latitude")), safe_double(F.col("longitude"))
-    rows = df.select(lat.alias("lat"), lng.alias("lng")).where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    # Null tests on the raw columns reach the Parquet scan as pushed filters.
+    present = df.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    rows = present.select(lat.alias("lat"), lng.alias("lng")).where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
     return rows.groupBy(
         F.floor(F.col("lat") / F.lit(cell)).cast("long").alias("lat_cell"),
         F.floor(F.col("lng") / F.lit(cell)).cast("long").alias("lng_cell"),

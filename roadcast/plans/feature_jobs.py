@@ -128,14 +128,20 @@ def feature_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def modeling_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The modelling table (features, labels, corridor risk) and the risk lookup."""
+    modelling, index, _ = modeling_parts(spark, data_dir)
+    return modelling, index
+
+
+def modeling_parts(spark: SparkSession, data_dir: str):
+    """The modelling table, the risk lookup and the fitted feature lookups."""
     typed = incidents(spark, data_dir)
-    table, _, _ = feat.feature_table(typed)
+    table, fitted, _ = feat.feature_table(typed)
     extra = feat.with_durations(typed).select("id", "priority", "requires_road_closure", "resolution_time_minutes", "corridor")
     index = risk.location_risk_index(extra, "corridor")
     severity_source = F.when(F.col("target_high_priority") == 1, F.lit("High"))
     modelling = table.withColumns(labels.label_columns(F.col("resolution_time_minutes"), severity_source))
     modelling = risk.attach_location_risk(modelling, index, "corridor")
-    return modelling, index
+    return modelling, index, fitted
 
 
 def modeling_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -334,11 +334,10 @@ def check_features(features) -> None:
 def leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every modelling-table column labelled as model feature, excluded (with the
     reason) or unused, with its non-null count from one aggregate pass."""
-    from roadcast.plans.feature_jobs import modeling_frame
+    from roadcast.plans.feature_jobs import modeling_parts
 
-    table, _ = modeling_frame(spark, data_dir)
-    vocab = feat.fit_vehicle_vocabulary(incidents(spark, data_dir))
-    allowed = training.model_feature_names(vocab)
+    table, _, fitted = modeling_parts(spark, data_dir)
+    allowed = training.model_feature_names(fitted.vocabulary)
     check_features(allowed)
     columns = [c for c in table.columns if c != "id"]
     wide = table.agg(*[F.count(F.col(c)).alias(c) for c in columns])
