@@ -175,3 +175,44 @@ def test_merge_keeps_newest_and_is_idempotent(spark):
     assert got == {"a": "closed", "b": "resolved", "c": "new"}
     again = {r["id"]: r["status"] for r in newest_versions(merged, upd).collect()}
     assert again == got
+
+
+def _python_parse(text):
+    """Brute-force statement of the time rule, for comparison."""
+    import re
+
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?", text or "")
+    if not m:
+        return None
+    y, mo, d, h, mi, s = (int(g) for g in m.groups()[:6])
+    frac = int(((m.group(7) or ".0")[1:] + "000000")[:6])
+    try:
+        t = dt.datetime(y, mo, d, h, mi, s, frac)
+    except ValueError:
+        return None
+    off = m.group(8)
+    if off and off != "Z":
+        sign = 1 if off[0] == "+" else -1
+        t -= sign * dt.timedelta(hours=int(off[1:3]), minutes=int(off[4:6]))
+    return t
+
+
+def test_parse_time_against_brute_force(spark):
+    import random
+
+    rng = random.Random(11)
+    texts = []
+    for _ in range(600):
+        y, mo, d = rng.choice([2023, 2024, 1999]), rng.randint(0, 13), rng.randint(0, 32)
+        h, mi, s = rng.randint(0, 25), rng.randint(0, 60), rng.randint(0, 60)
+        sep = rng.choice([" ", "T", "_"])
+        frac = rng.choice(["", ".5", ".123456", ".1234567"])
+        off = rng.choice(["", "Z", "+05:30", "-03:00", "+0530", " "])
+        texts.append(f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}{frac}{off}")
+    texts += ["", "NA", "nan", "None", "2024-02-29 00:00:00", "2023-02-29 00:00:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    fmt = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    got = {r["s"]: r["t"] for r in df.select("s", F.date_format(parse_time(F.col("s")), fmt).alias("t")).collect()}
+    for text in texts:
+        want = _python_parse(text)
+        assert got[text] == (want.strftime("%Y-%m-%d %H:%M:%S.%f") if want else None), text
