@@ -1,4 +1,4 @@
-"""Request enrichment from small reference tables: display labels to data codes,
+"""Request enrichment from small lookup tables: display labels to data codes,
 corridor map points and ordered diversion routes."""
 
 from __future__ import annotations

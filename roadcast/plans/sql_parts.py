@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments for the reference queries that test the Spark jobs.
+"""DuckDB SQL fragments for statements that say what the Spark jobs return, used by the tests.
 
 The fragments restate the data rules in plain SQL over the raw tables: missing
 tokens become NULL, exported time text becomes epoch microseconds (NULL when it

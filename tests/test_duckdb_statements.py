@@ -27,7 +27,7 @@ PAIRS = _pairs()
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("mod,fn,const", PAIRS, ids=[p[1] for p in PAIRS])
-def test_job_matches_reference_sql(spark, data_root, scale, mod, fn, const):
+def test_job_matches_duckdb_statement(spark, data_root, scale, mod, fn, const):
     folder = os.path.join(data_root, scale)
     if not os.path.isdir(folder):
         folder = os.path.join(os.path.dirname(data_root.rstrip("/")), scale)
