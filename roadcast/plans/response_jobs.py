@@ -13,19 +13,25 @@ from roadcast.operators.encoders import encode
 from roadcast.operators.lookups import Lookup, join_lookup, materialize
 from roadcast.operators.training import class_scores
 from roadcast.plans.inputs import incidents
-from roadcast.session import read_table
+from roadcast.session import fresh_dir, read_table
 from roadcast.plans.sql_parts import PARSED_REQUESTS_CTE, with_typed
 from roadcast.sources.requests import parse_requests as parse_request_rows
 
 
 # ---------------------------------------------------------------- requests
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated, validated requests, with a rejection reason where invalid."""
-    return parse_request_rows(read_table(spark, data_dir, "requests"))
+    """Deduplicated, validated requests, with a rejection reason where invalid.
+    Valid requests and the quarantined rejects are written to two tables (a new
+    folder per run); the result reads both back."""
+    from roadcast.sources.requests import write_parsed
+
+    run = fresh_dir(spark, "parsed_requests")
+    write_parsed(parse_request_rows(read_table(spark, data_dir, "requests")), f"{run}/valid", f"{run}/rejected")
+    return spark.read.parquet(f"{run}/valid").unionByName(spark.read.parquet(f"{run}/rejected"))
 
 
 def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_requests(spark, data_dir).where(F.col("valid"))
+    return parse_request_rows(read_table(spark, data_dir, "requests")).where(F.col("valid"))
 
 
 def normalized_requests(spark: SparkSession, data_dir: str, parsed: DataFrame | None = None) -> DataFrame:

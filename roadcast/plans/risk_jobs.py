@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadcast.operators import risk
 from roadcast.operators.features import with_durations
 from roadcast.plans.inputs import incidents
+from roadcast.session import fresh_dir
 from roadcast.plans.sql_parts import TYPED_INCIDENTS_CTE, risk_index_sql
 
 
@@ -16,8 +17,11 @@ def risk_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_risk_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each corridor with at least 10 incidents (Non-corridor excluded) by
-    frequency, mean clearance, high-priority share and closure share; band by quartile."""
-    return risk.location_risk_index(risk_input(spark, data_dir), "corridor")
+    frequency, mean clearance, high-priority share and closure share; band by
+    quartile. The lookup is written as a table (a new folder per run) and read back."""
+    target = fresh_dir(spark, "corridor_risk_lookup")
+    risk.location_risk_index(risk_input(spark, data_dir), "corridor").write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def police_station_risk_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +37,7 @@ def junction_risk_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_risk_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight highest-scoring corridors with incident count and band."""
-    return risk.top_risk_locations(location_risk_index(spark, data_dir), "corridor", 8)
+    return risk.top_risk_locations(risk.location_risk_index(risk_input(spark, data_dir), "corridor"), "corridor", 8)
 
 
 def attach_location_risk(spark: SparkSession, data_dir: str) -> DataFrame:

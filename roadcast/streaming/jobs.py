@@ -29,11 +29,13 @@ from roadcast.sources.incidents import (
 
 # ---------------------------------------------------------------- batch tables
 def ingest(spark: SparkSession, source: str, target: str, mode: str = "errorifexists") -> DataFrame:
-    """Read a raw export, write the typed incident table to ``target`` and return
-    the validation report (present time texts that failed to parse, per column)."""
+    """Read a raw export and write ``target/table`` (the typed incident table) and
+    ``target/parse_failures`` (per time column, the present texts that failed to
+    parse; their rows stay in the table with a null time). Returns the report."""
     raw = spark.read.parquet(source)
-    typed_incidents(raw).write.mode(mode).parquet(target)
-    return time_parse_failures(raw)
+    typed_incidents(raw).write.mode(mode).parquet(f"{target}/table")
+    time_parse_failures(raw).write.mode(mode).parquet(f"{target}/parse_failures")
+    return spark.read.parquet(f"{target}/parse_failures")
 
 
 def ingest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +43,7 @@ def ingest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     source = f"{data_dir.rstrip('/')}/incidents.parquet"
     target = fresh_dir(spark, "typed_incidents")
     ingest(spark, source, target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(f"{target}/table")
 
 
 def merge_updates(spark: SparkSession, current: DataFrame, updates: DataFrame, target: str, mode: str = "errorifexists") -> DataFrame:
