@@ -10,7 +10,6 @@ from roadcast import config
 from roadcast.operators import features as feat
 from roadcast.operators import labels, risk
 from roadcast.operators.encoders import fit_label_codes
-from roadcast.operators.lookups import materialize
 from roadcast.plans.inputs import incidents
 from roadcast.plans.sql_parts import TYPED_INCIDENTS_CTE, risk_index_sql, with_typed
 

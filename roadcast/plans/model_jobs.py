@@ -8,7 +8,6 @@ from dataclasses import dataclass
 import statistics
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from roadcast import config
 from roadcast.functions import round_half_even
-from roadcast.functions.text import clean_text
 from roadcast.operators import features as feat
 from roadcast.operators import profiling
 from roadcast.operators.quantiles import exact_quantiles
