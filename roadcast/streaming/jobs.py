@@ -126,18 +126,52 @@ def stream_ingest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 CANDIDATE_SCHEMA = "request_id bigint, received_at timestamp, body string"
 
 
+def _latest_combination(spark: SparkSession, base: str):
+    """(upto batch id, attempt) of the newest complete combination, or None."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        markers = spark.read.parquet(f"{base}/markers")
+    except AnalysisException:
+        return None
+    row = markers.orderBy(F.col("upto").desc(), F.col("attempt")).first()
+    return (row["upto"], row["attempt"]) if row else None
+
+
 def stream_parse(spark: SparkSession, stream: DataFrame, base: str) -> DataFrame:
     """Validate a request stream. Each micro-batch keeps its first arrival per
-    request id (batch-local dedup) in its own batch folder; the result combines
-    the batches with the same earliest-arrival rule, so retries arriving in later
-    batches, even out of order, never give a second row."""
+    request id (batch-local dedup) in its own batch folder. After a run, the new
+    batches are combined with the previous combination under the same
+    earliest-arrival rule, so retries arriving in later batches, even out of
+    order, never give a second row, and each run reads only the batches it has
+    not combined yet."""
     candidates = f"{base}/candidates"
     dedup = lambda batch, batch_id: batch_writer(candidates)(req.first_arrivals(batch), batch_id)
     writer = stream.select("request_id", "received_at", "body").writeStream.foreachBatch(dedup).option(
         "checkpointLocation", f"{base}/checkpoint"
     )
     run_available(writer)
-    parsed = req.parse_requests(read_batches(spark, candidates, CANDIDATE_SCHEMA).drop("batch_id"))
+    latest = _latest_combination(spark, base)
+    upto = latest[0] if latest else -1
+    fresh = read_batches(spark, candidates, CANDIDATE_SCHEMA).where(F.col("batch_id") > upto)
+    newest = fresh.agg(F.max("batch_id")).first()[0]
+    previous = (
+        spark.read.parquet(f"{base}/combined/{latest[1]}")
+        if latest
+        else spark.createDataFrame([], CANDIDATE_SCHEMA)
+    )
+    if newest is None:
+        combined = previous
+    else:
+        attempt = uuid.uuid4().hex
+        merged = req.first_arrivals(previous.unionByName(fresh.drop("batch_id")))
+        merged.write.parquet(f"{base}/combined/{attempt}")
+        # The marker is written last: a combination without one is never read.
+        spark.createDataFrame([(int(newest), attempt)], "upto bigint, attempt string").write.parquet(
+            f"{base}/markers/{attempt}"
+        )
+        combined = spark.read.parquet(f"{base}/combined/{attempt}")
+    parsed = req.parse_requests(combined)
     run = f"{base}/runs/{uuid.uuid4().hex}"
     req.write_parsed(parsed, f"{run}/valid", f"{run}/rejected")
     return spark.read.parquet(f"{run}/valid").unionByName(spark.read.parquet(f"{run}/rejected"))

@@ -101,3 +101,17 @@ def test_stream_forecasts_equal_batch(spark, sf_small):
     key = ["request_id", "received_at", "resolution_class", "impact_score", "severity", "summary", "deployment"]
     assert _rows(streamed.select(*key)) == _rows(batch.select(*key))
     assert again.count() == streamed.count()
+
+
+def test_stream_parse_combines_incrementally(spark, sf_small):
+    folder = tempfile.mkdtemp(prefix="roadcast-stream-")
+    requests = spark.read.parquet(os.path.join(sf_small, "requests.parquet"))
+    newer, older = requests.randomSplit([0.5, 0.5], seed=5)
+    newer.coalesce(1).write.parquet(os.path.join(folder, "requests.parquet"))
+    base = os.path.join(folder, "out")
+    jobs.stream_parse(spark, jobs.table_stream(spark, folder, "requests"), base)
+    older.coalesce(1).write.mode("append").parquet(os.path.join(folder, "requests.parquet"))
+    out = jobs.stream_parse(spark, jobs.table_stream(spark, folder, "requests"), base)
+    assert _rows(out) == _rows(parse_requests(requests))
+    again = jobs.stream_parse(spark, jobs.table_stream(spark, folder, "requests"), base)
+    assert _rows(again) == _rows(parse_requests(requests))
