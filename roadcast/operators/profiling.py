@@ -175,6 +175,8 @@ def top_values(df: DataFrame, levels: dict[str, int]) -> DataFrame:
         "rank", F.row_number().over(Window.partitionBy("column").orderBy(F.col("incidents").desc(), F.col("value"))).cast("int")
     )
     limit = F.create_map(*[x for k, v in levels.items() for x in (F.lit(k), F.lit(v))])
+    # The literal bound lets Spark keep only the top rows of each task before the shuffle.
+    ranked = ranked.where(F.col("rank") <= F.lit(max(levels.values())))
     return ranked.where(F.col("rank") <= limit[F.col("column")]).select(
         F.col("column").alias("level"), "rank", F.col("value").alias("location"), "incidents"
     )

@@ -233,7 +233,7 @@ def option_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choices for a forecasting form: sorted distinct trimmed causes, corridors and
     vehicle types (plus ``unknown``), with 1-based positions."""
     rows = incidents(spark, data_dir)
-    trimmed = lambda c: F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
+    trimmed = lambda c: F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", "")
     stacked = rows.select(
         F.explode(
             F.array(
