@@ -138,10 +138,13 @@ def numeric_profile(df: DataFrame, columns=NUMERIC_COLUMNS, exact: bool = True,
     return long.select("column", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
-def iqr_outliers(df: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
-    """Quartiles, 1.5 x IQR fences and the count of values strictly outside them."""
+def iqr_outliers(df: DataFrame, columns=NUMERIC_COLUMNS, quartiles: DataFrame | None = None) -> DataFrame:
+    """Quartiles, 1.5 x IQR fences and the count of values strictly outside them.
+    ``quartiles`` (column, q1, q3) may be passed in when already computed."""
     values = numeric_values(df, columns)
-    fences = _quartile_table(df, values, [0.25, 0.75], ["q1", "q3"]).withColumns({
+    if quartiles is None:
+        quartiles = _quartile_table(df, values, [0.25, 0.75], ["q1", "q3"])
+    fences = quartiles.withColumns({
         "lower_fence": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
         "upper_fence": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")),
     })

@@ -158,6 +158,10 @@ def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         return stacked.select(F.lit(name).alias("section"), "subject", "s.metric", "s.value")
 
+    # The outlier fences reuse the quartiles of the numeric profile.
+    numbers = numeric_profile(spark, data_dir).persist()
+    quartiles = numbers.select("column", F.col("p25").alias("q1"), F.col("p75").alias("q3"))
+    outliers = profiling.iqr_outliers(raw_incidents(spark, data_dir), quartiles=quartiles)
     hot = top_hotspots(spark, data_dir).select(
         F.concat_ws(":", "level", F.col("rank").cast("string")).alias("key"), "location", "incidents"
     )
@@ -166,8 +170,8 @@ def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
         section("missing", missing_profile(spark, data_dir), "column"),
         section("categories", categorical_profile(spark, data_dir).withColumn(
             "key", F.concat_ws(":", "column", F.col("rank").cast("string"))).drop("column", "rank"), "key"),
-        section("numbers", numeric_profile(spark, data_dir), "column"),
-        section("outliers", iqr_outliers(spark, data_dir), "column"),
+        section("numbers", numbers, "column"),
+        section("outliers", outliers, "column"),
         section("times", timestamp_profile(spark, data_dir), "column"),
         section("durations", duration_feasibility(spark, data_dir), "measure"),
         section("event_types", category_share(spark, data_dir), "event_type"),
