@@ -125,9 +125,25 @@ def time_parse_failures(raw: DataFrame) -> DataFrame:
     )
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a stage's table as Parquet (the exchange format between stages)."""
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str = "parquet") -> None:
+    """Write a stage's table for the next stage: Parquet by default, or headed CSV
+    that keeps text byte for byte (quoted, no whitespace trimming)."""
+    writer = df.write.mode(mode)
+    if fmt == "csv":
+        writer = writer.option("header", True).option("escape", '"')
+        writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        writer.csv(path)
+    else:
+        writer.parquet(path)
+
+
+def read_stage_table(spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
+    """Read a table written by ``write_table``; CSV is read with the given schema
+    (records may span lines, since text keeps its newlines)."""
+    if fmt == "csv":
+        reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+        return reader.schema(schema).csv(path) if schema is not None else reader.option("inferSchema", True).csv(path)
+    return spark.read.parquet(path)
 
 
 def newest_versions(current: DataFrame, updates: DataFrame) -> DataFrame:

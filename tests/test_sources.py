@@ -33,3 +33,17 @@ def test_parse_failure_report(spark):
     assert report["start_datetime"] == (3, 2)
     assert report["closed_datetime"] == (1, 1)
     assert report["end_datetime"] == (0, 0)
+
+
+def test_stage_table_round_trip(spark, sf_small):
+    from roadcast.plans.feature_jobs import feature_table
+    from roadcast.sources.incidents import read_stage_table, write_table
+
+    table = feature_table(spark, sf_small)
+    root = tempfile.mkdtemp(prefix="roadcast-stage-")
+    for fmt in ("parquet", "csv"):
+        path = os.path.join(root, fmt)
+        write_table(table, path, fmt=fmt)
+        back = read_stage_table(spark, path, table.schema, fmt=fmt)
+        assert back.columns == table.columns
+        assert _rows(back) == _rows(table)
