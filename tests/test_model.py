@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadcast.operators.bundle import load_bundle, save_bundle
@@ -55,3 +56,24 @@ def test_out_of_fold_risk_excludes_own_fold(spark, sf_small):
     assert oof.count() == incidents(spark, sf_small).count()
     sizes = [r["count"] for r in oof.groupBy("fold").count().collect()]
     assert max(sizes) - min(sizes) <= 1 and len(sizes) == 5
+
+
+def test_request_features_fallbacks(spark, sf_small):
+    from roadcast.operators.bundle import load_bundle
+    from roadcast.plans.response_jobs import request_feature_frame
+
+    bundle = load_bundle(spark, model_jobs.train_all(spark, sf_small, rounds=4))
+    requests = spark.createDataFrame(
+        [(1, "accident", "No Such Road", "taxi", 25, "Monday", 0, None, None),
+         (2, "accident", "No Such Road", "spaceship", 8, "Sunday", 6, 12.5, 77.5)],
+        "request_id long, cause string, corridor string, vehicle_type string, hour int, day_of_week string, "
+        "day_index int, latitude double, longitude double",
+    )
+    out = {r["request_id"]: r for r in request_feature_frame(requests, bundle).collect()}
+    meta = bundle.metadata
+    assert out[1]["corridor_frequency"] == 0 and out[1]["corridor_is_hotspot"] == 0
+    assert out[1]["latitude"] == pytest.approx(meta["overall_lat"]) and out[1]["endlatitude"] == out[1]["latitude"]
+    assert out[1]["hour_incident_rate"] == pytest.approx(meta["median_hour_rate"])
+    assert out[1]["month"] == 1 and out[1]["is_planned"] == 0 and out[1]["is_authenticated"] == 1
+    assert out[2]["latitude"] == 12.5 and out[2]["weekend_flag"] == 1 and out[2]["peak_hour_flag"] == 1
+    assert out[2]["veh_unknown"] == 1 and out[1]["veh_unknown"] == 0

@@ -216,3 +216,27 @@ def test_parse_time_against_brute_force(spark):
     for text in texts:
         want = _python_parse(text)
         assert got[text] == (want.strftime("%Y-%m-%d %H:%M:%S.%f") if want else None), text
+
+
+def test_label_codes_and_unseen(spark):
+    from roadcast.operators.encoders import encode, fit_label_codes
+
+    fit = spark.createDataFrame([("debris",), ("Debris",), ("accident",)], "c string")
+    codes = fit_label_codes(fit, {"event_cause": F.col("c")})
+    rows = spark.createDataFrame([("debris",), ("Debris",), ("accident",), ("fog",), (None,)], "c string")
+    got = {r["c"]: r["code"] for r in encode(rows, codes, "event_cause", "c", "code").collect()}
+    # Code-point order puts upper case first: Debris 0, accident 1, debris 2.
+    assert got == {"debris": 2, "Debris": 0, "accident": 1, "fog": -1, None: -1}
+
+
+def test_merge_on_real_exports_is_idempotent(spark, sf_small):
+    import os
+
+    cur = spark.read.parquet(os.path.join(sf_small, "incidents.parquet"))
+    upd = spark.read.parquet(os.path.join(sf_small, "incident_updates.parquet"))
+    once = newest_versions(cur, upd)
+    twice = newest_versions(once, upd)
+    key = lambda df: sorted(tuple(str(v) for v in r) for r in df.collect())
+    assert key(once) == key(twice)
+    ids = cur.select("id").union(upd.select("id")).distinct().count()
+    assert once.count() == ids
