@@ -393,5 +393,6 @@ def feature_table(typed: DataFrame, fitted: FittedFeatures | None = None) -> tup
     fitted = fitted or fit_features(base)
     table = apply_features(base, fitted)
     fractions = feature_null_fractions(fitted) if fitted.statistics is not None else None
-    table, dropped = prune_sparse(table, fractions=fractions)
+    # The clearance time feeds the labels and the corridor the risk join, so both stay.
+    table, dropped = prune_sparse(table, fractions=fractions, keep=("id", "resolution_time_minutes", "corridor"))
     return table, fitted, dropped
