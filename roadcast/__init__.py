@@ -5,4 +5,4 @@ features, scores locations by risk, trains duration-class models with MLlib and
 turns forecasts into response plans, over batch tables and Structured Streaming.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
