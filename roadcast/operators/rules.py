@@ -11,12 +11,6 @@ from roadcast import config
 from roadcast.functions import title_case
 
 OVERRIDE_RESOURCES = ("officers", "barricades", "marshals", "tow_trucks", "pumps")
-# Texts of the response summary, around the cause, corridor, severity and class.
-SUMMARY_TEMPLATE = (
-    "A {cause} event has been forecasted along the {corridor} corridor. "
-    "The ML engine classifies this as a {severity} severity disruption with an expected {cls} resolution window. "
-    "Standard operating procedures dictate immediate deployment of the recommended resource matrix below."
-)
 STANDBY_TEXT = "Minimal / standby"
 # Map colours by severity words, first match wins.
 SEVERITY_COLOURS = (
@@ -114,12 +108,14 @@ def summary_text(cause: Column, corridor: Column, sev: Column, cls: Column) -> C
     """One-paragraph response summary; the cause is title-cased with underscores
     as spaces, and a missing cause or corridor reads ``None``."""
     pretty = title_case(F.regexp_replace(F.coalesce(cause, F.lit("None")), "_", " "))
-    parts = SUMMARY_TEMPLATE.replace("{cause}", "\0").replace("{corridor}", "\0").replace("{severity}", "\0").replace("{cls}", "\0").split("\0")
-    values = [pretty, F.coalesce(corridor, F.lit("None")), F.upper(sev), cls]
-    pieces = [F.lit(parts[0])]
-    for value, text in zip(values, parts[1:]):
-        pieces += [value, F.lit(text)]
-    return F.concat(*pieces)
+    return F.concat(
+        F.lit("A "), pretty,
+        F.lit(" event has been forecasted along the "), F.coalesce(corridor, F.lit("None")),
+        F.lit(" corridor. The ML engine classifies this as a "), F.upper(sev),
+        F.lit(" severity disruption with an expected "), cls,
+        F.lit(" resolution window. Standard operating procedures dictate immediate deployment of the "
+              "recommended resource matrix below."),
+    )
 
 
 def deployment_text(counts: dict[str, Column]) -> Column:
