@@ -304,3 +304,13 @@ d AS (SELECT "column", count(value) AS distinct_values FROM c GROUP BY "column")
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY "column" ORDER BY count DESC, value ASC NULLS LAST) AS INTEGER) AS rank FROM c)
 SELECT "column", distinct_values, rank, value, count FROM r JOIN d USING ("column") WHERE rank <= 8
 """
+
+# Columns of the incident table with position, stored type and sizes.
+DATASET_OVERVIEW_SQL = """
+SELECT c.column_name AS "column", CAST(c.ordinal_position AS INTEGER) AS position,
+  CASE c.data_type WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double' WHEN 'BIGINT' THEN 'bigint'
+    WHEN 'BOOLEAN' THEN 'boolean' WHEN 'INTEGER' THEN 'int' ELSE lower(c.data_type) END AS data_type,
+  (SELECT count(*) FROM incidents) AS row_count,
+  CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = 'incidents') AS INTEGER) AS column_count
+FROM information_schema.columns c WHERE c.table_name = 'incidents'
+"""
