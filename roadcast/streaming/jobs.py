@@ -18,7 +18,10 @@ from roadcast.operators import enrichment, rules
 from roadcast.operators.lookups import materialize
 from roadcast.session import fresh_dir, job_dir, read_table
 from roadcast.sources import requests as req
+from roadcast.config import TIME_COLUMNS
+from roadcast.plans.sql_parts import PARSED_REQUESTS_CTE, clean_sql, double_sql, time_us_sql, with_typed
 from roadcast.sources.incidents import (
+    RAW_COLUMNS,
     RAW_SCHEMA,
     conform_raw,
     newest_versions,
@@ -255,3 +258,50 @@ def stream_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     bundle_path = train_all(spark, data_dir)
     base = job_dir(spark, "stream_forecasts", read_table(spark, data_dir, "requests").inputFiles(), bundle_path)
     return stream_forecast(spark, table_stream(spark, data_dir, "requests"), data_dir, bundle_path, base)
+
+
+# ---------------------------------------------------------------- DuckDB statements
+def _typed_column_sql(name: str, dtype) -> str:
+    if name in TIME_COLUMNS:
+        return f"make_timestamp({time_us_sql(name)}) AS {name}"
+    kind = dtype.simpleString()
+    if kind == "string":
+        return f"{clean_sql(name)} AS {name}"
+    if kind == "double":
+        return f"{double_sql(name)} AS {name}"
+    return name
+
+
+# The typed incident table.
+INGEST_INCIDENTS_SQL = "SELECT " + ",\n  ".join(_typed_column_sql(n, t) for n, t in RAW_COLUMNS) + "\nFROM incidents"
+# The stream's final table equals the batch ingest.
+STREAM_INGEST_INCIDENTS_SQL = INGEST_INCIDENTS_SQL
+
+# Newest version per id over the log and the later export.
+MERGE_INCIDENT_UPDATES_SQL = f"""
+WITH u AS (
+  SELECT *, 1 AS src FROM incidents UNION ALL BY NAME SELECT *, 2 AS src FROM incident_updates
+),
+k AS (
+  SELECT *, {time_us_sql('modified_datetime')} AS m_us,
+    [{", ".join(f"{{'p': {n} IS NOT NULL, 'v': coalesce(CAST({n} AS VARCHAR), '')}}" for n, _ in RAW_COLUMNS)}] AS text_key
+  FROM u
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY m_us IS NOT NULL DESC, m_us DESC NULLS LAST, src DESC, text_key DESC) AS rn
+  FROM k
+)
+SELECT {", ".join(n for n, _ in RAW_COLUMNS)} FROM r WHERE rn = 1
+"""
+
+# Final per-corridor components of the incident stream.
+STREAM_LOCATION_COMPONENTS_SQL = with_typed("""
+SELECT corridor, count(*) AS frequency, count(resolution_time_minutes) AS valid_durations,
+  CASE WHEN count(resolution_time_minutes) > 0
+    THEN sum(CAST(round_even(resolution_time_minutes * 10, 0) AS BIGINT))::DOUBLE / (count(resolution_time_minutes) * 10.0::DOUBLE) END AS avg_resolution,
+  sum(high_flag) / count(*)::DOUBLE AS pct_high_priority, sum(closure_flag) / count(*)::DOUBLE AS pct_road_closure
+FROM derived WHERE corridor IS NOT NULL GROUP BY corridor
+""")
+
+# The request stream's final table equals the batch validation.
+STREAM_PARSE_REQUESTS_SQL = f"WITH {PARSED_REQUESTS_CTE}\nSELECT * FROM parsed"

@@ -9,13 +9,16 @@ import pytest
 
 from oracle import duckdb_rows, normalized, spark_rows
 
-MODULES = ("feature_jobs", "profile_jobs", "model_jobs", "risk_jobs", "response_jobs")
+MODULES = (
+    "roadcast.plans.feature_jobs", "roadcast.plans.profile_jobs", "roadcast.plans.model_jobs",
+    "roadcast.plans.risk_jobs", "roadcast.plans.response_jobs", "roadcast.streaming.jobs",
+)
 
 
 def _pairs():
     out = []
     for mod in MODULES:
-        m = importlib.import_module(f"roadcast.plans.{mod}")
+        m = importlib.import_module(mod)
         for const in sorted(dir(m)):
             if const.endswith("_SQL") and not const.startswith("_") and hasattr(m, const[:-4].lower()):
                 out.append((mod, const[:-4].lower(), const))
@@ -33,7 +36,7 @@ def test_job_matches_duckdb_statement(spark, data_root, scale, mod, fn, const):
         folder = os.path.join(os.path.dirname(data_root.rstrip("/")), scale)
     if not os.path.isdir(folder):
         pytest.skip(f"no {scale} tables")
-    m = importlib.import_module(f"roadcast.plans.{mod}")
+    m = importlib.import_module(mod)
     cols, rows = spark_rows(getattr(m, fn)(spark, folder))
     dcols, drows = duckdb_rows(getattr(m, const), folder)
     assert list(cols) == list(dcols)
