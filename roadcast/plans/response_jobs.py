@@ -338,3 +338,20 @@ SELECT id, impact_score, severity, CAST(CASE WHEN impact_score = 0 THEN 50 ELSE
        ELSE 'blue' END AS color
 FROM p
 """)
+
+# Response summary of every incident with a duration class.
+NARRATIVE_SUMMARIES_SQL = with_typed("""
+, t AS (
+  SELECT id, resolution_class,
+    list_aggr(list_transform(
+      regexp_extract_all(replace(coalesce(event_cause, 'None'), '_', ' '), '[A-Za-z]+|[^A-Za-z]+'),
+      lambda x: CASE WHEN regexp_matches(x, '^[A-Za-z]') THEN upper(x[1]) || lower(x[2:]) ELSE x END), 'string_agg', '') AS pretty,
+    coalesce(corridor, 'None') AS place,
+    CASE resolution_class WHEN 'Quick' THEN 'LOW' WHEN 'Moderate' THEN 'MEDIUM' WHEN 'Prolonged' THEN 'HIGH' END AS sev
+  FROM labelled WHERE resolution_class IS NOT NULL
+)
+SELECT id, 'A ' || pretty || ' event has been forecasted along the ' || place || ' corridor. The ML engine classifies this as a '
+  || sev || ' severity disruption with an expected ' || resolution_class
+  || ' resolution window. Standard operating procedures dictate immediate deployment of the recommended resource matrix below.' AS summary
+FROM t
+""")
