@@ -1,0 +1,44 @@
+"""Connected components of an edge table by alternating star contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roadcast.session import cut_lineage
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the node's smallest neighbour."""
+    both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    lowest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = edges.join(lowest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.union(lowest.select("u", F.col("m").alias("v"))).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``edges`` (columns ``u``, ``v``), where
+    the component is its smallest node.
+
+    Each round contracts the stars around all nodes at once; the number of rounds
+    grows with the logarithm of the longest chain. Edges keep ``u > v``. The written
+    copy of each round's edges survives lost executors. Null ends and loops are
+    dropped, so a node that only links to itself does not appear.
+    """
+    edges = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"), (F.col("u") != F.col("v")).alias("link"))
+    edges = cut_lineage(edges.where("link").select("u", "v").distinct())
+    seen = None
+    while True:
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == seen:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+                edges.select("v", "v").distinct()
+            )
+        seen = state
+        edges = cut_lineage(_small_star(_large_star(edges)))
