@@ -8,6 +8,7 @@ document that carries the text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,6 +56,11 @@ def content_address(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
 
 
+def _measure(rule: Rule) -> Callable[[Column], Column]:
+    """Length of the part of a match that the rule sets a least length for."""
+    return lambda hit: F.char_length(F.regexp_extract(hit, rule.pattern, rule.group))
+
+
 def scan(blobs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Ledger rows for ``blobs`` (``blob``, ``text``, and ``seen``: the ``kind:version`` marks
     already in the ledger).
@@ -68,8 +74,7 @@ def scan(blobs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         gaps = F.transform(F.split("text", rule.pattern, -1), F.char_length)
         hits = F.regexp_extract_all("text", pattern, F.lit(0))
         sizes = F.transform(hits, F.char_length)
-        value = (lambda hit, r=rule: F.char_length(F.regexp_extract(hit, r.pattern, r.group))) if rule.group else F.char_length
-        found = F.arrays_zip(gaps.alias("gap"), sizes.alias("hit"), F.transform(hits, value).alias("value"))
+        found = F.arrays_zip(gaps.alias("gap"), sizes.alias("hit"), F.transform(hits, _measure(rule)).alias("value"))
         unseen = ~F.array_contains("seen", f"{rule.kind}:{rule.version}")
         entry = F.struct(
             F.lit(rule.kind).alias("kind"), F.lit(rule.version).alias("version"), F.lit(rule.least).alias("least"), found.alias("found")
