@@ -109,9 +109,8 @@ class ItemIndex:
         return pa.ListArray.from_arrays(offsets, found)
 
 
-def _searches(documents: DataFrame, benchmark: DataFrame, text_column: str, item_id: str, item_text: str) -> list[Column]:
+def _searches(benchmark: DataFrame, text_column: str, item_id: str, item_text: str) -> list[Column]:
     """One column per part of the benchmark: the items of that part each text contains."""
-    spark = documents.sparkSession
     items = benchmark.select(F.col(item_id).alias("item_id"), F.lower(F.coalesce(F.col(item_text), F.lit(""))).alias("text"))
     size = items.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0
     parts = max(1, math.ceil(size / PART_BYTES))
@@ -120,14 +119,14 @@ def _searches(documents: DataFrame, benchmark: DataFrame, text_column: str, item
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
         index = ItemIndex(chosen.column("item_id").combine_chunks(), chosen.column("text").combine_chunks())
-        columns.append(_search(spark.sparkContext.broadcast(index), kind)(F.lower(F.col(text_column))))
+        columns.append(_search(index, kind)(F.lower(F.col(text_column))))
     return columns
 
 
-def _search(index, kind: str):
+def _search(index: ItemIndex, kind: str):
     @F.arrow_udf(f"array<struct<item_id: {kind}, containment: double>>")
     def run(texts: pa.Array) -> pa.Array:
-        return index.value.search(texts)
+        return index.search(texts)
 
     return run.asNondeterministic()
 
@@ -147,7 +146,7 @@ def leaked_items(
     one shingle, all of it, so so short an item only matches a document that consists of it.
     Null and wordless texts and items match nothing. Repeated rows each get their findings.
     """
-    found = F.concat(*_searches(documents, benchmark, text_column, item_id, item_text))
+    found = F.concat(*_searches(benchmark, text_column, item_id, item_text))
     searched = documents.select(F.col(id_column).alias("doc_id"), found.alias("found"))
     return searched.select("doc_id", F.explode("found").alias("f")).select("doc_id", "f.item_id", "f.containment")
 
@@ -155,6 +154,6 @@ def leaked_items(
 def without_leaks(documents: DataFrame, benchmark: DataFrame, text_column: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """The documents that contain no benchmark item, unchanged."""
     kept = documents
-    for found in _searches(documents, benchmark, text_column, item_id, item_text):
+    for found in _searches(benchmark, text_column, item_id, item_text):
         kept = kept.where(F.size(found) == 0)
     return kept

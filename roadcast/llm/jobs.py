@@ -65,7 +65,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document by a model of the labelled documents not held out."""
     documents = read_table(spark, data_dir, "documents").withColumn("held_out", held_out(F.col("doc_id")))
     model = language.train_languages(documents.where("not held_out"))
-    predicted = language.predicted_language(model, F.col("text"), spark)
+    predicted = language.predicted_language(model, F.col("text"))
     return documents.select("doc_id", "held_out", predicted.alias("p")).select("doc_id", "held_out", "p.lang_pred", "p.score")
 
 

@@ -190,14 +190,13 @@ def train_languages(labelled: DataFrame, id_column: str = "doc_id", text_column:
     return build_model(languages, codes, space, rows)
 
 
-def predicted_language(model: LanguageModel, text: Column, spark) -> Column:
+def predicted_language(model: LanguageModel, text: Column) -> Column:
     """Struct column of ``lang_pred`` and ``score`` (0 to 1) for whole texts. A text that is null
     or has no letter is ``und`` with score 0."""
-    shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf(PREDICTION)
     def run(texts: pa.Array) -> pa.Array:
-        return shared.value.predict(texts)
+        return model.predict(texts)
 
     # Evaluated once where it stands, not again in a filter pushed below it.
     return run.asNondeterministic()(text)

@@ -159,11 +159,11 @@ def find_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
     theirs. ``notices`` (name to wording) replaces the built-in ones; the index of all notices
     goes to every task, so it should stay within some megabytes.
     """
-    index = documents.sparkSession.sparkContext.broadcast(NoticeIndex(notices or NOTICES))
+    index = NoticeIndex(notices or NOTICES)
 
     @F.arrow_udf(FINDINGS)
     def run(texts: pa.Array) -> pa.Array:
-        return index.value.search(texts)
+        return index.search(texts)
 
     searched = documents.select(F.col(id_column).alias("doc_id"), run.asNondeterministic()(F.col(text_column)).alias("found"))
     return searched.select("doc_id", F.explode("found").alias("f")).select("doc_id", "f.*")

@@ -364,11 +364,11 @@ RESULT = "struct<text: string, n_chars: long>"
 def page_texts(pages: DataFrame, model: BoostedTrees | None = None, html_column: str = "html", text_column: str = "text", count_column: str = "n_chars") -> DataFrame:
     """The pages with their main text and its number of characters added; columns of these names
     are replaced. A null or empty page has an empty text. Rows stay as they are otherwise."""
-    trained = pages.sparkSession.sparkContext.broadcast(model or train_extractor())
+    trained = model or train_extractor()
 
     @F.arrow_udf(RESULT)
     def run(sources: pa.Array) -> pa.Array:
-        texts = extract([source or "" for source in sources.to_pylist()], trained.value)
+        texts = extract([source or "" for source in sources.to_pylist()], trained)
         return pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], ["text", "n_chars"])
 
     result = "__page_text"
