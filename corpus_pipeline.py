@@ -18,7 +18,7 @@ from roadcast.session import fresh_dir, read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter of text: their language cannot be told."""
     model = language.train_languages(docs.where(~held_out(F.col("doc_id"))))
-    predicted = docs.withColumn("__language", language.predicted_language(model, F.col("text"), spark))
+    predicted = docs.withColumn("__language", language.predicted_language(model, F.col("text")))
     return predicted.where(F.col("__language.lang_pred") != language.UNDETERMINED).select(docs.columns)
 
 
