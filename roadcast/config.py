@@ -69,6 +69,3 @@ WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturd
 
 # Location levels used for frequency and hotspot features.
 LOCATION_LEVELS = ("corridor", "junction", "police_station")
-
-# Largest lookup that is shipped to every executor instead of shuffled.
-MAX_BROADCAST_ROWS = 500_000

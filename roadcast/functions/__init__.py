@@ -1,7 +1,7 @@
 """Column expressions shared by the operators. Each returns a Column, so the
 work stays inside Spark's generated code rather than in Python."""
 
-from roadcast.functions.numeric import round_half_even, safe_double
+from roadcast.functions.numeric import round_half_even, share, safe_double
 from roadcast.functions.text import clean_text, is_missing_text, title_case
 from roadcast.functions.times import (
     calendar_parts,
@@ -16,6 +16,7 @@ __all__ = [
     "minutes_between",
     "parse_time",
     "round_half_even",
+    "share",
     "safe_double",
     "title_case",
 ]

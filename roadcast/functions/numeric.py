@@ -16,6 +16,16 @@ def round_half_even(col: Column, digits: int) -> Column:
     return F.rint(col * F.lit(scale)) / F.lit(scale)
 
 
+def share(part: Column, whole: Column, digits: int, percent: bool = False) -> Column:
+    """``part / whole``, or its percentage, rounded half to even to ``digits`` decimals.
+
+    Both are whole numbers, and the one division comes after scaling, so a value exactly
+    between two results is seen as such.
+    """
+    scale = 10**digits
+    return F.rint(part * F.lit(scale * (100 if percent else 1)) / whole) / F.lit(float(scale))
+
+
 def safe_double(col: Column) -> Column:
     """A double column with NaN turned into NULL (Spark counts NaN as present)."""
     return F.nanvl(col.cast("double"), F.lit(None).cast("double"))

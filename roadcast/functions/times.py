@@ -26,6 +26,7 @@ def parse_time(col: Column) -> Column:
     small when later steps reuse the parsed value.
     """
     spaced = F.regexp_replace(col, r"^(\d{4}-\d{2}-\d{2})T", "$1 ")
+    spaced = F.regexp_replace(spaced, r"(\.\d{9})\d+", "$1")  # digits finer than a nanosecond
     with_offset = F.concat(spaced, F.when(col.rlike(_OFFSET_PATTERN), F.lit("")).otherwise(F.lit("Z")))
     return F.when(col.rlike(TIME_TEXT_PATTERN), F.try_to_timestamp(with_offset, F.lit(_PARSE_FORMAT)))
 

@@ -26,9 +26,3 @@ def encode(df: DataFrame, codes: Lookup, field: str, column: str, out: str) -> D
     """Add ``out`` = the code of ``column`` under ``field``; -1 for unseen or missing."""
     side = codes.df.where(F.col("field") == field).select(F.col("label").alias(column), F.col("code").alias(out))
     return join_lookup(df, Lookup(side, codes.rows), column).withColumn(out, F.coalesce(F.col(out), F.lit(-1)))
-
-
-def decode(df: DataFrame, codes: Lookup, field: str, column: str, out: str) -> DataFrame:
-    """Add ``out`` = the label whose code is in ``column``."""
-    side = codes.df.where(F.col("field") == field).select(F.col("code").alias(column), F.col("label").alias(out))
-    return join_lookup(df, Lookup(side, codes.rows), column)

@@ -1,9 +1,9 @@
 """Joining fitted lookup tables onto incident rows.
 
 A lookup (counts per corridor, rates per hour, ...) is an aggregate of the big
-table. It is persisted once and its row count measured; it is broadcast only
-when that count is within ``max_rows``, and otherwise joined with a shuffle,
-where adaptive execution splits hot keys of the big side.
+table. It is persisted once, which gives Spark its size in bytes: a lookup within
+the broadcast threshold is broadcast, a larger one is joined with a shuffle, where
+adaptive execution splits hot keys of the big side.
 """
 
 from __future__ import annotations
@@ -12,9 +12,6 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from roadcast.config import MAX_BROADCAST_ROWS
 
 
 @dataclass
@@ -24,9 +21,6 @@ class Lookup:
     df: DataFrame
     rows: int
 
-    def side(self, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-        return F.broadcast(self.df) if self.rows <= max_rows else self.df
-
 
 def materialize(df: DataFrame) -> Lookup:
     """Persist a lookup and count its rows (one pass over its input)."""
@@ -38,12 +32,6 @@ def as_lookup(df: DataFrame | Lookup) -> Lookup:
     return df if isinstance(df, Lookup) else materialize(df)
 
 
-def join_lookup(
-    df: DataFrame,
-    lookup: DataFrame | Lookup,
-    on,
-    how: str = "left",
-    max_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join a lookup onto ``df``, broadcasting it only when its size is proven small."""
-    return df.join(as_lookup(lookup).side(max_rows), on, how)
+def join_lookup(df: DataFrame, lookup: DataFrame | Lookup, on, how: str = "left") -> DataFrame:
+    """Join a lookup onto ``df``."""
+    return df.join(as_lookup(lookup).df, on, how)

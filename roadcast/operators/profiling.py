@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadcast.functions import round_half_even, safe_double
+from roadcast.functions import round_half_even, share, safe_double
 from roadcast.functions.text import is_missing_text
 from roadcast.operators.quantiles import exact_quantiles
 
@@ -64,7 +64,7 @@ def missing_profile(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("__rows"), *[F.count_if(missing_expr(f)).alias(f"{f.name}__missing_count") for f in df.schema.fields]
     )
     long = _stack_wide(wide, df.columns, {"missing_count": "long"}, keep=("__rows",))
-    pct = round_half_even(F.col("missing_count") / F.col("__rows") * 100.0, 2)
+    pct = share(F.col("missing_count"), F.col("__rows"), 2, percent=True)
     out = long.withColumn("missing_pct", pct).withColumn(
         "recommendation",
         F.when(F.col("missing_pct") > 90, "DROP (>90% missing)")
@@ -165,7 +165,7 @@ def timestamp_profile(typed: DataFrame, columns) -> DataFrame:
     for c in columns:
         aggs += [F.count(c).alias(f"{c}__parsed"), F.min(c).alias(f"{c}__earliest"), F.max(c).alias(f"{c}__latest")]
     long = _stack_wide(typed.agg(*aggs), columns, {"parsed": "long", "earliest": "timestamp", "latest": "timestamp"}, keep=("__rows",))
-    pct = round_half_even((F.col("__rows") - F.col("parsed")) / F.col("__rows") * 100.0, 1)
+    pct = share(F.col("__rows") - F.col("parsed"), F.col("__rows"), 1, percent=True)
     return long.select("column", "parsed", pct.alias("missing_pct"), "earliest", "latest")
 
 

@@ -3,11 +3,11 @@
 ``percentile`` keeps every distinct value of a group in one map, which does not
 fit when a column has billions of distinct values. Here an approximate pass
 (``percentile_approx``, rank error at most n / accuracy) brackets each wanted
-order statistic between two values; a second pass counts the values below the
-bracket and ranks only the few inside it. Linear interpolation between the two
-order statistics around p x (n - 1) then gives the same result as ``percentile``.
-A bracket that misses its ranks (possible only for tiny groups) is recomputed
-with ``percentile`` on that group alone.
+order statistic between two values. Equal values are then counted together, all
+below the bracket as one, and a running count over the distinct values inside it
+finds the two order statistics around p x (n - 1). Linear interpolation between
+them gives the same result as ``percentile``. A group of up to ``accuracy`` rows
+is bracketed by its smallest and largest value.
 """
 
 from __future__ import annotations
@@ -16,69 +16,43 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def ranked_values(values: DataFrame, probs: list[float], accuracy: int) -> DataFrame:
+    """(key, i, p, n, pos, value, count, upto): the distinct values in the bracket of each
+    probability, with ``upto`` rows not above them. A null value stands for all below."""
+    counted = values.where(F.col("value").isNotNull()).groupBy("key", "value").agg(F.count("*").alias("count"))
+    slack = 3.0 / accuracy
+    ends = [max(0.0, p - slack) for p in probs] + [min(1.0, p + slack) for p in probs]
+    stats = values.where(F.col("value").isNotNull()).groupBy("key").agg(
+        F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"),
+        F.percentile_approx("value", F.array(*[F.lit(end) for end in ends]), accuracy).alias("ends"),
+    )
+    small = F.col("n") <= accuracy
+    brackets = [
+        F.struct(
+            F.lit(i).alias("i"), F.lit(p).alias("p"),
+            F.when(small, F.col("low")).otherwise(F.col("ends")[i]).alias("low"),
+            F.when(small, F.col("high")).otherwise(F.col("ends")[len(probs) + i]).alias("high"),
+        )
+        for i, p in enumerate(probs)
+    ]
+    targets = stats.select("key", "n", F.explode(F.array(*brackets)).alias("b")).select("key", "n", "b.*")
+    near = counted.join(targets, "key").where(F.col("value") <= F.col("high"))
+    value = F.when(F.col("value") >= F.col("low"), F.col("value"))
+    merged = near.groupBy("key", "i", "p", "n", value.alias("value")).agg(F.sum("count").alias("count"))
+    line = Window.partitionBy("key", "i").orderBy(F.col("value").asc_nulls_first())
+    upto = F.sum("count").over(line.rowsBetween(Window.unboundedPreceding, 0))
+    return merged.withColumn("upto", upto).withColumn("pos", F.col("p") * (F.col("n") - 1))
+
+
 def exact_quantiles(values: DataFrame, probs: list[float], accuracy: int = 100_000) -> DataFrame:
     """(key, p, n, q) for each key of ``values`` (columns ``key``, ``value``; nulls
     ignored) and each probability in ``probs``."""
-    present = values.where(F.col("value").isNotNull())
-    slack = 3.0 / accuracy
-    lows = [max(0.0, p - slack) for p in probs]
-    highs = [min(1.0, p + slack) for p in probs]
-    stats = present.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", F.array(*[F.lit(x) for x in lows + highs]), accuracy).alias("_b"),
-    )
-    k = len(probs)
-    targets = stats.select(
-        "key", "n",
-        F.explode(F.array(*[
-            F.struct(
-                F.lit(i).alias("i"), F.lit(p).alias("p"), F.col("_b")[i].alias("lo"), F.col("_b")[k + i].alias("hi"),
-            )
-            for i, p in enumerate(probs)
-        ])).alias("t"),
-    ).select("key", "n", "t.*").withColumns({
-        "pos": F.col("p") * (F.col("n") - 1),
-    }).withColumns({
-        "r0": F.floor("pos").cast("long"),
-        "r1": F.ceil("pos").cast("long"),
-        "frac": F.col("pos") - F.floor("pos"),
-    }).persist()
-    # Per (key, probability): values below the bracket, and the values inside it.
-    joined = present.join(F.broadcast(targets.select("key", "i", "lo", "hi")), "key")
-    below = joined.groupBy("key", "i").agg(
-        F.count_if(F.col("value") < F.col("lo")).alias("below"),
-        F.count_if((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))).alias("inside"),
-    )
-    inside = joined.where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))).select("key", "i", "value")
-    ranked = inside.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("key", "i").orderBy("value")) - 1
-    )
-    plan = targets.join(below, ["key", "i"], "left").fillna(0, ["below", "inside"])
-    plan = plan.withColumn(
-        "ok", (F.col("below") <= F.col("r0")) & (F.col("below") + F.col("inside") > F.col("r1"))
-    ).persist()
-    picked = ranked.join(
-        F.broadcast(plan.where("ok").select("key", "i", "below", "r0", "r1")), ["key", "i"]
-    ).where(
-        (F.col("rank") + F.col("below") == F.col("r0")) | (F.col("rank") + F.col("below") == F.col("r1"))
-    ).groupBy("key", "i").agg(
-        F.min_by("value", "rank").alias("v0"), F.max_by("value", "rank").alias("v1")
-    )
-    good = plan.where("ok").join(picked, ["key", "i"]).select(
-        "key", "p", "n", (F.col("v0") + (F.col("v1") - F.col("v0")) * F.col("frac")).alias("q")
-    )
-    misses = plan.where(~F.col("ok")).select("key", "i", "p").collect()
-    if not misses:
-        return good
-    keys = sorted({r["key"] for r in misses})
-    exact = present.where(F.col("key").isin(keys)).groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("value", F.array(*[F.lit(p) for p in probs])).alias("_q")
-    )
-    fixes = exact.select("key", "n", F.posexplode("_q").alias("i", "q"))
-    wanted = {(r["key"], r["i"]) for r in misses}
-    fix_rows = [r for r in fixes.collect() if (r["key"], r["i"]) in wanted]
-    patch = good.sparkSession.createDataFrame(
-        [(r["key"], float(probs[r["i"]]), int(r["n"]), float(r["q"])) for r in fix_rows],
-        good.schema,
-    )
-    return good.unionByName(patch)
+    ranked = ranked_values(values, probs, accuracy)
+
+    def at(rank):
+        """The value with ``rank`` rows before it: the first with more rows up to it."""
+        return F.min(F.when(F.col("upto") > rank, F.col("value")))
+
+    found = ranked.groupBy("key", "i", "p", "n", "pos").agg(at(F.floor("pos")).alias("v0"), at(F.ceil("pos")).alias("v1"))
+    part = F.col("pos") - F.floor("pos")
+    return found.select("key", "p", "n", (F.col("v0") + (F.col("v1") - F.col("v0")) * part).alias("q"))

@@ -58,13 +58,10 @@ def response_plan(df: DataFrame, class_col: str, cause_col: str) -> DataFrame:
     return df.withColumns({"impact_score": impact_score(F.col(class_col)), "severity": sev, **res})
 
 
-def collect_rules(rules: DataFrame, max_rules: int = 1000) -> list:
+def collect_rules(rules: DataFrame) -> list:
     """Bring the ordered override rules to the driver to compile them into one
-    expression. Rules are configuration, so their number is checked, not assumed."""
-    rows = rules.orderBy("rule_order", "rule_id").limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"more than {max_rules} override rules")
-    return rows
+    expression. Rules are configuration kept by people."""
+    return rules.orderBy("rule_order", "rule_id").collect()
 
 
 def override_match(rules: list, cause: Column, vehicle: Column, hour: Column) -> Column:

@@ -1,5 +1,5 @@
 """Duration-class model: training rows, one-vs-rest boosted trees, cross-validation,
-hold-out evaluation, selection and scoring.
+hold-out evaluation and scoring.
 
 Training rows are collapsed copies (one row per distinct labelled feature row
 and id, with a count), split by the seeded stratified order of
@@ -10,19 +10,17 @@ on the copies themselves while hot copies never crowd one task.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, OneVsRest
-from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadcast import config
 from roadcast.operators import evaluation, sampling
+from roadcast.operators.boosting import BoostedTrees, fit_trees
 from roadcast.operators.features import Vocabulary
 
 # Model inputs known when an incident is first reported, before the vehicle columns.
@@ -43,11 +41,13 @@ LOCATION_FEATURES = (
 
 # Three boosted-tree presets: sampled rows and features; the same, learning slower; deeper trees.
 CANDIDATES = {
-    "gbt_sampled": {"maxDepth": 5, "stepSize": 0.1, "subsamplingRate": 0.9, "featureSubsetStrategy": "0.9"},
-    "gbt_slow": {"maxDepth": 5, "stepSize": 0.05, "subsamplingRate": 0.9, "featureSubsetStrategy": "0.9"},
-    "gbt_deep": {"maxDepth": 6, "stepSize": 0.1},
+    "gbt_sampled": {"depth": 5, "rate": 0.1, "row_share": 0.9, "feature_share": 0.9},
+    "gbt_slow": {"depth": 5, "rate": 0.05, "row_share": 0.9, "feature_share": 0.9},
+    "gbt_deep": {"depth": 6, "rate": 0.1},
 }
 DEFAULT_ROUNDS = 300
+# Most distinct labelled rows that one fit reads; they are held in one task's memory.
+MAX_TRAINING_ROWS = 200_000
 
 
 def model_feature_names(vocab: Vocabulary) -> tuple[str, ...]:
@@ -84,73 +84,102 @@ def split_groups(groups: DataFrame, fraction: float = config.TEST_FRACTION, fold
     return split.withColumn("_folds", sampling.fold_counts(train_start, F.col("_train"), folds))
 
 
-def balanced_weight(df: DataFrame, count_col: str = "_n", label_col: str = "label") -> DataFrame:
-    """Add ``weight`` = count x n / (k x n_c) over the rows of ``df`` (counted with
-    ``count_col``): rarer classes weigh more, and weights sum to n."""
-    per_class = df.groupBy(label_col).agg(F.sum(count_col).alias("_nc"))
-    totals = per_class.agg(F.sum("_nc").alias("_all"), F.count(F.lit(1)).alias("_k"))
-    table = per_class.join(F.broadcast(totals), how="inner").select(
-        label_col, (F.col("_all") / (F.col("_k") * F.col("_nc"))).alias("_w")
-    )
-    return df.join(F.broadcast(table), label_col).withColumn("weight", F.col("_w") * F.col(count_col)).drop("_w")
-
-
 @dataclass
-class FitResult:
-    """A fitted pipeline (imputer, assembler, one-vs-rest trees) and its settings."""
+class ClassModel:
+    """Boosted trees that tell each class from the rest, with the medians that fill missing features.
+    With two classes there is one set of trees, for class 1."""
 
-    name: str
-    model: PipelineModel
     features: tuple[str, ...]
-    classes: int
-    params: dict = field(default_factory=dict)
+    medians: np.ndarray
+    heads: list[BoostedTrees]
 
+    def predict(self, rows: np.ndarray) -> np.ndarray:
+        """Code of the class with the highest score; the lower code on a tie."""
+        filled = np.where(np.isnan(rows), self.medians, rows)
+        scores = np.stack([head.score(filled) for head in self.heads])
+        return (scores[0] > 0).astype(float) if len(scores) == 1 else scores.argmax(axis=0).astype(float)
 
-def candidate_pipeline(name: str, features, classes: int, rounds: int, seed: int = config.SEED) -> Pipeline:
-    """Median imputer -> vector assembler -> boosted trees (one-vs-rest above two classes).
+    def importances(self) -> list[tuple[str, float]]:
+        """Each feature's share of the split gain, averaged over the sets of trees."""
+        shares = np.mean([head.gains / max(head.gains.sum(), 1e-12) for head in self.heads], axis=0)
+        return [(name, float(share)) for name, share in zip(self.features, shares / max(shares.sum(), 1e-12))]
 
-    Trees reject missing values, so features are filled with medians learned on
-    the training rows only.
-    """
-    filled = [f"{f}__filled" for f in features]
-    imputer = Imputer(strategy="median", inputCols=list(features), outputCols=filled, relativeError=0.001)
-    assembler = VectorAssembler(inputCols=filled, outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", maxIter=rounds, seed=seed, **CANDIDATES[name])
-    if classes <= 2:
-        return Pipeline(stages=[imputer, assembler, gbt])
-    head = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label", weightCol="weight", parallelism=max(1, classes))
-    return Pipeline(stages=[imputer, assembler, head])
-
-
-def fit_candidate(train: DataFrame, name: str, features, classes: int, rounds: int, seed: int = config.SEED) -> FitResult:
-    model = candidate_pipeline(name, features, classes, rounds, seed).fit(train)
-    return FitResult(name, model, tuple(features), classes, {"rounds": rounds, **CANDIDATES[name]})
-
-
-def class_scores(df: DataFrame, model: PipelineModel, classes: int) -> DataFrame:
-    """Apply the pipeline and add ``prediction``: the class whose one-vs-rest model
-    gives the highest positive margin. Works on streaming frames too, which the
-    stock one-vs-rest transform does not."""
-    prepared = PipelineModel(stages=model.stages[:-1]).transform(df)
-    ovr = model.stages[-1]
-    if not hasattr(ovr, "models"):
-        single = ovr.copy()
-        single.setFeaturesCol("features").setRawPredictionCol("").setProbabilityCol("").setPredictionCol("prediction")
-        out = single.transform(prepared)
-        return out.drop("features", *[c for c in out.columns if c.endswith("__filled")])
-    margins = []
-    out = prepared
-    for i, sub in enumerate(ovr.models):
-        raw = f"_raw_{i}"
-        scored = sub.copy()
-        scored.setFeaturesCol("features").setRawPredictionCol(raw).setProbabilityCol("").setPredictionCol("")
-        out = scored.transform(out)
-        out = out.withColumn(raw, vector_to_array(F.col(raw))[1])
-        margins.append(F.col(raw))
-    best = F.array(*[F.struct(m.alias("m"), (-F.lit(i)).alias("neg_i")) for i, m in enumerate(margins)])
-    winner = F.array_max(best)
-    out = out.withColumn("prediction", (-winner["neg_i"]).cast("double"))
-    return out.drop("features", *[f"_raw_{i}" for i in range(len(margins))], *[c for c in out.columns if c.endswith("__filled")])
+
+def class_weights(labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Row weights count x n / (k x n_c): every class weighs the same, and weights sum to n."""
+    per_class = np.bincount(labels.astype(int), counts)
+    return counts * counts.sum() / ((per_class > 0).sum() * per_class[labels.astype(int)])
+
+
+def fit_model(rows: np.ndarray, labels: np.ndarray, counts: np.ndarray, features, classes: int, name: str, rounds: int, seed: int) -> ClassModel:
+    """Fit one candidate on rows that each stand for ``counts`` equal ones."""
+    medians = np.nan_to_num(np.array([np.median(column[~np.isnan(column)]) if (~np.isnan(column)).any() else 0.0 for column in rows.T]))
+    filled = np.where(np.isnan(rows), medians, rows)
+    weights = class_weights(labels, counts)
+    targets = [1] if classes <= 2 else range(classes)
+    heads = [fit_trees(filled, (labels == target).astype(float), weights, trees=rounds, seed=seed, **CANDIDATES[name]) for target in targets]
+    return ClassModel(tuple(features), medians, heads)
+
+
+def weighted_f1(actual: np.ndarray, predicted: np.ndarray, counts: np.ndarray) -> float:
+    """Support-weighted mean of the classes' F1."""
+    total = 0.0
+    for code in np.unique(actual):
+        hit = counts[(actual == code) & (predicted == code)].sum()
+        support, claimed = counts[actual == code].sum(), counts[predicted == code].sum()
+        total += support * 2 * hit / (support + claimed)
+    return float(total / max(counts.sum(), 1))
+
+
+def training_sample(groups: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """The training rows of ``split_groups``, thinned to about ``max_rows`` by a hash of the row if there
+    are more. Test rows are never thinned: they are scored where they are."""
+    train = groups.where(F.col("_train") > 0)
+    share = min(1.0, max_rows / max(1, train.count()))
+    return train.where(F.pmod(F.xxhash64("id", "_r"), F.lit(1_000_000)) < share * 1_000_000)
+
+
+FITS = "candidate string, fold int, f1 double, model binary"
+
+
+def fit_all(sample: DataFrame, features, classes: int, rounds: int, candidates=tuple(CANDIDATES), folds: int = config.CV_FOLDS, seed: int = config.SEED) -> DataFrame:
+    """Every fit of the comparison, each in its own task: per candidate one on all rows of the sample
+    (fold -1, with the ``model``) and one per fold without that fold's rows, with the weighted
+    ``f1`` on them. ``_folds`` counts each row's copies per fold; class weights are those of the rows
+    fitted. Without folds only the models are fitted."""
+    features = list(features)
+
+    def run(key, table):
+        name, fold = key[0].as_py(), key[1].as_py()
+        table = table.sort_by([("id", "ascending"), ("_r", "ascending")])
+        rows = np.stack([table.column(f).to_numpy().astype(float) for f in features], axis=1)
+        labels, counts = table.column("label").to_numpy(), table.column("_train").to_numpy().astype(float)
+        if fold < 0:
+            model = fit_model(rows, labels, counts, features, classes, name, rounds, seed)
+            return pa.table({"candidate": [name], "fold": [fold], "f1": pa.array([None], pa.float64()), "model": [cloudpickle.dumps(model)]}, schema=_FITS)
+        held = np.array(table.column("_folds").to_pylist(), dtype=float)[:, fold]
+        fitted = counts > held
+        model = fit_model(rows[fitted], labels[fitted], (counts - held)[fitted], features, classes, name, rounds, seed)
+        f1 = weighted_f1(labels[held > 0], model.predict(rows[held > 0]), held[held > 0])
+        return pa.table({"candidate": [name], "fold": [fold], "f1": [f1], "model": pa.array([None], pa.binary())}, schema=_FITS)
+
+    fits = F.explode(F.array(*[F.struct(F.lit(c).alias("candidate"), F.lit(k).alias("fold")) for c in candidates for k in range(-1, folds)]))
+    copies = sample.withColumn("_fit", fits).select("_fit.candidate", "_fit.fold", "id", "_r", "label", "_train", "_folds", *features)
+    spread = copies.repartition(len(candidates) * (folds + 1), "candidate", "fold")
+    return spread.groupBy("candidate", "fold").applyInArrow(run, FITS)
+
+
+_FITS = pa.schema([("candidate", pa.string()), ("fold", pa.int32()), ("f1", pa.float64()), ("model", pa.binary())])
+
+
+def class_scores(df: DataFrame, model: ClassModel) -> DataFrame:
+    """Add ``prediction``, the code of the class that the model gives each row. Works on streams too."""
+
+    @F.arrow_udf("double")
+    def run(*columns: pa.Array) -> pa.Array:
+        return pa.array(model.predict(np.stack([c.to_numpy(zero_copy_only=False).astype(float) for c in columns], axis=1)))
+
+    return df.withColumn("prediction", run(*[F.col(f).cast("double") for f in model.features]))
 
 
 def f1_of(confusion: DataFrame) -> float:
@@ -158,73 +187,11 @@ def f1_of(confusion: DataFrame) -> float:
     return float(row["f1"])
 
 
-def evaluate(groups: DataFrame, model: FitResult, count_col: str) -> DataFrame:
+def evaluate(groups: DataFrame, model: ClassModel, count_col: str) -> DataFrame:
     """Confusion (actual code, predicted code, count) of ``model`` on the groups,
     each counted ``count_col`` times."""
-    scored = class_scores(groups.where(F.col(count_col) > 0), model.model, model.classes)
+    scored = class_scores(groups.where(F.col(count_col) > 0), model)
     return evaluation.confusion_matrix(
         scored.select(F.col("label").alias("actual"), F.col("prediction").alias("predicted"), F.col(count_col).alias("_c")),
         count=F.col("_c"),
     )
-
-
-def fold_tasks(groups: DataFrame, features, classes: int, rounds: int, candidates, folds: int, seed: int):
-    """One callable per (candidate, fold): fit on the other folds of the training
-    split, with class-balancing weights recomputed there, and return the weighted
-    F1 on the held-out fold."""
-    per_fold = sampling.explode_fold_counts(groups.where(F.col("_train") > 0), F.col("_folds"), "_train")
-    per_fold = per_fold.persist(StorageLevel.MEMORY_AND_DISK)
-
-    def make(name, k):
-        def run():
-            train = balanced_weight(per_fold.where(F.col("fold") != k), "_train")
-            held = per_fold.where(F.col("fold") == k)
-            fitted = fit_candidate(train, name, features, classes, rounds, seed)
-            return name, k, f1_of(evaluate(held, fitted, "_train"))
-
-        return run
-
-    return [make(name, k) for name in candidates for k in range(folds)], per_fold
-
-
-def cross_validate(
-    groups: DataFrame,
-    features,
-    classes: int,
-    rounds: int,
-    candidates=tuple(CANDIDATES),
-    folds: int = config.CV_FOLDS,
-    parallelism: int = 6,
-    seed: int = config.SEED,
-) -> dict[str, list[float]]:
-    """Weighted F1 of every candidate on each fold of the training split.
-
-    Fits run concurrently from a small thread pool, as MLlib's own tuners do.
-    """
-    tasks, per_fold = fold_tasks(groups, features, classes, rounds, candidates, folds, seed)
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(lambda t: t(), tasks))
-    per_fold.unpersist()
-    return fold_scores(results, candidates, folds)
-
-
-def fold_scores(results, candidates, folds: int) -> dict[str, list[float]]:
-    scores: dict[str, list[float]] = {name: [0.0] * folds for name in candidates}
-    for name, k, f1 in results:
-        scores[name][k] = f1
-    return scores
-
-
-def feature_importances(model: FitResult) -> list[tuple[str, float]]:
-    """Split-gain importances averaged over the per-class trees, normalised to sum 1."""
-    head = model.model.stages[-1]
-    subs = head.models if hasattr(head, "models") else [head]
-    totals = [0.0] * len(model.features)
-    for sub in subs:
-        vec = sub.featureImportances.toArray()
-        for i, v in enumerate(vec):
-            totals[i] += float(v) / len(subs)
-    s = sum(totals)
-    if s > 0:
-        totals = [v / s for v in totals]
-    return list(zip(model.features, totals))

@@ -8,17 +8,14 @@ from pyspark.sql import functions as F
 
 from roadcast import config
 from roadcast.operators import features as feat
+from roadcast.functions import share
 from roadcast.operators import labels, risk
 from roadcast.operators.encoders import fit_label_codes
 from roadcast.plans.inputs import incidents
+from roadcast.session import fresh_dir
 from roadcast.plans.sql_parts import TYPED_INCIDENTS_CTE, risk_index_sql, with_typed
 
 
-def base_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed incidents with time parts, durations and flags."""
-    return feat.base_features(incidents(spark, data_dir))
-
-
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """UTC hour, weekday, month, weekend and peak-hour flags of each incident's start."""
     rows = incidents(spark, data_dir).withColumnRenamed("start_datetime", "start_at")
@@ -120,7 +117,7 @@ def feature_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return meta.join(per_feature, "feature").select(
         "feature", "position", "data_type",
-        (F.rint(F.col("nulls") / F.col("rows") * 1000.0) / 10.0).alias("missing_pct"),
+        share(F.col("nulls"), F.col("rows"), 1, percent=True).alias("missing_pct"),
         "distinct_values",
     )
 
@@ -144,9 +141,18 @@ def modeling_parts(spark: SparkSession, data_dir: str):
 
 
 def modeling_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature rows with duration labels, severity labels and corridor risk."""
-    modelling, _ = modeling_frame(spark, data_dir)
-    return modelling
+    """Write the modelling table (feature rows with duration labels, severity labels and
+    corridor risk) and the corridor risk lookup; returns the table read back."""
+    target = fresh_dir(spark, "modelling")
+    write_modeling_tables(spark, data_dir, target)
+    return spark.read.parquet(f"{target}/table")
+
+
+def write_modeling_tables(spark: SparkSession, data_dir: str, target: str) -> None:
+    """Write ``target/table`` and ``target/location_risk``."""
+    modelling, index = modeling_frame(spark, data_dir)
+    index.write.parquet(f"{target}/location_risk")
+    modelling.write.parquet(f"{target}/table")
 
 
 def target_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,7 +350,7 @@ FROM t
 
 # Share of incidents per UTC start hour.
 HOUR_INCIDENT_RATE_SQL = with_typed("""
-SELECT hour, count(*) AS incidents, round_even(count(*) / sum(count(*)) OVER () * 10000, 0) / 10000 AS rate
+SELECT hour, count(*) AS incidents, round_even(count(*) * 10000 / sum(count(*)) OVER (), 0) / 10000 AS rate
 FROM derived WHERE hour IS NOT NULL GROUP BY hour
 """)
 
@@ -377,7 +383,7 @@ SERVING_LOOKUPS_SQL = with_typed("""
 SELECT level || '_frequency' AS lookup, key, CAST(n AS DOUBLE) AS value FROM counts
 UNION ALL SELECT level || '_is_hotspot', key, CASE WHEN n >= threshold THEN 1.0 ELSE 0.0 END
   FROM counts JOIN t USING (level) WHERE level <> 'event_cause'
-UNION ALL SELECT 'hour_incident_rate', CAST(hour AS VARCHAR), round_even(count(*) / sum(count(*)) OVER () * 10000, 0) / 10000
+UNION ALL SELECT 'hour_incident_rate', CAST(hour AS VARCHAR), round_even(count(*) * 10000 / sum(count(*)) OVER (), 0) / 10000
   FROM derived WHERE hour IS NOT NULL GROUP BY hour
 """)
 

@@ -3,11 +3,11 @@ of the duration-class model, its evaluation, importances and scoring."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 import statistics
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,19 +16,14 @@ from roadcast.operators import evaluation, features as feat, labels, sampling, t
 from roadcast.operators.bundle import Bundle, decode_classes, find_bundle, save_bundle, try_load_bundle
 from roadcast.operators.encoders import encode, fit_label_codes
 from roadcast.operators.lookups import Lookup, join_lookup
-from roadcast.functions import round_half_even
+from roadcast.functions import share
 from roadcast.plans.inputs import incidents
 from roadcast.plans.sql_parts import with_typed
-from roadcast.session import cut_lineage, job_dir, read_table, right_size
+from roadcast.session import cut_lineage, input_state, job_dir, table_path
 
-# Boosting rounds used by the registered jobs (the library default is 300); every
-# Spark boosting round is a distributed job, see the notes on timings.
-JOB_ROUNDS = 20
 # Version of the saved training outputs; part of the bundle folder's key, so a
 # changed training procedure never reuses an older bundle.
-BUNDLE_FORMAT = 5
-# Concurrent fits (each a one-vs-rest of up to three tree learners).
-FIT_THREADS = 9
+BUNDLE_FORMAT = 6
 
 
 def labelled_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +112,7 @@ def training_data(spark: SparkSession, data_dir: str, seed: int = config.SEED) -
     labelled = encode(labelled, codes, "res_time_band", "resolution_class", "class_code")
     names = training.model_feature_names(fitted.vocabulary)
     groups = training.collapse_rows(labelled, list(names), "class_code", "resolution_class", seed=seed)
-    # A fixed row order makes seeded row sampling in the trees repeatable.
-    groups = right_size(cut_lineage(training.split_groups(groups))).sortWithinPartitions("_stratum", "id", "_r")
+    groups = cut_lineage(training.split_groups(groups))
     class_rows = codes.df.where(F.col("field") == "res_time_band").orderBy("code").select("label").collect()
     return TrainingData(groups, names, tuple(r["label"] for r in class_rows), fitted, codes, table)
 
@@ -127,7 +121,7 @@ def _round4(x: float) -> float:
     return float(round(x, 4))
 
 
-def train_all(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS, seed: int = config.SEED, folds: int = config.CV_FOLDS) -> str:
+def train_all(spark: SparkSession, data_dir: str, rounds: int = training.DEFAULT_ROUNDS, seed: int = config.SEED, folds: int = config.CV_FOLDS) -> str:
     """Train, cross-validate and compare the three candidates, select the winner
     and save it as a bundle with its comparison, CV and hold-out tables.
 
@@ -135,7 +129,7 @@ def train_all(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS, seed
     job folder; a complete bundle for the same inputs is reused, and nothing is
     ever overwritten."""
     root = job_dir(
-        spark, "duration_model", read_table(spark, data_dir, "incidents").inputFiles(), rounds, seed, folds, BUNDLE_FORMAT
+        spark, "duration_model", input_state(spark, table_path(data_dir, "incidents")), rounds, seed, folds, BUNDLE_FORMAT
     )
     found = find_bundle(spark, root)
     if found is not None:
@@ -144,48 +138,30 @@ def train_all(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS, seed
     data = training_data(spark, data_dir, seed)
     k = len(data.classes)
     candidates = tuple(training.CANDIDATES)
-    cv_tasks, per_fold = training.fold_tasks(data.groups, data.features, k, rounds, candidates, folds, seed)
-    train = training.balanced_weight(data.groups.where(F.col("_train") > 0), "_train")
-
-    def final(name):
-        return lambda: training.fit_candidate(train, name, data.features, k, rounds, seed)
-
-    # Cross-validation and the final fits share one pool, so no core idles
-    # while the last folds of one candidate finish.
-    tasks = [final(name) for name in candidates] + cv_tasks
-    with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
-        results = list(pool.map(lambda t: t(), tasks))
-    per_fold.unpersist()
-    fits = results[: len(candidates)]
-    cv = training.fold_scores(results[len(candidates):], candidates, folds)
+    sample = training.training_sample(data.groups)
+    done = training.fit_all(sample, data.features, k, rounds, candidates, folds, seed).collect()
+    fits = {row["candidate"]: cloudpickle.loads(row["model"]) for row in done if row["model"]}
+    cv = {name: [row["f1"] for row in sorted(done, key=lambda r: r["fold"]) if row["candidate"] == name and row["fold"] >= 0] for name in candidates}
     rows, confusions = [], {}
-    for fitted in fits:
-        conf = training.evaluate(data.groups, fitted, "_test").persist()
+    for name, fitted in fits.items():
+        conf = cut_lineage(training.evaluate(data.groups, fitted, "_test"))
         m = evaluation.weighted_metrics(conf).first()
-        scores = cv[fitted.name]
+        scores = cv[name]
         rows.append(
-            (fitted.name, float(m["accuracy"]), float(m["precision"]), float(m["recall"]), float(m["f1"]),
+            (name, float(m["accuracy"]), float(m["precision"]), float(m["recall"]), float(m["f1"]),
              _round4(statistics.fmean(scores)), _round4(statistics.pstdev(scores)))
         )
-        confusions[fitted.name] = conf
+        confusions[name] = conf
     ranked = sorted(rows, key=lambda r: (-r[4], -r[3], r[0]))
     winner = ranked[0][0]
     comparison = spark.createDataFrame(
         [(*r, r[0] == winner) for r in rows],
         "model string, accuracy double, precision double, recall double, f1 double, cv_f1_mean double, cv_f1_std double, selected boolean",
     )
-    best = next(f for f in fits if f.name == winner)
-    names = F.array(*[F.lit(c) for c in data.classes])
-    holdout = confusions[winner].select(
-        F.element_at(names, F.col("actual").cast("int") + 1).alias("actual"),
-        F.element_at(names, F.col("predicted").cast("int") + 1).alias("predicted"),
-        "count",
-    )
-    medians = feature_medians_table(data)
-    centroids = corridor_centroids(data.table)
-    medians = medians.persist()
-    centroids = centroids.persist()
-    rate = medians.where(F.col("feature") == "hour_incident_rate").select("median").first()
+    holdout = all_class_pairs(confusions[winner], data.classes)
+    medians = cut_lineage(feature_medians_table(data))
+    centroids = cut_lineage(corridor_centroids(data.table))
+    rate = data.table.agg(F.percentile("hour_incident_rate", F.lit(0.5)).alias("median")).first()
     overall = centroids.where(F.col("is_total")).first()
     meta = {
         "winner": winner, "rounds": rounds, "seed": seed, "folds": folds,
@@ -193,7 +169,7 @@ def train_all(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS, seed
         "overall_lat": overall["lat"] if overall else None,
         "overall_lng": overall["lng"] if overall else None,
     }
-    bundle = Bundle(best.model, data.features, data.classes, data.fitted, data.codes, medians, centroids, meta)
+    bundle = Bundle(fits[winner], data.features, data.classes, data.fitted, data.codes, medians, centroids, meta)
     comparison.write.parquet(f"{path}/comparison")
     holdout.write.parquet(f"{path}/holdout")
     cv_rows = [(name, folds, _round4(statistics.fmean(s)), _round4(statistics.pstdev(s))) for name, s in cv.items()]
@@ -202,6 +178,14 @@ def train_all(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS, seed
     return path
 
 
+def all_class_pairs(confusion: DataFrame, classes: tuple[str, ...]) -> DataFrame:
+    """A confusion of class codes as one row per pair of the duration classes, zero counts included."""
+    counts = {(int(row["actual"]), int(row["predicted"])): row["count"] for row in confusion.collect()}
+    codes = {name: code for code, name in enumerate(classes)}
+    rows = [(a, p, counts.get((codes.get(a), codes.get(p)), 0)) for a in labels.CLASS_CODES for p in labels.CLASS_CODES]
+    return confusion.sparkSession.createDataFrame(rows, "actual string, predicted string, count long")
+
+
 def feature_medians_table(data: TrainingData) -> DataFrame:
     """Training-split medians of the model features (the request fallbacks)."""
     train = data.groups.where(F.col("_train") > 0)
@@ -222,7 +206,7 @@ def corridor_centroids(table: DataFrame) -> DataFrame:
     )
 
 
-def trained_bundle(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS) -> tuple[str, Bundle]:
+def trained_bundle(spark: SparkSession, data_dir: str, rounds: int = training.DEFAULT_ROUNDS) -> tuple[str, Bundle]:
     path = train_all(spark, data_dir, rounds)
     return path, try_load_bundle(spark, path)
 
@@ -248,10 +232,7 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The selected model's 20 most important features."""
     _, bundle = trained_bundle(spark, data_dir)
-    pairs = training.feature_importances(
-        training.FitResult("selected", bundle.model, bundle.features, len(bundle.classes))
-    )
-    ranked = sorted(pairs, key=lambda p: (-p[1], p[0]))[:20]
+    ranked = sorted(bundle.model.importances(), key=lambda p: (-p[1], p[0]))[:20]
     return spark.createDataFrame(
         [(i + 1, name, float(v)) for i, (name, v) in enumerate(ranked)], "rank int, feature string, importance double"
     )
@@ -264,7 +245,7 @@ def score_incidents(spark: SparkSession, typed: DataFrame, bundle: Bundle) -> Da
     table = feat.apply_features(base, bundle.fitted)
     table = encode(table, bundle.codes, "event_cause", "event_cause", "event_cause_encoded")
     cols = [F.col(f).cast("double").alias(f) for f in bundle.features]
-    scored = training.class_scores(table.select("id", *cols), bundle.model, len(bundle.classes))
+    scored = training.class_scores(table.select("id", *cols), bundle.model)
     return decode_classes(scored, bundle.classes)
 
 
@@ -274,7 +255,7 @@ def predict_duration_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_incidents(spark, incidents(spark, data_dir), bundle).select("id", "predicted_class")
 
 
-def feature_ablation(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS, seed: int = config.SEED) -> DataFrame:
+def feature_ablation(spark: SparkSession, data_dir: str, rounds: int = training.DEFAULT_ROUNDS, seed: int = config.SEED) -> DataFrame:
     """High-priority classifier refit with and without the location features."""
     typed = incidents(spark, data_dir)
     base = feat.base_features(typed)
@@ -285,47 +266,36 @@ def feature_ablation(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUND
     names = list(training.model_feature_names(fitted.vocabulary))
     table = table.withColumn("_label_text", F.col("target_high_priority").cast("string"))
     groups = training.collapse_rows(table, names, "target_high_priority", "_label_text", seed=seed)
-    groups = right_size(cut_lineage(sampling.with_split_counts(groups))).sortWithinPartitions("_stratum", "id", "_r")
-    train = training.balanced_weight(groups.where(F.col("_train") > 0), "_train")
-    sets = {"all": names, "without_location": [n for n in names if n not in training.LOCATION_FEATURES]}
-
-    def run(item):
-        set_name, cols = item
-        fitted_model = training.fit_candidate(train, "gbt_deep", cols, 2, rounds, seed)
-        return set_name, len(cols), training.f1_of(training.evaluate(groups, fitted_model, "_test"))
-
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        results = list(pool.map(run, sets.items()))
+    groups = cut_lineage(training.split_groups(groups))
+    sample = training.training_sample(groups)
+    results = []
+    for set_name, cols in {"all": names, "without_location": [n for n in names if n not in training.LOCATION_FEATURES]}.items():
+        (row,) = training.fit_all(sample, cols, 2, rounds, ("gbt_deep",), 0, seed).collect()
+        results.append((set_name, len(cols), training.f1_of(training.evaluate(groups, cloudpickle.loads(row["model"]), "_test"))))
     return spark.createDataFrame(
         [(n, k, _round4(f1)) for n, k, f1 in results], "feature_set string, features int, f1 double"
     )
 
 
 # ---------------------------------------------------------------- audits
-# Modelling-table columns kept out of training, and why.
-EXCLUDED_COLUMNS = {
-    "resolution_time_minutes": "raw clearance time, the source of the target",
-    "res_time_binary": "another form of the clearance target",
-    "res_time_band": "the clearance target",
-    "res_time_band_code": "the clearance target, encoded",
-    "target_high_priority": "priority label, set administratively",
-    "severity": "priority label",
-    "severity_label": "priority label as text",
-    "target_road_closure": "decided during the response, unknown at report time",
-    "historical_event_risk": "mean clearance per cause, an aggregate of the target",
-    "historical_location_risk": "mean clearance per corridor, an aggregate of the target",
-    "location_risk_score": "built from priority, closure and clearance, aggregates of targets",
-    "location_risk_band": "banded risk score",
-    "event_cause": "raw text, represented by event_cause_encoded",
-    "corridor": "raw text, represented by its count and hotspot flag",
-    "police_station": "raw text, represented by its count and hotspot flag",
-    "junction": "raw text, represented by its count and hotspot flag",
-}
+def excluded_columns() -> dict[str, str]:
+    """Modelling-table columns that training must not see, with the reason. It follows from how
+    a column is made, so a new label or aggregate is excluded as soon as it exists."""
+    outcome = "states the outcome of the same incident"
+    groups = {
+        "resolution_time_minutes": outcome,
+        **dict.fromkeys(("target_high_priority", "target_road_closure"), outcome),
+        **dict.fromkeys(labels.label_columns(F.lit(1.0), F.lit("High")), outcome),
+        **dict.fromkeys(feat.RISK_LEVELS.values(), "averages clearance times, its own included"),
+        **dict.fromkeys(("location_risk_score", "location_risk_band"), "combines outcomes of the corridor's incidents"),
+        **dict.fromkeys(feat.FREQUENCY_LEVELS, "text; its count or code is the feature"),
+    }
+    return groups
 
 
 def check_features(features) -> None:
     """Refuse a training feature list that contains an excluded column."""
-    leaked = sorted(set(features) & set(EXCLUDED_COLUMNS))
+    leaked = sorted(set(features) & set(excluded_columns()))
     if leaked:
         raise ValueError(f"excluded columns requested as features: {leaked}")
 
@@ -338,14 +308,15 @@ def leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     table, _, fitted = modeling_parts(spark, data_dir)
     allowed = training.model_feature_names(fitted.vocabulary)
     check_features(allowed)
+    excluded = excluded_columns()
     columns = [c for c in table.columns if c != "id"]
     wide = table.agg(*[F.count(F.col(c)).alias(c) for c in columns])
     rows = []
     for c in columns:
         if c in allowed:
             role, reason = "feature", None
-        elif c in EXCLUDED_COLUMNS:
-            role, reason = "excluded", EXCLUDED_COLUMNS[c]
+        elif c in excluded:
+            role, reason = "excluded", excluded[c]
         else:
             role, reason = "unused", "not a model input"
         rows.append(F.struct(F.lit(c).alias("column"), F.lit(role).alias("role"), F.lit(reason).cast("string").alias("reason"), F.col(c).cast("long").alias("non_null")))
@@ -399,8 +370,8 @@ def label_proxy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return per_column.select(
         "column", F.col("rows").cast("long"), F.col("correct").cast("long"),
-        round_half_even(F.col("correct") / F.col("rows"), 4).alias("accuracy"),
-        round_half_even(F.greatest(F.col("_pos"), F.col("rows") - F.col("_pos")) / F.col("rows"), 4).alias("baseline_accuracy"),
+        share(F.col("correct"), F.col("rows"), 4).alias("accuracy"),
+        share(F.greatest(F.col("_pos"), F.col("rows") - F.col("_pos")), F.col("rows"), 4).alias("baseline_accuracy"),
     )
 
 
@@ -472,7 +443,7 @@ LABEL_PROXY_AUDIT_SQL = with_typed(", g AS (" + "\nUNION ALL ".join(
     for c in ("corridor", "police_station", "junction", "event_cause")
 ) + """)
 SELECT "column", CAST(sum(n) AS BIGINT) AS rows, CAST(sum(greatest(pos, n - pos)) AS BIGINT) AS correct,
-  round_even(sum(greatest(pos, n - pos)) / sum(n) * 10000, 0) / 10000 AS accuracy,
-  round_even(greatest(sum(pos), sum(n) - sum(pos)) / sum(n) * 10000, 0) / 10000 AS baseline_accuracy
+  round_even(sum(greatest(pos, n - pos)) * 10000 / sum(n), 0) / 10000 AS accuracy,
+  round_even(greatest(sum(pos), sum(n) - sum(pos)) * 10000 / sum(n), 0) / 10000 AS baseline_accuracy
 FROM g GROUP BY "column"
 """)

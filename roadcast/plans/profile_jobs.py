@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast import config
-from roadcast.functions import round_half_even
+from roadcast.functions import round_half_even, share
 from roadcast.operators import features as feat
 from roadcast.operators import profiling
 from roadcast.operators.quantiles import exact_quantiles
@@ -96,7 +96,7 @@ def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = typed.groupBy("event_type").agg(F.count(F.lit(1)).alias("incidents"))
     total = counts.agg(F.sum("incidents").alias("_total"))
     return counts.join(F.broadcast(total), how="inner").select(
-        "event_type", "incidents", round_half_even(F.col("incidents") / F.col("_total") * 100.0, 1).alias("pct")
+        "event_type", "incidents", share(F.col("incidents"), F.col("_total"), 1, percent=True).alias("pct")
     )
 
 
@@ -113,8 +113,8 @@ def cause_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.select(
         "event_cause", "incidents",
         round_half_even(F.col("_avg"), 0).alias("avg_resolution_min"),
-        round_half_even(F.col("_high") / F.col("incidents") * 100.0, 1).alias("pct_high_priority"),
-        round_half_even(F.col("_closed") / F.col("incidents") * 100.0, 1).alias("pct_road_closure"),
+        share(F.col("_high"), F.col("incidents"), 1, percent=True).alias("pct_high_priority"),
+        share(F.col("_closed"), F.col("incidents"), 1, percent=True).alias("pct_road_closure"),
     ).orderBy(F.col("incidents").desc(), F.col("event_cause"))
 
 
@@ -211,7 +211,7 @@ def _missing_union() -> str:
 # Missing values per column with a recommendation.
 MISSING_PROFILE_SQL = f"""
 WITH m AS ({_missing_union()}),
-p AS (SELECT "column", missing_count, round_even(missing_count / n * 100 * 100, 0) / 100 AS missing_pct FROM m)
+p AS (SELECT "column", missing_count, round_even(missing_count * 10000 / n, 0) / 100 AS missing_pct FROM m)
 SELECT "column", missing_count, missing_pct,
   CASE WHEN missing_pct > 90 THEN 'DROP (>90% missing)' WHEN missing_pct >= 30 THEN 'IMPUTE / use with care' ELSE 'KEEP' END AS recommendation
 FROM p
@@ -232,7 +232,7 @@ IQR_OUTLIERS_SQL = "SELECT \"column\", q1, q3, lower_fence, upper_fence, outlier
 
 # Parseable share and range of the six time columns.
 TIMESTAMP_PROFILE_SQL = "\nUNION ALL ".join(
-    f"SELECT '{c}' AS \"column\", count(t) AS parsed, round_even((count(*) - count(t)) / count(*) * 100 * 10, 0) / 10 AS missing_pct, "
+    f"SELECT '{c}' AS \"column\", count(t) AS parsed, round_even((count(*) - count(t)) * 1000 / count(*), 0) / 10 AS missing_pct, "
     f"make_timestamp(min(t)) AS earliest, make_timestamp(max(t)) AS latest FROM (SELECT {time_us_sql(c)} AS t FROM incidents)"
     for c in config.TIME_COLUMNS
 )
@@ -245,14 +245,14 @@ UNION ALL SELECT 'event_duration', count(event_raw_minutes), median(event_raw_mi
 
 # Event type shares.
 CATEGORY_SHARE_SQL = with_typed("""
-SELECT event_type, count(*) AS incidents, round_even(count(*) / sum(count(*)) OVER () * 100 * 10, 0) / 10 AS pct FROM derived GROUP BY event_type
+SELECT event_type, count(*) AS incidents, round_even(count(*) * 1000 / sum(count(*)) OVER (), 0) / 10 AS pct FROM derived GROUP BY event_type
 """)
 
 # Per cause counts, mean clearance and shares.
 CAUSE_PATTERNS_SQL = with_typed("""
 SELECT event_cause, count(*) AS incidents, round_even(avg(resolution_raw_minutes), 0) AS avg_resolution_min,
-  round_even(sum(high_flag) / count(*) * 100 * 10, 0) / 10 AS pct_high_priority,
-  round_even(sum(closure_flag) / count(*) * 100 * 10, 0) / 10 AS pct_road_closure
+  round_even(sum(high_flag) * 1000 / count(*), 0) / 10 AS pct_high_priority,
+  round_even(sum(closure_flag) * 1000 / count(*), 0) / 10 AS pct_road_closure
 FROM derived WHERE event_cause IS NOT NULL GROUP BY event_cause
 """)
 

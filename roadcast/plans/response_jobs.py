@@ -182,7 +182,7 @@ def forecast_frame(requests: DataFrame, bundle: Bundle, rule_list: list, points:
     featured = request_feature_frame(requests, bundle)
     keep = ["request_id", "received_at", "cause", "corridor", "vehicle_type", "day_name"]
     scored = class_scores(
-        featured.select(*keep, *[F.col(f).cast("double").alias(f) for f in bundle.features]), bundle.model, len(bundle.classes)
+        featured.select(*keep, *[F.col(f).cast("double").alias(f) for f in bundle.features]), bundle.model
     )
     scored = decode_classes(scored, bundle.classes, out="model_class").select(
         *keep, F.col("hour").cast("int").alias("hour"), "model_class"

@@ -6,7 +6,9 @@ import hashlib
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -45,16 +47,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def right_size(df: DataFrame, rows_per_partition: int = 250_000) -> DataFrame:
-    """Merge partitions of a materialised table so each holds about
-    ``rows_per_partition`` rows (never more partitions than it has). Iterative learners launch one task per partition
-    per pass, so a small table split thinly spends its time scheduling."""
-    import math
-
-    target = max(1, math.ceil(df.count() / rows_per_partition))
-    return df.coalesce(target)
-
-
 def job_dir(spark: SparkSession, job: str, *keys: object) -> str:
     """A folder under the checkpoint root for one job and one set of inputs.
 
@@ -67,11 +59,56 @@ def job_dir(spark: SparkSession, job: str, *keys: object) -> str:
     return f"{checkpoint_root(spark)}/roadcast/{job}/{digest}"
 
 
+def input_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path``, ``modificationTime`` and ``length`` of the files of a table; their content is not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select("path", "modificationTime", "length")
+
+
+def input_state(spark: SparkSession, path: str) -> str:
+    """A key that changes whenever a file of the table is added, replaced or removed."""
+    marks = F.xxhash64("path", "modificationTime", "length")
+    return str(tuple(input_files(spark, path).agg(F.count("*"), F.bit_xor(marks)).first()))
+
+
+def stream_dir(spark: SparkSession, job: str, path: str, *keys: object) -> str:
+    """The folder of a stream over the files of ``path``.
+
+    A stream keeps its folder, and so its progress, while files are only added. If a file it was
+    given has changed or gone, its results no longer describe the input, and a new folder starts.
+    The files given to each run are noted before it begins.
+    """
+    root = job_dir(spark, job, path, *keys)
+    current = cut_lineage(input_files(spark, path))
+    given = None
+    try:
+        given = spark.read.parquet(f"{root}/given")
+    except AnalysisException:  # the first run
+        pass
+    run = None
+    if given is not None:
+        same = current.withColumn("same", F.lit(1))
+        checked = given.join(same, ["path", "modificationTime", "length"], "left")
+        valid = checked.groupBy("run").agg(F.count_if(F.col("same").isNull()).alias("gone"), F.count("*").alias("files"))
+        best = valid.where("gone = 0").orderBy(F.desc("files"), "run").first()
+        run = best and best["run"]
+        if run:
+            current = current.join(given.where(F.col("run") == run), ["path", "modificationTime", "length"], "left_anti")
+    run = run or uuid.uuid4().hex
+    current.withColumn("run", F.lit(run)).write.mode("append").parquet(f"{root}/given")
+    return f"{root}/{run}"
+
+
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder under the checkpoint root."""
     return f"{checkpoint_root(spark)}/roadcast/{job}/{uuid.uuid4().hex}"
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Path of a table: ``<data_dir>/<name>.parquet``, a file or a folder."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read one Parquet table of a data folder."""
+    return spark.read.parquet(table_path(data_dir, name))

@@ -80,16 +80,13 @@ def typed_incidents(raw: DataFrame) -> DataFrame:
     return conformed.select(*[typed_column(name, dtype) for name, dtype in RAW_COLUMNS])
 
 
-def read_raw_incidents(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw export stored as Parquet with the fixed raw schema."""
-    return conform_raw(spark.read.parquet(path))
-
-
-def read_incidents_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_incidents_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read a headed CSV export with the fixed raw schema.
 
-    ``multiLine`` keeps quoted newlines inside one record but makes each file a
-    single split, so it is off unless asked for.
+    Quotes inside a field are doubled; a backslash is an ordinary character. With
+    ``multiline`` a record may span lines, and each file is read by one task, so large
+    exports should come as many files. Turn it off only for exports without line breaks
+    in their texts.
     """
     reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multiline)
     text = reader.schema(T.StructType([T.StructField(n, T.StringType(), True) for n in COLUMN_NAMES])).csv(path)

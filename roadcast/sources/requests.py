@@ -56,8 +56,11 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     null) or ``bad_<field>`` (wrong JSON type). Rejected rows carry null fields.
     ``day_index`` is the 0-based position of the exact English day name, else 0.
     """
-    v = F.try_parse_json(F.col("body"))
-    df = requests.withColumn("_v", v)
+    # The parser stops at the end of the first value. Inside brackets, anything after it
+    # is either an error or a second element.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    df = requests.withColumn("_v", F.when(alone, F.try_variant_get(listed, "$[0]", "variant")))
     checks = []
     root = _kind(F.col("_v"))
     checks.append((F.col("_v").isNull() | ~root.startswith("OBJECT"), "malformed_json"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from roadcast.operators import features as feat
 from roadcast.operators import enrichment, rules
 from roadcast.operators.lookups import materialize
-from roadcast.session import fresh_dir, job_dir, read_table
+from roadcast.session import fresh_dir, input_files, read_table, stream_dir, table_path
 from roadcast.sources import requests as req
 from roadcast.config import TIME_COLUMNS
 from roadcast.plans.sql_parts import PARSED_REQUESTS_CTE, clean_sql, double_sql, time_us_sql, with_typed
@@ -25,17 +25,18 @@ from roadcast.sources.incidents import (
     RAW_SCHEMA,
     conform_raw,
     newest_versions,
+    read_incidents_csv,
     time_parse_failures,
     typed_incidents,
 )
 
 
 # ---------------------------------------------------------------- batch tables
-def ingest(spark: SparkSession, source: str, target: str, mode: str = "errorifexists") -> DataFrame:
-    """Read a raw export and write ``target/table`` (the typed incident table) and
+def ingest(spark: SparkSession, source: str, target: str, mode: str = "errorifexists", kind: str = "parquet") -> DataFrame:
+    """Read a raw export, Parquet or ``kind="csv"``, and write ``target/table`` (the typed incident table) and
     ``target/parse_failures`` (per time column, the present texts that failed to
     parse; their rows stay in the table with a null time). Returns the report."""
-    raw = spark.read.parquet(source)
+    raw = read_incidents_csv(spark, source) if kind == "csv" else spark.read.parquet(source)
     typed_incidents(raw).write.mode(mode).parquet(f"{target}/table")
     time_parse_failures(raw).write.mode(mode).parquet(f"{target}/parse_failures")
     return spark.read.parquet(f"{target}/parse_failures")
@@ -62,15 +63,14 @@ def merge_incident_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- stream helpers
-def table_stream(spark: SparkSession, data_dir: str, name: str, schema=None, files_per_trigger: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema=None, bytes_per_trigger: int = 16 << 30) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``data_dir``: the files of the
-    folder ``<name>.parquet``, or that one file when the table is a single file."""
+    folder ``<name>.parquet``, or that one file when the table is a single file. Each micro-batch
+    takes files of about ``bytes_per_trigger``."""
     table = read_table(spark, data_dir, name)
     schema = schema or table.schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    files = table.inputFiles()
-    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
-    if single_file:
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger)
+    if input_files(spark, table_path(data_dir, name)).where(F.col("path").endswith(f"/{name}.parquet")).limit(1).count():
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
@@ -85,29 +85,32 @@ def run_available(writer) -> None:
 
 def batch_writer(target: str):
     """foreachBatch sink writing each micro-batch to a new folder
-    ``target/batch_id=<n>/attempt=<id>``. A replayed batch writes another attempt
-    with the same rows; readers keep one attempt per batch, so restarts never
-    duplicate and nothing is ever overwritten."""
+    ``target/rows/batch_id=<n>/attempt=<id>``, then a note of the finished attempt. A
+    replayed batch writes another attempt with the same rows; readers keep one finished
+    attempt per batch, so restarts never duplicate or lose rows and nothing is ever
+    overwritten."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{target}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        attempt = uuid.uuid4().hex
+        batch.write.parquet(f"{target}/rows/batch_id={batch_id}/attempt={attempt}")
+        note = batch.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id int, attempt string")
+        note.write.mode("append").parquet(f"{target}/finished")
 
     return write
 
 
 def read_batches(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    """The rows written by ``batch_writer``, one committed attempt per batch
-    (empty when none yet). An attempt that crashed mid-write committed no files."""
+    """The rows written by ``batch_writer``, one finished attempt per batch (empty when
+    none yet). What an interrupted attempt left behind is ignored."""
     from pyspark.errors import AnalysisException
 
     try:
-        rows = spark.read.parquet(target)
+        finished = spark.read.parquet(f"{target}/finished")
+        rows = spark.read.schema(f"{schema}, batch_id int, attempt string").parquet(f"{target}/rows")
     except AnalysisException:
         return spark.createDataFrame([], schema + ", batch_id int")
-    if "attempt" not in rows.columns:
-        return rows
-    chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return rows.join(F.broadcast(chosen), ["batch_id", "attempt"]).drop("attempt")
+    chosen = finished.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return rows.join(chosen, ["batch_id", "attempt"]).drop("attempt")
 
 
 # ---------------------------------------------------------------- stream jobs
@@ -121,7 +124,7 @@ def stream_ingest(spark: SparkSession, stream: DataFrame, target: str, checkpoin
 
 def stream_ingest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed incident table built by a stream over the incident files."""
-    base = job_dir(spark, "stream_ingest", read_table(spark, data_dir, "incidents").inputFiles())
+    base = stream_dir(spark, "stream_ingest", table_path(data_dir, "incidents"))
     stream = conform_raw(table_stream(spark, data_dir, "incidents", RAW_SCHEMA))
     return stream_ingest(spark, stream, f"{base}/table", f"{base}/checkpoint")
 
@@ -182,7 +185,7 @@ def stream_parse(spark: SparkSession, stream: DataFrame, base: str) -> DataFrame
 
 def stream_parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests validated as they arrive on the request stream, one row per id."""
-    base = job_dir(spark, "stream_requests", read_table(spark, data_dir, "requests").inputFiles())
+    base = stream_dir(spark, "stream_requests", table_path(data_dir, "requests"))
     return stream_parse(spark, table_stream(spark, data_dir, "requests"), base)
 
 
@@ -225,7 +228,7 @@ def stream_components(spark: SparkSession, stream: DataFrame, base: str) -> Data
 
 def stream_location_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live per-corridor counts, mean clearance and priority and closure shares."""
-    base = job_dir(spark, "stream_components", read_table(spark, data_dir, "incidents").inputFiles())
+    base = stream_dir(spark, "stream_components", table_path(data_dir, "incidents"))
     stream = conform_raw(table_stream(spark, data_dir, "incidents", RAW_SCHEMA))
     return stream_components(spark, stream, base)
 
@@ -256,7 +259,7 @@ def stream_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     from roadcast.plans.model_jobs import train_all
 
     bundle_path = train_all(spark, data_dir)
-    base = job_dir(spark, "stream_forecasts", read_table(spark, data_dir, "requests").inputFiles(), bundle_path)
+    base = stream_dir(spark, "stream_forecasts", table_path(data_dir, "requests"), bundle_path)
     return stream_forecast(spark, table_stream(spark, data_dir, "requests"), data_dir, bundle_path, base)
 
 

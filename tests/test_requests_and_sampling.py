@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from roadcast.operators import evaluation, sampling
+from roadcast.operators.training import class_weights
 from roadcast.sources.requests import parse_requests
 
 T0 = dt.datetime(2024, 1, 1)
@@ -84,11 +86,8 @@ def test_fold_counts_deal_round_robin(spark):
 
 
 def test_weights_and_metrics(spark):
-    from roadcast.operators.training import balanced_weight
-
-    df = spark.createDataFrame([(0.0, 1)] * 6 + [(1.0, 1)] * 3 + [(2.0, 1)], "label double, _n long")
-    w = {r["label"]: r["weight"] for r in balanced_weight(df, "_n").distinct().collect()}
-    assert w == pytest.approx({0.0: 5 / 9, 1.0: 10 / 9, 2.0: 10 / 3})
+    weights = class_weights(np.array([0.0] * 6 + [1.0] * 3 + [2.0]), np.ones(10))
+    assert weights == pytest.approx([5 / 9] * 6 + [10 / 9] * 3 + [10 / 3])
     preds = spark.createDataFrame([("A", "A"), ("A", "B"), ("B", "B"), ("C", "B")], "actual string, predicted string")
     conf = evaluation.confusion_matrix(preds)
     assert conf.count() == 9
