@@ -3,13 +3,4 @@
 Each module holds one operator that takes and returns DataFrames; ``jobs`` binds
 them to the tables of a data folder. Nothing else in ``roadcast`` imports this
 package.
-
-Functions that run inside tasks are sent to the executors by value, so a cluster
-needs numpy, pyarrow and xxhash on its workers, but no copy of this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
