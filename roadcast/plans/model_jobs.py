@@ -175,7 +175,7 @@ def train_all(spark: SparkSession, data_dir: str, rounds: int = training.DEFAULT
     cv_rows = [(name, folds, _round4(statistics.fmean(s)), _round4(statistics.pstdev(s))) for name, s in cv.items()]
     spark.createDataFrame(cv_rows, "model string, folds int, cv_f1_mean double, cv_f1_std double").write.parquet(f"{path}/cv")
     save_bundle(spark, path, bundle)
-    return path
+    return find_bundle(spark, root)
 
 
 def all_class_pairs(confusion: DataFrame, classes: tuple[str, ...]) -> DataFrame:
