@@ -3,6 +3,7 @@ of the duration-class model, its evaluation, importances and scoring."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 import statistics
 import uuid
@@ -268,10 +269,15 @@ def feature_ablation(spark: SparkSession, data_dir: str, rounds: int = training.
     groups = training.collapse_rows(table, names, "target_high_priority", "_label_text", seed=seed)
     groups = cut_lineage(training.split_groups(groups))
     sample = training.training_sample(groups)
-    results = []
-    for set_name, cols in {"all": names, "without_location": [n for n in names if n not in training.LOCATION_FEATURES]}.items():
+    sets = {"all": names, "without_location": [n for n in names if n not in training.LOCATION_FEATURES]}
+
+    def run(item):
+        set_name, cols = item
         (row,) = training.fit_all(sample, cols, 2, rounds, ("gbt_deep",), 0, seed).collect()
-        results.append((set_name, len(cols), training.f1_of(training.evaluate(groups, cloudpickle.loads(row["model"]), "_test"))))
+        return set_name, len(cols), training.f1_of(training.evaluate(groups, cloudpickle.loads(row["model"]), "_test"))
+
+    with ThreadPoolExecutor(max_workers=len(sets)) as pool:
+        results = list(pool.map(run, sets.items()))
     return spark.createDataFrame(
         [(n, k, _round4(f1)) for n, k, f1 in results], "feature_set string, features int, f1 double"
     )
