@@ -7,6 +7,7 @@ from roadcast.functions.times import (
     calendar_parts,
     minutes_between,
     parse_time,
+    start_month,
 )
 
 __all__ = [
@@ -18,5 +19,6 @@ __all__ = [
     "round_half_even",
     "share",
     "safe_double",
+    "start_month",
     "title_case",
 ]

@@ -43,6 +43,12 @@ def calendar_parts(ts: Column) -> dict[str, Column]:
     }
 
 
+def start_month(ts: Column) -> Column:
+    """First day of the UTC month of an instant; NULL when the instant is NULL."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.trunc(day, "month")
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """Minutes from ``start`` to ``end`` with fractions (seconds / 60)."""
     seconds = (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000.0)

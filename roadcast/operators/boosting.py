@@ -27,7 +27,7 @@ class BoostedTrees:
     gains: np.ndarray
 
     def score(self, rows: np.ndarray) -> np.ndarray:
-        """Log-odds of the positive class."""
+        """Log-odds of the positive class, or the expected number if numbers were fitted."""
         total = np.full(len(rows), self.start)
         every = np.arange(len(rows))
         for features, limits, leaves in zip(self.features, self.limits, self.leaves):
@@ -54,8 +54,10 @@ def fit_trees(
     row_share: float = 1.0,
     feature_share: float = 1.0,
     seed: int = 0,
+    numeric: bool = False,
 ) -> BoostedTrees:
-    """Fit log-loss trees; splits maximise the second-order gain.
+    """Fit log-loss trees, or with ``numeric`` trees of squared loss; splits maximise the
+    second-order gain.
 
     Columns of zeros and ones are summed by matrix products, all others over quantile bins.
     ``row_share`` and ``feature_share`` are the parts of the rows and features drawn for each tree.
@@ -69,8 +71,9 @@ def fit_trees(
     binned = {f: np.searchsorted(cut, rows[:, f], side="left") for f, cut in cuts.items()}
     names = np.concatenate([flags, *[np.full(len(cut), f) for f, cut in cuts.items()]]).astype(np.int64)
     values = np.concatenate([np.full(len(flags), 0.5), *cuts.values()])
-    mean = np.clip(np.average(labels, weights=weights), 1e-3, 1 - 1e-3)
-    start = float(np.log(mean / (1 - mean)))
+    mean = np.average(labels, weights=weights)
+    chance = np.clip(mean, 1e-3, 1 - 1e-3)
+    start = float(mean if numeric else np.log(chance / (1 - chance)))
     score = np.full(len(rows), start)
     inner = (1 << depth) - 1
     features, limits = np.zeros((trees, inner), np.int64), np.full((trees, inner), np.inf)
@@ -79,8 +82,11 @@ def fit_trees(
     for tree in range(trees):
         drawn = weights if row_share >= 1 else weights * (dice.random(len(rows)) < row_share)
         usable = np.ones(rows.shape[1], dtype=bool) if feature_share >= 1 else dice.random(rows.shape[1]) < feature_share
-        chance = 1 / (1 + np.exp(-score))
-        slope, bend = drawn * (labels - chance), drawn * chance * (1 - chance)
+        if numeric:
+            slope, bend = drawn * (labels - score), drawn
+        else:
+            chance = 1 / (1 + np.exp(-score))
+            slope, bend = drawn * (labels - chance), drawn * chance * (1 - chance)
         at = np.zeros(len(rows), dtype=np.int64)
         for level in range(depth):
             first, width = (1 << level) - 1, 1 << level

@@ -334,13 +334,13 @@ FEATURE_ORDER_TAIL = (
 )
 
 
-def apply_features(base: DataFrame, fitted: FittedFeatures) -> DataFrame:
-    """All feature columns (before pruning), keyed by ``id``."""
+def apply_features(base: DataFrame, fitted: FittedFeatures, keep: tuple[str, ...] = ()) -> DataFrame:
+    """All feature columns (before pruning), keyed by ``id``, and the ``keep`` columns of ``base``."""
     out = apply_location_lookup(base, fitted.locations)
     out = apply_mean_duration(out, fitted.risk)
     out = apply_hour_rate(out, fitted.hour_rates)
     out = apply_vehicle_one_hot(out, fitted.vocabulary)
-    order = ("id",) + FEATURE_ORDER_HEAD + fitted.vocabulary.all_columns + FEATURE_ORDER_TAIL
+    order = ("id",) + FEATURE_ORDER_HEAD + fitted.vocabulary.all_columns + FEATURE_ORDER_TAIL + keep
     return out.select(*order)
 
 

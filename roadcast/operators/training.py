@@ -46,6 +46,8 @@ CANDIDATES = {
     "gbt_deep": {"depth": 6, "rate": 0.1},
 }
 DEFAULT_ROUNDS = 300
+# In place of the number of classes: the label is a number to estimate.
+NUMERIC = 0
 # Most distinct labelled rows that one fit reads; they are held in one task's memory.
 MAX_TRAINING_ROWS = 200_000
 
@@ -87,16 +89,20 @@ def split_groups(groups: DataFrame, fraction: float = config.TEST_FRACTION, fold
 @dataclass
 class ClassModel:
     """Boosted trees that tell each class from the rest, with the medians that fill missing features.
-    With two classes there is one set of trees, for class 1."""
+    With two classes there is one set of trees, for class 1; a model of numbers has one set too."""
 
     features: tuple[str, ...]
     medians: np.ndarray
     heads: list[BoostedTrees]
 
+    def scores(self, rows: np.ndarray) -> np.ndarray:
+        """Score of every set of trees, one line each."""
+        filled = np.where(np.isnan(rows), self.medians, rows)
+        return np.stack([head.score(filled) for head in self.heads])
+
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """Code of the class with the highest score; the lower code on a tie."""
-        filled = np.where(np.isnan(rows), self.medians, rows)
-        scores = np.stack([head.score(filled) for head in self.heads])
+        scores = self.scores(rows)
         return (scores[0] > 0).astype(float) if len(scores) == 1 else scores.argmax(axis=0).astype(float)
 
     def importances(self) -> list[tuple[str, float]]:
@@ -112,9 +118,12 @@ def class_weights(labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def fit_model(rows: np.ndarray, labels: np.ndarray, counts: np.ndarray, features, classes: int, name: str, rounds: int, seed: int) -> ClassModel:
-    """Fit one candidate on rows that each stand for ``counts`` equal ones."""
+    """Fit one candidate on rows that each stand for ``counts`` equal ones. ``classes`` is
+    ``NUMERIC`` where the labels are numbers."""
     medians = np.nan_to_num(np.array([np.median(column[~np.isnan(column)]) if (~np.isnan(column)).any() else 0.0 for column in rows.T]))
     filled = np.where(np.isnan(rows), medians, rows)
+    if classes == NUMERIC:
+        return ClassModel(tuple(features), medians, [fit_trees(filled, labels, counts, trees=rounds, seed=seed, numeric=True, **CANDIDATES[name])])
     weights = class_weights(labels, counts)
     targets = [1] if classes <= 2 else range(classes)
     heads = [fit_trees(filled, (labels == target).astype(float), weights, trees=rounds, seed=seed, **CANDIDATES[name]) for target in targets]
@@ -172,14 +181,22 @@ def fit_all(sample: DataFrame, features, classes: int, rounds: int, candidates=t
 _FITS = pa.schema([("candidate", pa.string()), ("fold", pa.int32()), ("f1", pa.float64()), ("model", pa.binary())])
 
 
+def _applied(df: DataFrame, model: ClassModel, name: str, score) -> DataFrame:
+    @F.arrow_udf("double")
+    def run(*columns: pa.Array) -> pa.Array:
+        return pa.array(score(np.stack([c.to_numpy(zero_copy_only=False).astype(float) for c in columns], axis=1)))
+
+    return df.withColumn(name, run(*[F.col(f).cast("double") for f in model.features]))
+
+
 def class_scores(df: DataFrame, model: ClassModel) -> DataFrame:
     """Add ``prediction``, the code of the class that the model gives each row. Works on streams too."""
+    return _applied(df, model, "prediction", model.predict)
 
-    @F.arrow_udf("double")
-    def run(*columns: pa.Array) -> pa.Array:
-        return pa.array(model.predict(np.stack([c.to_numpy(zero_copy_only=False).astype(float) for c in columns], axis=1)))
 
-    return df.withColumn("prediction", run(*[F.col(f).cast("double") for f in model.features]))
+def raw_scores(df: DataFrame, model: ClassModel) -> DataFrame:
+    """Add ``score`` of the first set of trees: log-odds of class 1, or the estimated number."""
+    return _applied(df, model, "score", lambda rows: model.scores(rows)[0])
 
 
 def f1_of(confusion: DataFrame) -> float:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast import config
-from roadcast.functions import round_half_even, share
+from roadcast.functions import round_half_even, share, start_month
 from roadcast.operators import features as feat
-from roadcast.operators import profiling
+from roadcast.operators import labels, profiling
+from roadcast.operators.drift import monthly_drift
 from roadcast.operators.quantiles import exact_quantiles
 from roadcast.plans.inputs import incidents, raw_incidents
 from roadcast.session import read_table
@@ -186,6 +187,23 @@ def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+DRIFT_COLUMNS = ("event_cause", "corridor", "junction", "police_station", "veh_type", "event_type", "priority", "start_hour", "resolution_class")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's mix of causes, places, vehicles, hours and clearance classes has moved
+    from all earlier months; tells when a trained model should be renewed."""
+    started = feat.with_time_features(feat.with_durations(incidents(spark, data_dir))).where("start_datetime is not null")
+    return monthly_drift(
+        started.withColumns({
+            "start_hour": F.col("hour").cast("string"),
+            "resolution_class": labels.duration_class(F.col("resolution_time_minutes")),
+            "month": start_month(F.col("start_datetime")),
+        }),
+        DRIFT_COLUMNS,
+    )
+
+
 # ---------------------------------------------------------------- DuckDB statements
 _NUMERIC = ", ".join(f"'{c}'" for c in profiling.NUMERIC_COLUMNS)
 
@@ -314,3 +332,25 @@ SELECT c.column_name AS "column", CAST(c.ordinal_position AS INTEGER) AS positio
   CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = 'incidents') AS INTEGER) AS column_count
 FROM information_schema.columns c WHERE c.table_name = 'incidents'
 """
+
+# Distance between each month's mix of values and that of all earlier months.
+FEATURE_DRIFT_SQL = with_typed("""
+, r AS (
+  SELECT *, CAST(hour AS VARCHAR) AS start_hour,
+    CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(start_us / 86400000000.0) AS INTEGER)) AS DATE) AS m
+  FROM labelled WHERE start_us IS NOT NULL
+),
+v AS (""" + " UNION ALL ".join(f"SELECT m, '{c}' AS feature, {c} AS value FROM r" for c in DRIFT_COLUMNS) + """),
+c AS (SELECT m, count(*) AS rows FROM r GROUP BY m),
+s AS (SELECT m, rows, CAST(sum(rows) OVER (ORDER BY m) - rows AS BIGINT) AS earlier_rows FROM c),
+n AS (
+  SELECT s.m, feature, value, rows, earlier_rows,
+    count(*) FILTER (v.m = s.m) * earlier_rows::HUGEINT - count(*) FILTER (v.m < s.m) * rows::HUGEINT AS rise
+  FROM s JOIN v ON v.m <= s.m WHERE earlier_rows > 0 GROUP BY s.m, feature, value, rows, earlier_rows
+)
+SELECT m AS month, feature, rows, earlier_rows,
+  sum(abs(rise)) / (2.0::DOUBLE * rows * earlier_rows) AS drift,
+  first(value ORDER BY rise DESC, value IS NULL, value) AS top_value,
+  max(rise) / (rows::DOUBLE * earlier_rows) AS top_rise
+FROM n GROUP BY m, feature, rows, earlier_rows
+""")
