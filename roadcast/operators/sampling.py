@@ -10,7 +10,6 @@ totals. Splits and folds are then interval arithmetic on [start, start + n).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,27 +96,15 @@ def explode_fold_counts(df: DataFrame, counts: Column, count_name: str = "_n") -
     )
 
 
-def expand_counts(df: DataFrame, count_col: str, fanout: int = 1024) -> DataFrame:
+def expand_counts(df: DataFrame, count_col: str, fanout: int = 1 << 16) -> DataFrame:
     """Replace each row by ``count_col`` copies of itself (the count column dropped).
 
-    Large counts are split level by level into at most ``fanout`` pieces, with a
-    round-robin repartition between levels, so no task generates a huge group.
+    A count is first cut into pieces of at most ``fanout`` copies, which are dealt to all
+    tasks, so no task generates a huge group.
     """
-    # The largest count decides how many levels are needed; persisting first lets
-    # the expansion reuse what that one action computed.
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    max_n = df.agg(F.max(count_col)).first()[0] or 0
-    levels, cap = 1, fanout
-    while cap < max_n:
-        cap *= fanout
-        levels += 1
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    out = df.where(F.col(count_col) > 0).withColumn("_left", F.col(count_col)).drop(count_col)
-    for level in range(levels - 1, -1, -1):
-        unit = fanout**level
-        pieces = F.ceil(F.col("_left") / F.lit(unit)).cast("int")
-        out = out.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        out = out.withColumn("_left", F.least(F.lit(unit), F.col("_left") - F.col("_piece") * F.lit(unit))).drop("_piece")
-        if level > 0:
-            out = out.repartition(parts)
-    return out.drop("_left")
+    rows = df.where(F.col(count_col) > 0)
+    cuts = F.sequence(F.lit(0), F.floor((F.col(count_col) - 1) / fanout))
+    cut = rows.withColumn("_piece", F.explode(cuts))
+    cut = cut.repartition(*rows.columns, "_piece")
+    copies = F.least(F.lit(fanout), F.col(count_col) - F.col("_piece") * fanout).cast("int")
+    return cut.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).drop("_piece", "_copy", count_col)

@@ -94,7 +94,7 @@ def save_with_report(spark: SparkSession, job: str, bundle: Bundle, report: dict
 
 
 # ---------------------------------------------------------------- clearance minutes
-def clearance_minutes_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def clearance_minutes_forecast(spark: SparkSession, data_dir: str, rounds: int = training.DEFAULT_ROUNDS) -> DataFrame:
     """Expected clearance minutes of every incident, from a regression on the incidents whose
     closing time is known. The saved bundle holds the mean absolute error of the logarithm on the
     test rows, beside that of always answering the median."""
@@ -103,7 +103,7 @@ def clearance_minutes_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     split = cut_lineage(split_ids(rows.where("log_minutes is not null"), "everything"))
     rows = cut_lineage(rows.join(split, "id", "left"))
     train = rows.where("split = 'train'")
-    bundle = learn(train, train, "log_minutes", training.NUMERIC)
+    bundle = learn(train, train, "log_minutes", training.NUMERIC, rounds)
     scored = training.raw_scores(featured(rows, bundle, "resolution_time_minutes", "log_minutes", "split"), bundle.model)
     scored = cut_lineage(scored.select("id", "resolution_time_minutes", "log_minutes", "split", "score"))
     # Minutes have one decimal and end at three days, so there are few distinct values.
@@ -129,7 +129,7 @@ def ranking_quality(scored: DataFrame, label: str, probability: str) -> dict[str
     }
 
 
-def road_closure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def road_closure_forecast(spark: SparkSession, data_dir: str, rounds: int = training.DEFAULT_ROUNDS) -> DataFrame:
     """Probability that an incident needs a road closure, for every incident. Closures are rare, so
     both answers weigh the same in training. The saved bundle holds average precision and recall on
     the test rows."""
@@ -138,7 +138,7 @@ def road_closure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     split = cut_lineage(split_ids(rows, "needs_closure"))
     rows = cut_lineage(rows.join(split, "id"))
     train = rows.where("split = 'train'")
-    bundle = learn(train, train, "needs_closure", 2)
+    bundle = learn(train, train, "needs_closure", 2, rounds)
     scored = training.raw_scores(featured(rows, bundle, "needs_closure", "split"), bundle.model)
     scored = cut_lineage(scored.select("id", "needs_closure", "split", (1 / (1 + F.exp(-F.col("score")))).alias("closure_probability")))
     save_with_report(spark, "closure_model", bundle, ranking_quality(scored.where("split = 'test'"), "needs_closure", "closure_probability"))
@@ -167,7 +167,7 @@ def forecast_open_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- backtest
-def monthly_backtest(spark: SparkSession, data_dir: str, side_by_side: int = 4) -> DataFrame:
+def monthly_backtest(spark: SparkSession, data_dir: str, rounds: int = training.DEFAULT_ROUNDS, side_by_side: int = 4) -> DataFrame:
     """Accuracy and F1 of duration-class forecasts for each month, made by a model that knows only
     incidents closed before the month began, beside always answering their most common class.
     One model per calendar month, ``side_by_side`` at a time."""
@@ -185,7 +185,7 @@ def monthly_backtest(spark: SparkSession, data_dir: str, side_by_side: int = 4)
             counts[row["class_code"]] += row["count"] * (row["closed"] < month)
         if not counts.any():
             return None
-        bundle = learn(rows.where(F.col("started") < month), labelled.where(F.col("closed") < month), "class_code", len(CLASSES))
+        bundle = learn(rows.where(F.col("started") < month), labelled.where(F.col("closed") < month), "class_code", len(CLASSES), rounds)
         test_rows, accuracy, f1 = class_results(labelled.where(F.col("started") == month), bundle)
         usual = min(range(len(CLASSES)), key=lambda c: (-counts[c], CLASSES[c]))
         hits = sum(row["count"] for row in sizes if row["started"] == month and row["class_code"] == usual)
@@ -200,7 +200,7 @@ def monthly_backtest(spark: SparkSession, data_dir: str, side_by_side: int = 4)
 
 
 # ---------------------------------------------------------------- retraining
-def retrain_on_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_on_updates(spark: SparkSession, data_dir: str, rounds: int = training.DEFAULT_ROUNDS) -> DataFrame:
     """The duration-class model trained on the old log against one trained on the log with the later
     export merged in, both tested on the same incidents that neither knows. The better one is saved;
     the old one stays on a tie."""
@@ -216,7 +216,7 @@ def retrain_on_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         name, rows = item
         known = cut_lineage(rows.join(test_ids, "id", "left_anti"))
         labelled = known.where("class_code is not null")
-        bundle = learn(known, labelled, "class_code", len(CLASSES))
+        bundle = learn(known, labelled, "class_code", len(CLASSES), rounds)
         return name, labelled.count(), bundle, class_results(test, bundle)
 
     with ThreadPoolExecutor(len(logs)) as pool:

@@ -153,8 +153,9 @@ def newest_versions(current: DataFrame, updates: DataFrame) -> DataFrame:
     are inserted, repeated rows collapse, and merging the same updates again
     changes nothing.
 
-    The choice is a ``max_by`` aggregate over a struct sort key, so rows of a hot
-    id are pre-aggregated on the map side before the shuffle by id.
+    The choice is a maximum over a struct that holds the row's columns as text, cast back
+    afterwards, so each row is carried once and rows of a hot id are pre-aggregated
+    on the map side before the shuffle by id.
     """
     cur = conform_raw(current).withColumn("_from_updates", F.lit(1))
     upd = conform_raw(updates).withColumn("_from_updates", F.lit(2))
@@ -167,6 +168,5 @@ def newest_versions(current: DataFrame, updates: DataFrame) -> DataFrame:
         F.col("_from_updates").alias("source"),
         text_key.alias("text"),
     )
-    row = F.struct(*[F.col(n) for n in COLUMN_NAMES])
-    merged = both.groupBy("id").agg(F.max_by(row, key).alias("row"))
-    return merged.select(*[F.col(f"row.{n}").alias(n) for n in COLUMN_NAMES])
+    merged = both.groupBy("id").agg(F.max(key).alias("newest"))
+    return merged.select(*[F.col("newest.text")[i].cast(dtype).alias(name) for i, (name, dtype) in enumerate(RAW_COLUMNS)])

@@ -12,6 +12,8 @@ from roadcast.operators.drift import monthly_drift
 from roadcast.plans import outcome_jobs
 from roadcast.session import fresh_dir
 
+ROUNDS = 20  # enough to tell a trained model from none
+
 
 def test_monthly_drift_by_hand(spark):
     first, second, third = (datetime.date(2024, m, 1) for m in (1, 2, 3))
@@ -43,7 +45,7 @@ def test_split_takes_a_fifth_in_any_order(spark):
 
 
 def test_clearance_forecast_covers_every_incident(spark, sf_small):
-    found = outcome_jobs.clearance_minutes_forecast(spark, sf_small).cache()
+    found = outcome_jobs.clearance_minutes_forecast(spark, sf_small, ROUNDS).cache()
     merged = outcome_jobs.merge_incident_updates(spark, sf_small)
     assert found.count() == merged.count() == found.select("id").distinct().count()
     assert found.where("predicted_minutes is null or predicted_minutes <= 0").count() == 0
@@ -53,7 +55,7 @@ def test_clearance_forecast_covers_every_incident(spark, sf_small):
 
 
 def test_closure_forecast_gives_probabilities(spark, sf_small):
-    found = outcome_jobs.road_closure_forecast(spark, sf_small).cache()
+    found = outcome_jobs.road_closure_forecast(spark, sf_small, ROUNDS).cache()
     assert found.where("closure_probability between 0 and 1").count() == found.count() > 0
     mean = {r.needs_closure: r.p for r in found.groupBy("needs_closure").agg(F.avg("closure_probability").alias("p")).collect()}
     assert mean[1] > mean[0]
@@ -67,7 +69,7 @@ def test_backtest_ignores_later_months(spark, sf_small):
     folder = fresh_dir(spark, "test")
     changed.write.parquet(f"{folder}/incidents.parquet")
     before, after = (
-        {r.month: r for r in outcome_jobs.monthly_backtest(spark, source).collect()} for source in (sf_small, folder)
+        {r.month: r for r in outcome_jobs.monthly_backtest(spark, source, ROUNDS).collect()} for source in (sf_small, folder)
     )
     months = [m for m in before if m < datetime.date(2024, 3, 1)]
     assert months and all(before[m] == after[m] for m in months)
@@ -75,7 +77,7 @@ def test_backtest_ignores_later_months(spark, sf_small):
 
 
 def test_retraining_promotes_one_model(spark, sf_small):
-    rows = outcome_jobs.retrain_on_updates(spark, sf_small).collect()
+    rows = outcome_jobs.retrain_on_updates(spark, sf_small, ROUNDS).collect()
     champion, challenger = sorted(rows, key=lambda r: r.model != "champion")
     assert champion.test_rows == challenger.test_rows > 0
     assert challenger.promoted == (challenger.f1 > champion.f1) != champion.promoted
