@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcast.llm import decontamination, language, near_duplicates, secret_scan
-from roadcast.llm.jobs import held_out, mix_documents
+from roadcast.llm import decontamination, language, mixing, near_duplicates, secret_scan
+from roadcast.llm.jobs import held_out
 from roadcast.session import fresh_dir, read_table
 
 
@@ -39,8 +39,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Reading plan of the training run: how much of each document is read, and when."""
-    return mix_documents(docs)
+    """The texts in the order in which the training run reads them, one row per reading."""
+    return mixing.training_order(mixing.curriculum(docs))
 
 
 STAGES = [

@@ -80,15 +80,11 @@ def chat_training_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words taken from every document and its positions in the training run."""
-    return mix_documents(read_table(spark, data_dir, "documents"))
-
-
-def mix_documents(documents: DataFrame) -> DataFrame:
-    """The curriculum over all documents, range-sorted by their first position; documents that
-    the mix leaves out come last."""
-    mixed = mixing.curriculum(documents).withColumn("position", F.array_min("positions"))
-    return mixed.orderBy(F.col("position").asc_nulls_last(), "doc_id")
+    """Words taken from every document and its positions in the training run, without the texts:
+    range-sorted by first position; documents that the mix leaves out come last."""
+    mixed = mixing.curriculum(read_table(spark, data_dir, "documents"))
+    plan = mixed.select("doc_id", "size", "source", "source_size", "target", "taken", "positions")
+    return plan.withColumn("position", F.array_min("positions")).orderBy(F.col("position").asc_nulls_last(), "doc_id")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

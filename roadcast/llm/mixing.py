@@ -82,50 +82,63 @@ def curriculum(
     max_epochs: int = MAX_EPOCHS,
     seed: int = 7,
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``size`` in words, ``source``, ``source_size``,
-    ``target`` of the source, ``taken`` words, and ``positions``, one training time in
-    0..1 for each time the document is read.
+    """The documents with their own columns, and for each of them ``size`` in words,
+    ``source_size``, ``target`` of the source, ``taken`` words, and ``positions``, one
+    training time in 0..1 for each time the document is read. Columns of the documents
+    with these five names are replaced.
 
     Documents of a source line up in a seeded order and are read from the front, again
     from the front after the last, until the target is met; the last reading may end
     inside a document. The line of a source with n documents is cut into about sqrt(n)
-    buckets, whose sums are added up first, so no task orders a whole source.
+    buckets, whose sums are added up first, so no task orders a whole source. Texts move
+    once, to their bucket, and not at all if only other columns are selected.
 
     A null text has size 0. Null sources form one source. Documents of size 0 are never
     read. Repeated rows count as documents of their own; equal ids keep a fixed order
-    by size. An empty table gives an empty result.
+    by size and text. An empty table gives an empty result.
     """
     words = F.coalesce(F.regexp_count(F.col(text_column), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sized = documents.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"), words.alias("size"))
-    sized = cut_lineage(sized.withColumn("place", F.xxhash64("doc_id", "size", F.lit(seed))))
+    marked = documents.withColumns({"__source": F.col(source_column), "__size": words, "__text": F.xxhash64(text_column)})
+    marked = marked.withColumn("__place", F.xxhash64(id_column, "__size", F.lit(seed)))
+    sized = cut_lineage(marked.select("__source", "__size", "__place"))
 
-    sums = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+    sums = sized.groupBy(F.col("__source").alias("source")).agg(F.sum("__size").alias("source_size"), F.count("*").alias("n"))
     targets = source_targets(sums.select("source", "source_size"), schedules, max_epochs)
     sums = sums.select(F.col("source").alias("s"), F.ceil(F.sqrt("n")).alias("buckets"))
     plan = targets.join(sums, F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    plan = cut_lineage(plan.withColumnRenamed("source", "s"))
-
-    placed = sized.join(plan, F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    placed = placed.withColumn("bucket", F.pmod("place", "buckets"))
-    line = Window.partitionBy("source", "bucket").orderBy("place", "doc_id", "size")
-    placed = placed.withColumn("inside", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
-    filled = placed.groupBy("source", "bucket").agg(F.sum("size").alias("filled"))
-    order = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    plan = F.broadcast(cut_lineage(plan.select([F.col(c).alias(f"__plan_{c}") for c in plan.columns])))
+
+    def in_buckets(rows: DataFrame) -> DataFrame:
+        planned = rows.join(plan, F.col("__source").eqNullSafe(F.col("__plan_source")))
+        return planned.withColumn("__bucket", F.pmod("__place", "__plan_buckets"))
+
+    filled = in_buckets(sized).groupBy("__source", "__bucket").agg(F.sum("__size").alias("filled"))
+    order = Window.partitionBy("__source").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, 0)
     starts = filled.select(
-        F.col("source").alias("s"), F.col("bucket").alias("b"), (F.sum("filled").over(order) - F.col("filled")).alias("start")
+        F.col("__source").alias("__s"), F.col("__bucket").alias("__b"), (F.sum("filled").over(order) - F.col("filled")).alias("__start")
     )
-    at = placed.join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b")))
-    at = at.withColumn("offset", F.col("start") + F.col("inside")).withColumn("goal", F.round("target").cast("long"))
+    same = F.col("__source").eqNullSafe(F.col("__s")) & (F.col("__bucket") == F.col("__b"))
+    placed = in_buckets(marked).join(F.broadcast(starts), same)
+    line = Window.partitionBy("__source", "__bucket").orderBy("__place", id_column, "__size", "__text")
+    inside = F.sum("__size").over(line.rowsBetween(Window.unboundedPreceding, 0)) - F.col("__size")
+    at = placed.withColumn("__offset", F.col("__start") + inside).withColumn("__goal", F.round("__plan_target").cast("long"))
+    size, goal = F.col("__size"), F.col("__goal")
     readings = F.transform(
-        F.sequence(F.lit(0), F.lit(max_epochs - 1)), lambda epoch: F.col("offset") + epoch * F.col("source_size")
+        F.sequence(F.lit(0), F.lit(max_epochs - 1)), lambda epoch: F.col("__offset") + epoch * F.col("__plan_source_size")
     )
-    readings = F.filter(readings, lambda start: (start < F.col("goal")) & (F.col("size") > 0))
-    taken = F.aggregate(readings, F.lit(0).cast("long"), lambda sum_, start: sum_ + F.least("size", F.col("goal") - start))
-    times = F.transform(readings, lambda start: _position(start / F.col("goal"), F.col("kind"), schedules))
-    return at.select("doc_id", "size", "source", "source_size", "target", taken.alias("taken"), times.alias("positions"))
-
-
-def training_order(mixed: DataFrame) -> DataFrame:
-    """The readings of ``curriculum`` in training order: one row per reading, range-sorted
-    by ``position``."""
-    return mixed.select("*", F.explode("positions").alias("position")).drop("positions").orderBy("position", "doc_id")
+    readings = F.filter(readings, lambda start: (start < goal) & (size > 0))
+    taken = F.aggregate(readings, F.lit(0).cast("long"), lambda sum_, start: sum_ + F.least(size, goal - start))
+    times = F.transform(readings, lambda start: _position(start / goal, F.col("__plan_kind"), schedules))
+    results = {"size": size, "source_size": F.col("__plan_source_size"), "target": F.col("__plan_target"), "taken": taken, "positions": times}
+    own = [F.col(f"`{c}`") for c in documents.columns if c not in results]
+    return at.select(*own, *[value.alias(name) for name, value in results.items()])
+
+
+def training_order(mixed: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """The readings of ``curriculum`` in training order: one row per reading with all columns of
+    its document, range-sorted by ``position``. ``words`` is how many words of the text, from its
+    front, the reading takes: all but in the last reading of a source."""
+    readings = mixed.select("*", F.posexplode("positions").alias("__reading", "__position"))
+    words = F.least("size", F.col("taken") - F.col("__reading") * F.col("size"))
+    placed = readings.withColumns({"words": words, "position": F.col("__position")})
+    return placed.drop("positions", "__reading", "__position").orderBy("position", id_column)
