@@ -39,7 +39,15 @@ RULES = (
     ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(-----END [A-Z ]{0,40}PRIVATE KEY-----)?"),
+    # Up to the end marker, whatever stands between, but not beyond the next key. Without an end
+    # marker: header lines, then all that can be key text, also with line breaks written as \n.
+    Rule(
+        "private_key",
+        r"-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+        r"|(?:(?:\s|\\[nr]){0,8}[A-Z][A-Za-z-]{0,40}: [^\r\n\\]{0,200}){0,8}[A-Za-z0-9+/=\s\\]*)",
+        version=2,
+    ),
     Rule(
         "service",
         r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}"
