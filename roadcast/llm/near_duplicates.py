@@ -26,7 +26,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadcast.llm.components import connected_components
@@ -201,6 +201,16 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     return dealt.mapInArrow(_emit_links(max_bits), "u long, v long").distinct()
 
 
+def _fingerprint_groups(marked: DataFrame, max_bits: int) -> DataFrame:
+    """``(fp, first_id, component)`` for each distinct fingerprint of ``marked`` (``doc_id``, ``fp``):
+    the smallest id that has it, and its group."""
+    classes = cut_lineage(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
+    groups = connected_components(fingerprint_links(classes, max_bits))
+    return classes.join(groups, F.col("fp") == F.col("node"), "left").select(
+        "fp", "first_id", F.coalesce("component", "fp").alias("component")
+    )
+
+
 def near_duplicate_groups(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -220,19 +230,35 @@ def near_duplicate_groups(
             F.col(id_column).alias("doc_id"), fingerprints(F.col(text_column), shingle_words).alias("fp")
         )
     )
-    classes = cut_lineage(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
-    groups = connected_components(fingerprint_links(classes, max_bits))
-    placed = classes.join(groups, F.col("fp") == F.col("node"), "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("component")
-    )
+    placed = _fingerprint_groups(marked, max_bits)
     lowest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = placed.join(lowest, "component").select("fp", "component_id")
     return marked.join(named, "fp").select("doc_id", "fp", "component_id")
 
 
-def one_per_group(documents: DataFrame, id_column: str = "doc_id", **parameters) -> DataFrame:
-    """The documents without near copies: of each group, the one with the smallest id
-    stays, unchanged. Rows without an id cannot be told apart and stay."""
-    groups = near_duplicate_groups(documents, id_column, **parameters)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias(id_column)).distinct()
-    return documents.join(dropped, id_column, "left_anti").select(documents.columns)
+def one_per_group(
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    max_bits: int = MAX_BITS,
+) -> DataFrame:
+    """The documents without near copies: exactly one row of each group stays, unchanged.
+
+    It is the one with the smallest id; rows without an id come after all others, and among
+    equal ids a hash of the text decides. Rows equal in both are copies, of which one stays.
+    """
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    has_id = F.when(F.col(id_column).isNull(), "-").otherwise(F.concat(F.lit("+"), F.col(id_column).cast("string"), F.lit("\n")))
+    key = F.unhex(F.sha2(F.concat(has_id, text).cast("binary"), 256))
+    marked = cut_lineage(
+        documents.select(F.col(id_column).alias("doc_id"), key.alias("key"), fingerprints(F.col(text_column), shingle_words).alias("fp"))
+    )
+    groups = _fingerprint_groups(marked, max_bits).select("fp", "component")
+    # The first row of each fingerprint comes first, so no row of a large group moves.
+    rank = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key")
+    first = marked.groupBy("fp").agg(F.min(rank).alias("first"))
+    chosen = first.join(groups, "fp").groupBy("component").agg(F.min("first").alias("first")).select(F.col("first.key").alias("__key"))
+    kept = documents.withColumn("__key", key).join(chosen, "__key")
+    copy = F.row_number().over(Window.partitionBy("__key").orderBy("__key"))
+    return kept.withColumn("__copy", copy).where("__copy = 1").select(documents.columns)
