@@ -39,6 +39,10 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd la
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
 )
+#: Hidden elements that end where the next of their kind begins.
+ENDS_HIDDEN = frozenset("option select button".split())
+#: What may stand in a head; anything else begins the body.
+HEAD_CONTENT = frozenset("base link meta title style script noscript template head html".split())
 ENDS_SAME = {"li": ("ul", "ol", "menu"), "tr": ("table",), "td": ("tr",), "th": ("tr",), "dd": ("dl",), "dt": ("dl",)}
 
 TAGS = (
@@ -72,11 +76,14 @@ class Page:
         del self._open[upto:]
 
     def _parse(self, source: str) -> None:
-        at, hidden, anchors = 0, 0, 0
+        at, anchors = 0, 0
+        hidden: list[str] = []  # the open hidden element and what is open inside it
         end = len(source)
         while at < end:
             match = TOKEN.search(source, at)
             stop = match.start() if match else end
+            if hidden == ["head"] and source[at:stop].strip():
+                hidden = []
             if stop > at and not hidden:
                 self._text(source[at:stop], anchors)
             if not match:
@@ -92,19 +99,28 @@ class Page:
             if slash in ("!", "?"):
                 continue
             name = name.lower()
+            if hidden == ["head"] and not slash and name not in HEAD_CONTENT:
+                hidden = []
             if name in RAW and not slash:
                 close = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(source, at)
                 at = close.end() if close else end
-            elif name in HIDDEN:
-                hidden = max(0, hidden + (-1 if slash else 1)) if not rest.endswith("/") else hidden
             elif name == "body":
-                hidden = 0
+                hidden = []
                 if not slash:
                     self._element(name, rest)
             elif name == "a":
                 anchors = 0 if slash else 1
-            elif name in INLINE or hidden:
+            elif name in INLINE:
                 continue
+            elif name in HIDDEN or hidden:
+                if slash and name not in hidden and any(name == other for other, _ in self._open[1:]):
+                    hidden = []  # the element around the hidden one ends
+                    self._close(max(i for i, (other, _) in enumerate(self._open) if other == name))
+                elif slash or name in ENDS_HIDDEN:
+                    if name in hidden:
+                        del hidden[len(hidden) - 1 - hidden[::-1].index(name) :]
+                if not slash and name not in VOID and not rest.endswith("/"):
+                    hidden.append(name)
             elif name in VOID:
                 self.pieces.append((self._open[-1][1], None))
             elif slash:

@@ -158,3 +158,18 @@ def test_extracted_text_is_clean():
     )
     (text,) = page_text.extract([source], page_text.train_extractor())
     assert text == "Head & line One bold word next" + " text" * 60 + " Last énd" + " words" * 40
+
+
+def test_hidden_elements_end_without_their_end_tags():
+    article = "<article><h1>Title</h1><p>" + "some words " * 60 + "</article>"
+    starts = [
+        "<html><head><title>no</title></head><body><form><select><option>A<option>B</select><button>Go</button></form>",
+        "<html><head><meta charset=utf-8><title>no</title><style>p {}</style>",
+        "<html><head><noscript><link href=x></noscript></head><body><div><select><option>A<option>B</div>",
+        "<body><datalist><option>A<option>B</datalist><button><div>Go</div> on</button><svg><g><path d=''></g></svg>",
+    ]
+    for start in starts:
+        page = page_text.Page(start + article)
+        assert " ".join(text or "" for _, text in page.pieces).split() == ["Title", *["some", "words"] * 60]
+    model = page_text.train_extractor()
+    assert page_text.extract([start + article for start in starts[:2]], model) == ["Title " + "some words " * 59 + "some words"] * 2
