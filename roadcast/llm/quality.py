@@ -24,7 +24,11 @@ MIN_GROUP = 200
 #: How many times the middle half's width a value may lie outside it.
 REACH = 4.0
 #: Measures with the least width of the middle half that is assumed.
-MEASURES = {"word_length": 0.5, "symbols_per_word": 0.05, "repeated_lines_per_word": 0.01, "repeated_words_share": 0.05}
+MEASURES = {"word_length": 0.5, "symbols_per_word": 0.05, "repeated_lines_per_word": 0.01}
+REPEATED = "repeated_words_share"
+#: Most texts repeat nothing, so the middle half tells little about repeated passages. Their share
+#: may lie as far above the group's 95th percentile as that lies above the median, or reach this.
+LEAST_REPEATED_LIMIT = 0.05
 
 COUNTS = "struct<n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long, n_repeat_words: long>"
 
@@ -94,14 +98,16 @@ def _limits(sketches: DataFrame, keys: list[str]) -> DataFrame:
         low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
         width = F.greatest(high - low, F.lit(least)) * REACH
         out.append(F.struct((low - width).alias("low"), (high + width).alias("high")).alias(name))
-    return sketches.select(*out)
+    middle, upper = (F.kll_sketch_get_quantile_double(REPEATED, F.lit(q)) for q in (0.5, 0.95))
+    high = F.greatest(2 * upper - middle, F.lit(LEAST_REPEATED_LIMIT))
+    return sketches.select(*out, F.struct(F.lit(0.0).alias("low"), high.alias("high")).alias(REPEATED))
 
 
 def adaptive_limits(measured: DataFrame) -> DataFrame:
     """One row per ``lang`` and ``source`` with the limits of each measure, from the smallest
     group around it that has ``MIN_GROUP`` documents, else from all documents."""
-    sketch = [F.kll_sketch_agg_double(name).alias(name) for name in MEASURES]
-    merge = [F.kll_merge_agg_double(name).alias(name) for name in MEASURES]
+    sketch = [F.kll_sketch_agg_double(name).alias(name) for name in (*MEASURES, REPEATED)]
+    merge = [F.kll_merge_agg_double(name).alias(name) for name in (*MEASURES, REPEATED)]
     own = cut_lineage(measured.groupBy("lang", "source").agg(F.count("*").alias("n"), *sketch))
     language = own.groupBy("lang").agg(F.sum("n").alias("n"), *merge)
     overall = language.agg(F.sum("n").alias("n"), *merge).where("n > 0")
@@ -113,7 +119,7 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     joined = one.join(named(two, "l"), F.col("lang").eqNullSafe(F.col("l_lang"))).crossJoin(F.broadcast(named(three, "a")))
     chosen = [
         F.when(F.col("n") >= MIN_GROUP, F.col(m)).when(F.col("l_n") >= MIN_GROUP, F.col(f"l_{m}")).otherwise(F.col(f"a_{m}")).alias(f"limit_{m}")
-        for m in MEASURES
+        for m in (*MEASURES, REPEATED)
     ]
     return joined.select(F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *chosen)
 
@@ -144,7 +150,7 @@ def judge_quality(documents: DataFrame, id_column: str = "doc_id", text_column:
     limits = adaptive_limits(measured.where(~F.col("base_failed")))
     same = F.col("lang").eqNullSafe(F.col("limit_lang")) & F.col("source").eqNullSafe(F.col("limit_source"))
     inside = ~F.col("base_failed")
-    for name in MEASURES:
+    for name in (*MEASURES, REPEATED):
         inside &= F.col(name).between(F.col(f"limit_{name}.low"), F.col(f"limit_{name}.high"))
     judged = measured.join(limits, same, "left").withColumn("kept", F.coalesce(inside, F.lit(False)))
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *MEASURES)
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *MEASURES, REPEATED)
