@@ -5,6 +5,9 @@ Every job takes ``(spark, data_dir)`` and reads ``<data_dir>/<table>.parquet``.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +15,13 @@ from roadcast.llm import (
     conversations,
     decontamination,
     language,
+    lexical_search,
     licenses,
     mixing,
     near_duplicates,
     page_text,
+    pair_encoding,
+    phrases,
     pseudonyms,
     quality,
     secret_scan,
@@ -98,3 +104,30 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.sha2(secret_scan.span_list(base).cast("binary"), 256).alias("base_sha256")
     counts = [of(kind) for kind in secret_scan.BASE_KINDS]
     return found.select("doc_id", *counts, digest, secret_scan.span_list(F.col("spans")).alias("spans"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Number of tokens of every document, and digests of its token ids and of the text decoded from them.
+
+    The vocabulary defaults to ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    vocabulary = Path(vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).read_text("utf-8")
+    encoded = pair_encoding.encode_documents(read_table(spark, data_dir, "documents"), vocabulary)
+
+    def digest(text: Column) -> Column:
+        return F.sha2(text.cast("binary"), 256)
+
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), digest(ids).alias("ids_sha256"), digest(F.col("decoded")).alias("decoded_sha256"))
+
+
+def ranked_benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    index = lexical_search.build_index(read_table(spark, data_dir, "documents"))
+    return lexical_search.search(index, read_table(spark, data_dir, "benchmark"))
+
+
+def corpus_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words hold together most firmly."""
+    mined = phrases.mine_phrases(read_table(spark, data_dir, "documents"))
+    return mined.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
