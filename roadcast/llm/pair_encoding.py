@@ -249,9 +249,16 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
         row = end
 
 
-#: Both are built once in each Python process.
-encoder_of = lru_cache(maxsize=1)(PairEncoder)
-texts_of = lru_cache(maxsize=1)(TokenTexts)
+@lru_cache(maxsize=1)
+def encoder_of(vocabulary: str) -> PairEncoder:
+    """The encoder, built once in each Python process."""
+    return PairEncoder(vocabulary)
+
+
+@lru_cache(maxsize=1)
+def texts_of(vocabulary: str) -> TokenTexts:
+    """The decoding table, built once in each Python process."""
+    return TokenTexts(vocabulary)
 
 
 def token_ids(text: Column, vocabulary: str) -> Column:
