@@ -10,7 +10,9 @@ from roadcast import config
 from roadcast.operators import features as feat
 from roadcast.functions import share
 from roadcast.operators import labels, risk
-from roadcast.operators.encoders import fit_label_codes
+from roadcast.operators.encoders import encode, fit_label_codes
+from roadcast.operators.quantiles import exact_quantiles
+from roadcast.operators.training import model_feature_names
 from roadcast.plans.inputs import incidents
 from roadcast.session import fresh_dir
 from roadcast.plans.sql_parts import TYPED_INCIDENTS_CTE, risk_index_sql, with_typed
@@ -258,28 +260,24 @@ def option_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.withColumn("position", position)
 
 
-def feature_medians(spark: SparkSession, data_dir: str, exact: bool = False) -> DataFrame:
-    """Median of each of the 31 model features over the feature table (0.0 for a
-    feature the table lacks). Approximate by default, so one aggregate pass keeps
-    bounded memory on very large tables; ``exact`` switches to interpolated medians."""
-    from roadcast.operators.training import model_feature_names
+def column_medians(table: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """``feature``, ``position`` and exact ``median`` of each named column: the mean of the two middle
+    values where their number is even, and 0.0 for a column that is absent or empty."""
+    present = [F.struct(F.lit(n).alias("key"), F.col(n).cast("double").alias("value")) for n in names if n in table.columns]
+    values = table.select(F.explode(F.array(*present)).alias("v")).select("v.*")
+    medians = exact_quantiles(values, [0.5]).select(F.col("key").alias("feature"), F.col("q").alias("median"))
+    order = table.sparkSession.createDataFrame([(n, i) for i, n in enumerate(names, 1)], "feature string, position int")
+    return order.join(medians, "feature", "left").select("feature", "position", F.coalesce("median", F.lit(0.0)).alias("median"))
 
+
+def feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median of each of the 31 model features over the feature table (0.0 for a feature the table lacks)."""
     typed = incidents(spark, data_dir)
     base = feat.base_features(typed)
     fitted = feat.fit_features(base)
-    table = feat.apply_features(base, fitted)
     codes = fit_label_codes(base, {"event_cause": F.col("event_cause")})
-    from roadcast.operators.encoders import encode
-
-    table = encode(table, codes, "event_cause", "event_cause", "event_cause_encoded")
-    names = model_feature_names(fitted.vocabulary)
-    present = [n for n in names if n in table.columns]
-    med = (lambda c: F.median(c)) if exact else (lambda c: F.percentile_approx(c, 0.5, 10000))
-    wide = table.agg(*[med(F.col(n).cast("double")).cast("double").alias(n) for n in present])
-    stack = ", ".join(f"'{n}', {i}, " + (f"`{n}`" if n in present else "CAST(0.0 AS DOUBLE)") for i, n in enumerate(names, 1))
-    return wide.select(F.expr(f"stack({len(names)}, {stack}) as (feature, position, median)")).select(
-        "feature", F.col("position").cast("int"), F.coalesce(F.col("median"), F.lit(0.0)).alias("median")
-    )
+    table = encode(feat.apply_features(base, fitted), codes, "event_cause", "event_cause", "event_cause_encoded")
+    return column_medians(table, model_feature_names(fitted.vocabulary))
 
 
 # ---------------------------------------------------------------- DuckDB statements

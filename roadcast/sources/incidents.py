@@ -143,6 +143,25 @@ def read_stage_table(spark: SparkSession, path: str, schema: T.StructType | None
     return spark.read.parquet(path)
 
 
+def numbered_export(raw: DataFrame, number: int) -> DataFrame:
+    """An export in the raw schema, with its place in the order of exports as ``export``."""
+    return conform_raw(raw).withColumn("export", F.lit(number))
+
+
+def version_order() -> Column:
+    """Sorts versions of an incident: by modification time, export, then the row's columns as text."""
+    modified = parse_time(F.col("modified_datetime"))
+    return F.struct(
+        modified.isNotNull().alias("has_time"), F.unix_micros(modified).alias("micros"), "export",
+        F.array(*[F.col(name).cast("string") for name in COLUMN_NAMES]).alias("text"),
+    )
+
+
+def version_columns(version: Column) -> list[Column]:
+    """The raw columns of a row that ``version_order`` has packed."""
+    return [version["text"][i].cast(dtype).alias(name) for i, (name, dtype) in enumerate(RAW_COLUMNS)]
+
+
 def newest_versions(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert a later export into the incident log: one row per id, its newest version.
 
@@ -157,16 +176,6 @@ def newest_versions(current: DataFrame, updates: DataFrame) -> DataFrame:
     afterwards, so each row is carried once and rows of a hot id are pre-aggregated
     on the map side before the shuffle by id.
     """
-    cur = conform_raw(current).withColumn("_from_updates", F.lit(1))
-    upd = conform_raw(updates).withColumn("_from_updates", F.lit(2))
-    both = cur.unionByName(upd)
-    modified = parse_time(F.col("modified_datetime"))
-    text_key = F.array(*[F.col(n).cast("string") for n in COLUMN_NAMES])
-    key = F.struct(
-        modified.isNotNull().alias("has_time"),
-        F.unix_micros(modified).alias("micros"),
-        F.col("_from_updates").alias("source"),
-        text_key.alias("text"),
-    )
-    merged = both.groupBy("id").agg(F.max(key).alias("newest"))
-    return merged.select(*[F.col("newest.text")[i].cast(dtype).alias(name) for i, (name, dtype) in enumerate(RAW_COLUMNS)])
+    both = numbered_export(current, 1).unionByName(numbered_export(updates, 2))
+    merged = both.groupBy("id").agg(F.max(version_order()).alias("newest"))
+    return merged.select(*version_columns(F.col("newest")))

@@ -56,11 +56,14 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     null) or ``bad_<field>`` (wrong JSON type). Rejected rows carry null fields.
     ``day_index`` is the 0-based position of the exact English day name, else 0.
     """
-    # The parser stops at the end of the first value. Inside brackets, anything after it
-    # is either an error or a second element.
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
-    df = requests.withColumn("_v", F.when(alone, F.try_variant_get(listed, "$[0]", "variant")))
+    # A key that the service ignores may come twice.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    # The parser stops at the end of the first value. In a list before a mark made from the body
+    # itself, a body of anything but one value is an error or moves the mark.
+    mark = F.xxhash64("body").cast("string")
+    df = requests.withColumn("_list", F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"'), mark, F.lit('"]'))))
+    alone = F.try_variant_get(F.col("_list"), "$[1]", "string") == mark
+    df = df.withColumn("_v", F.when(alone, F.try_variant_get(F.col("_list"), "$[0]", "variant")))
     checks = []
     root = _kind(F.col("_v"))
     checks.append((F.col("_v").isNull() | ~root.startswith("OBJECT"), "malformed_json"))
@@ -78,7 +81,7 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
                 _is_number(hour_kind) & (number == F.floor(number)),
                 F.try_variant_get(hour_value, "$", "decimal(38,10)"),
             ).try_cast("int")
-            from_text = F.when((hour_kind == "STRING") & text.rlike(r"^[+-]?\d+$"), text).try_cast("int")
+            from_text = F.when((hour_kind == "STRING") & text.rlike(r"\A[+-]?\d+\z"), text).try_cast("int")
             parsed = F.coalesce(from_number, from_text)
             values[name] = parsed
             checks.append((parsed.isNull(), "bad_hour"))

@@ -11,7 +11,7 @@ from oracle import duckdb_rows, normalized, spark_rows
 
 MODULES = (
     "roadcast.plans.feature_jobs", "roadcast.plans.profile_jobs", "roadcast.plans.model_jobs",
-    "roadcast.plans.risk_jobs", "roadcast.plans.response_jobs", "roadcast.streaming.jobs",
+    "roadcast.plans.risk_jobs", "roadcast.plans.response_jobs", "roadcast.plans.timeline_jobs", "roadcast.streaming.jobs",
 )
 
 

@@ -43,6 +43,21 @@ def test_request_validation(spark):
     assert out[10]["reason"] == "bad_hour"
 
 
+def test_odd_bodies(spark):
+    """Text after the object, repeated keys and a line end in the hour. The bodies are made up for the test."""
+    good = '{"cause": "accident", "corridor": "A", "vehicle_type": "taxi", "hour": 17, "day_of_week": "Sunday"}'
+    bodies = {
+        good: None, f" {good} ": None, good + "]": "malformed_json", good + "] x": "malformed_json", good + "],[": "malformed_json",
+        good + "," + good: "malformed_json", good + ',"x"': "malformed_json", good + "}": "malformed_json", "": "malformed_json",
+        good[:-1] + ', "note": 1, "note": 2}': None, good.replace("17", '"17\\n"'): "bad_hour", good.replace("17", '"+17"'): None,
+    }
+    rows = [(i, T0, body) for i, body in enumerate(bodies)]
+    parsed = parse_requests(spark.createDataFrame(rows, "request_id long, received_at timestamp, body string"))
+    assert [r["reason"] for r in sorted(parsed.collect())] == list(bodies.values())
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") + plan.count("parse_json") == 1
+
+
 def test_retries_keep_earliest(spark):
     body = '{"cause": "%s", "corridor": "A", "vehicle_type": "taxi", "hour": 1, "day_of_week": "Friday"}'
     rows = [(1, T0 + dt.timedelta(days=2), body % "late"), (1, T0, body % "early"), (1, T0, body % "zearly")]
