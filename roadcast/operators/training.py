@@ -6,21 +6,25 @@ and id, with a count), split by the seeded stratified order of
 ``roadcast.operators.sampling``. A row's count multiplies its class-balancing
 weight, and metrics count each row ``count`` times, so results equal training
 on the copies themselves while hot copies never crowd one task.
+
+Trees are those of ``pyspark.ml``, which spreads every fit over the cluster. As each round of
+boosting costs several jobs, there are few rounds with large steps.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadcast import config
 from roadcast.operators import evaluation, sampling
-from roadcast.operators.boosting import BoostedTrees, fit_trees
 from roadcast.operators.features import Vocabulary
 
 # Model inputs known when an incident is first reported, before the vehicle columns.
@@ -41,15 +45,17 @@ LOCATION_FEATURES = (
 
 # Three boosted-tree presets: sampled rows and features; the same, learning slower; deeper trees.
 CANDIDATES = {
-    "gbt_sampled": {"depth": 5, "rate": 0.1, "row_share": 0.9, "feature_share": 0.9},
-    "gbt_slow": {"depth": 5, "rate": 0.05, "row_share": 0.9, "feature_share": 0.9},
-    "gbt_deep": {"depth": 6, "rate": 0.1},
+    "gbt_sampled": {"maxDepth": 5, "stepSize": 0.5, "subsamplingRate": 0.9, "featureSubsetStrategy": "0.9"},
+    "gbt_slow": {"maxDepth": 5, "stepSize": 0.3, "subsamplingRate": 0.9, "featureSubsetStrategy": "0.9"},
+    "gbt_deep": {"maxDepth": 6, "stepSize": 0.5},
 }
-DEFAULT_ROUNDS = 300
+DEFAULT_ROUNDS = 5
 # In place of the number of classes: the label is a number to estimate.
 NUMERIC = 0
-# Most distinct labelled rows that one fit reads; they are held in one task's memory.
-MAX_TRAINING_ROWS = 200_000
+# A fit has one task per so many rows, so that small tables don't pay for many short ones.
+ROWS_PER_TASK = 50_000
+# Fits that run at the same time; each waits for short jobs most of the time.
+SIDE_BY_SIDE = 8
 
 
 def model_feature_names(vocab: Vocabulary) -> tuple[str, ...]:
@@ -92,22 +98,12 @@ class ClassModel:
     With two classes there is one set of trees, for class 1; a model of numbers has one set too."""
 
     features: tuple[str, ...]
-    medians: np.ndarray
-    heads: list[BoostedTrees]
-
-    def scores(self, rows: np.ndarray) -> np.ndarray:
-        """Score of every set of trees, one line each."""
-        filled = np.where(np.isnan(rows), self.medians, rows)
-        return np.stack([head.score(filled) for head in self.heads])
-
-    def predict(self, rows: np.ndarray) -> np.ndarray:
-        """Code of the class with the highest score; the lower code on a tie."""
-        scores = self.scores(rows)
-        return (scores[0] > 0).astype(float) if len(scores) == 1 else scores.argmax(axis=0).astype(float)
+    medians: list[float]
+    heads: list[GBTClassificationModel | GBTRegressionModel]
 
     def importances(self) -> list[tuple[str, float]]:
         """Each feature's share of the split gain, averaged over the sets of trees."""
-        shares = np.mean([head.gains / max(head.gains.sum(), 1e-12) for head in self.heads], axis=0)
+        shares = np.mean([head.featureImportances.toArray() for head in self.heads], axis=0)
         return [(name, float(share)) for name, share in zip(self.features, shares / max(shares.sum(), 1e-12))]
 
 
@@ -117,17 +113,39 @@ def class_weights(labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return counts * counts.sum() / ((per_class > 0).sum() * per_class[labels.astype(int)])
 
 
-def fit_model(rows: np.ndarray, labels: np.ndarray, counts: np.ndarray, features, classes: int, name: str, rounds: int, seed: int) -> ClassModel:
-    """Fit one candidate on rows that each stand for ``counts`` equal ones. ``classes`` is
-    ``NUMERIC`` where the labels are numbers."""
-    medians = np.nan_to_num(np.array([np.median(column[~np.isnan(column)]) if (~np.isnan(column)).any() else 0.0 for column in rows.T]))
-    filled = np.where(np.isnan(rows), medians, rows)
+def _vector(features: tuple[str, ...], medians: list[float]) -> Column:
+    filled = [F.coalesce(F.nanvl(F.col(name).cast("double"), F.lit(None)), F.lit(median)) for name, median in zip(features, medians)]
+    return array_to_vector(F.array(*filled))
+
+
+def fit_model(groups: DataFrame, features, classes: int, name: str, rounds: int = DEFAULT_ROUNDS, seed: int = config.SEED, copies: str = "_train") -> ClassModel:
+    """Fit one candidate on rows that each stand for ``copies`` equal ones. ``classes`` is ``NUMERIC``
+    where the labels are numbers; otherwise every class weighs the same."""
+    features = tuple(features)
+    rows = groups.where(F.col(copies) > 0)
+    middle = rows.agg(*[F.percentile_approx(F.col(feature), 0.5, 10000) for feature in features]).first()
+    medians = [float(value or 0.0) for value in middle]
+    label = F.lit(0.0) if classes == NUMERIC else F.col("label")
+    sizes = rows.groupBy(label.alias("label")).agg(F.sum(copies).alias("copies"), F.count("*").alias("rows")).orderBy("label").collect()
+    if not sizes:
+        raise ValueError("no labelled rows to learn from")
+    weight = F.col(copies).cast("double")
+    if classes != NUMERIC:
+        counts = np.array([row["copies"] for row in sizes], dtype=float)
+        shares = class_weights(np.arange(len(sizes)), counts) / counts
+        weight *= F.create_map(*[F.lit(v) for row, share in zip(sizes, shares.tolist()) for v in (row["label"], share)])[F.col("label")]
+    tasks = -(-sum(row["rows"] for row in sizes) // ROWS_PER_TASK)
+    # In a fixed order, as sampling and thresholds depend on it.
+    ordered = rows.repartition(tasks, "id", "_r").sortWithinPartitions("id", "_r")
+    table = ordered.select(_vector(features, medians).alias("features"), "label", weight.alias("weight")).persist()
+    settings = {"weightCol": "weight", "maxIter": rounds, "seed": seed, **CANDIDATES[name]}
     if classes == NUMERIC:
-        return ClassModel(tuple(features), medians, [fit_trees(filled, labels, counts, trees=rounds, seed=seed, numeric=True, **CANDIDATES[name])])
-    weights = class_weights(labels, counts)
-    targets = [1] if classes <= 2 else range(classes)
-    heads = [fit_trees(filled, (labels == target).astype(float), weights, trees=rounds, seed=seed, **CANDIDATES[name]) for target in targets]
-    return ClassModel(tuple(features), medians, heads)
+        heads = [GBTRegressor(**settings).fit(table)]
+    else:
+        targets = [1] if classes <= 2 else range(classes)
+        heads = [GBTClassifier(**settings).fit(table.withColumn("label", (F.col("label") == target).cast("double"))) for target in targets]
+    table.unpersist()
+    return ClassModel(features, medians, heads)
 
 
 def weighted_f1(actual: np.ndarray, predicted: np.ndarray, counts: np.ndarray) -> float:
@@ -140,63 +158,53 @@ def weighted_f1(actual: np.ndarray, predicted: np.ndarray, counts: np.ndarray) -
     return float(total / max(counts.sum(), 1))
 
 
-def training_sample(groups: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
-    """The training rows of ``split_groups``, thinned to about ``max_rows`` by a hash of the row if there
-    are more. Test rows are never thinned: they are scored where they are."""
-    train = groups.where(F.col("_train") > 0)
-    share = min(1.0, max_rows / max(1, train.count()))
-    return train.where(F.pmod(F.xxhash64("id", "_r"), F.lit(1_000_000)) < share * 1_000_000)
-
-
-FITS = "candidate string, fold int, f1 double, model binary"
-
-
-def fit_all(sample: DataFrame, features, classes: int, rounds: int, candidates=tuple(CANDIDATES), folds: int = config.CV_FOLDS, seed: int = config.SEED) -> DataFrame:
-    """Every fit of the comparison, each in its own task: per candidate one on all rows of the sample
-    (fold -1, with the ``model``) and one per fold without that fold's rows, with the weighted
-    ``f1`` on them. ``_folds`` counts each row's copies per fold; class weights are those of the rows
-    fitted. Without folds only the models are fitted."""
-    features = list(features)
+def fit_all(
+    groups: DataFrame, features, classes: int, rounds: int, candidates=tuple(CANDIDATES), folds: int = config.CV_FOLDS, seed: int = config.SEED
+) -> tuple[dict[str, ClassModel], dict[str, list[float]]]:
+    """Every fit of the comparison on the training rows of ``split_groups``: each candidate's model, and
+    its weighted F1 on each fold by a model that was fitted without it. All rows are fitted and all
+    held-out rows are scored. Class weights are those of the rows fitted."""
 
-    def run(key, table):
-        name, fold = key[0].as_py(), key[1].as_py()
-        table = table.sort_by([("id", "ascending"), ("_r", "ascending")])
-        rows = np.stack([table.column(f).to_numpy().astype(float) for f in features], axis=1)
-        labels, counts = table.column("label").to_numpy(), table.column("_train").to_numpy().astype(float)
+    def run(fit: tuple[str, int]):
+        name, fold = fit
         if fold < 0:
-            model = fit_model(rows, labels, counts, features, classes, name, rounds, seed)
-            return pa.table({"candidate": [name], "fold": [fold], "f1": pa.array([None], pa.float64()), "model": [cloudpickle.dumps(model)]}, schema=_FITS)
-        held = np.array(table.column("_folds").to_pylist(), dtype=float)[:, fold]
-        fitted = counts > held
-        model = fit_model(rows[fitted], labels[fitted], (counts - held)[fitted], features, classes, name, rounds, seed)
-        f1 = weighted_f1(labels[held > 0], model.predict(rows[held > 0]), held[held > 0])
-        return pa.table({"candidate": [name], "fold": [fold], "f1": [f1], "model": pa.array([None], pa.binary())}, schema=_FITS)
-
-    fits = F.explode(F.array(*[F.struct(F.lit(c).alias("candidate"), F.lit(k).alias("fold")) for c in candidates for k in range(-1, folds)]))
-    copies = sample.withColumn("_fit", fits).select("_fit.candidate", "_fit.fold", "id", "_r", "label", "_train", "_folds", *features)
-    spread = copies.repartition(len(candidates) * (folds + 1), "candidate", "fold")
-    return spread.groupBy("candidate", "fold").applyInArrow(run, FITS)
-
-
-_FITS = pa.schema([("candidate", pa.string()), ("fold", pa.int32()), ("f1", pa.float64()), ("model", pa.binary())])
-
-
-def _applied(df: DataFrame, model: ClassModel, name: str, score) -> DataFrame:
-    @F.arrow_udf("double")
-    def run(*columns: pa.Array) -> pa.Array:
-        return pa.array(score(np.stack([c.to_numpy(zero_copy_only=False).astype(float) for c in columns], axis=1)))
-
-    return df.withColumn(name, run(*[F.col(f).cast("double") for f in model.features]))
+            return fit_model(groups, features, classes, name, rounds, seed)
+        parts = groups.withColumns({"_held": F.col("_folds")[fold], "_fitted": F.col("_train") - F.col("_folds")[fold]})
+        return f1_of(evaluate(parts, fit_model(parts, features, classes, name, rounds, seed, "_fitted"), "_held"))
+
+    fits = [(name, fold) for name in candidates for fold in range(-1, folds)]
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        done = dict(zip(fits, pool.map(run, fits)))
+    return {name: done[name, -1] for name in candidates}, {name: [done[name, fold] for fold in range(folds)] for name in candidates}
+
+
+def _scored(df: DataFrame, model: ClassModel) -> tuple[DataFrame, list[Column]]:
+    """``df`` with the output of every set of trees, and the score in each."""
+    df = df.withColumn("_features", _vector(model.features, model.medians))
+    scores = []
+    for i, head in enumerate(model.heads):
+        if isinstance(head, GBTRegressionModel):
+            df = head.transform(df, {head.featuresCol: "_features", head.predictionCol: f"_score{i}"})
+            scores.append(F.col(f"_score{i}"))
+        else:
+            output = {head.rawPredictionCol: f"_score{i}", head.probabilityCol: "", head.predictionCol: ""}
+            df = head.transform(df, {head.featuresCol: "_features", **output})
+            scores.append(2 * vector_to_array(F.col(f"_score{i}"))[1])  # the trees add up half the log-odds
+    return df, scores
 
 
 def class_scores(df: DataFrame, model: ClassModel) -> DataFrame:
-    """Add ``prediction``, the code of the class that the model gives each row. Works on streams too."""
-    return _applied(df, model, "prediction", model.predict)
+    """Add ``prediction``, the code of the class with the highest score, or the lower code on a tie.
+    Works on streams too."""
+    scored, scores = _scored(df, model)
+    best = F.array_position(F.array(*scores), F.array_max(F.array(*scores))) - 1 if len(scores) > 1 else scores[0] > 0
+    return scored.select(*[F.col(f"`{c}`") for c in df.columns if c != "prediction"], best.cast("double").alias("prediction"))
 
 
 def raw_scores(df: DataFrame, model: ClassModel) -> DataFrame:
     """Add ``score`` of the first set of trees: log-odds of class 1, or the estimated number."""
-    return _applied(df, model, "score", lambda rows: model.scores(rows)[0])
+    scored, scores = _scored(df, model)
+    return scored.select(*[F.col(f"`{c}`") for c in df.columns if c != "score"], scores[0].alias("score"))
 
 
 def f1_of(confusion: DataFrame) -> float:

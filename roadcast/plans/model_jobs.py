@@ -8,7 +8,6 @@ from dataclasses import dataclass
 import statistics
 import uuid
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ from roadcast.session import cut_lineage, input_state, job_dir, table_path
 
 # Version of the saved training outputs; part of the bundle folder's key, so a
 # changed training procedure never reuses an older bundle.
-BUNDLE_FORMAT = 6
+BUNDLE_FORMAT = 7
 
 
 def labelled_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,10 +138,7 @@ def train_all(spark: SparkSession, data_dir: str, rounds: int = training.DEFAULT
     data = training_data(spark, data_dir, seed)
     k = len(data.classes)
     candidates = tuple(training.CANDIDATES)
-    sample = training.training_sample(data.groups)
-    done = training.fit_all(sample, data.features, k, rounds, candidates, folds, seed).collect()
-    fits = {row["candidate"]: cloudpickle.loads(row["model"]) for row in done if row["model"]}
-    cv = {name: [row["f1"] for row in sorted(done, key=lambda r: r["fold"]) if row["candidate"] == name and row["fold"] >= 0] for name in candidates}
+    fits, cv = training.fit_all(data.groups, data.features, k, rounds, candidates, folds, seed)
     rows, confusions = [], {}
     for name, fitted in fits.items():
         conf = cut_lineage(training.evaluate(data.groups, fitted, "_test"))
@@ -268,13 +264,12 @@ def feature_ablation(spark: SparkSession, data_dir: str, rounds: int = training.
     table = table.withColumn("_label_text", F.col("target_high_priority").cast("string"))
     groups = training.collapse_rows(table, names, "target_high_priority", "_label_text", seed=seed)
     groups = cut_lineage(training.split_groups(groups))
-    sample = training.training_sample(groups)
     sets = {"all": names, "without_location": [n for n in names if n not in training.LOCATION_FEATURES]}
 
     def run(item):
         set_name, cols = item
-        (row,) = training.fit_all(sample, cols, 2, rounds, ("gbt_deep",), 0, seed).collect()
-        return set_name, len(cols), training.f1_of(training.evaluate(groups, cloudpickle.loads(row["model"]), "_test"))
+        model = training.fit_model(groups, cols, 2, "gbt_deep", rounds, seed)
+        return set_name, len(cols), training.f1_of(training.evaluate(groups, model, "_test"))
 
     with ThreadPoolExecutor(max_workers=len(sets)) as pool:
         results = list(pool.map(run, sets.items()))

@@ -11,7 +11,6 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,10 +50,7 @@ def learn(known: DataFrame, labelled: DataFrame, label: str, classes: int, round
     bundle = Bundle(None, names, CLASSES if classes == len(CLASSES) else (), fitted, codes, None, None, {"seed": seed, "rounds": rounds})
     rows = featured(labelled, bundle, label).withColumn("_stratum", F.lit(""))
     groups = cut_lineage(training.split_groups(training.collapse_rows(rows, list(names), label, "_stratum", seed=seed), 0.0))
-    fits = training.fit_all(training.training_sample(groups), names, classes, rounds, (PRESET,), 0, seed).collect()
-    if not fits:
-        raise ValueError(f"no rows with {label} to learn from")
-    bundle.model = cloudpickle.loads(fits[0]["model"])
+    bundle.model = training.fit_model(groups, names, classes, PRESET, rounds, seed)
     medians = [(name, place, float(value)) for place, (name, value) in enumerate(zip(names, bundle.model.medians), 1)]
     bundle.medians = spark.createDataFrame(medians, "feature string, position int, median double")
     bundle.centroids = corridor_centroids(known)

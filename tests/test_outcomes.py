@@ -12,7 +12,7 @@ from roadcast.operators.drift import monthly_drift
 from roadcast.plans import outcome_jobs
 from roadcast.session import fresh_dir
 
-ROUNDS = 20  # enough to tell a trained model from none
+ROUNDS = 4  # enough to tell a trained model from none
 
 
 def test_monthly_drift_by_hand(spark):
