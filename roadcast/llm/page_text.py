@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadcast.operators.boosting import BoostedTrees, fit_trees
+from roadcast.llm.trees import BoostedTrees, fit_trees
 
-TRAINING_PAGES = 800
+TRAINING_PAGES = 1200
 BATCH_NODES = 20_000
 #: Log-odds against each branch that starts an article or is removed from the one around it.
 BRANCH_COST = 1.0
@@ -225,8 +225,14 @@ class Page:
             outside[up] += max(outside[node], inside[node] - BRANCH_COST)
             inside[up] += max(inside[node], -BRANCH_COST)
         enters = [i > o + BRANCH_COST for i, o in zip(inside, outside)]
-        if not self._labels(enters, inside)[1] and max(inside) > 0:
-            enters[inside.index(max(inside))] = True  # one article is expected and costs nothing
+        written = {node for node, text in self.pieces if text and not text.isspace()}
+        if written and not self._labels(enters, inside)[1]:
+            # One article is expected and costs nothing: the likeliest branch with text of its own in it.
+            for node in sorted(written, reverse=True):
+                while self.parent[node] >= 0 and self.parent[node] not in written:
+                    node = self.parent[node]
+                    written.add(node)
+            enters[max(sorted(written), key=inside.__getitem__)] = True
         return self._labels(enters, inside)[0]
 
     def _labels(self, enters: list[bool], inside: list[float]) -> tuple[list[bool], int]:
@@ -320,7 +326,34 @@ class _Layout:
             return self.named("nav div", "breadcrumb menu pager toolbar", self.menu())
         return self.named("div section aside", "related promo related-posts", f"<h2>{self.words(1, 4)}</h2>{self.menu()}")
 
+    def plain_article(self) -> str:
+        """An article of one or two paragraphs, or of lines in the element around them, without much markup."""
+        heading = f"<h1>{self.words(2, 10)}</h1>" if self.dice.random() < 0.4 else ""
+        longest = self.dice.choice([60, 150, 400])
+        if self.dice.random() < 0.35:
+            text = self.dice.choice(["<br>", "<br><br>", "<br/>\n"]).join(self.words(10, longest) for _ in range(self.dice.randint(1, 6)))
+        else:
+            text = "".join(f"<p>{self.words(15, longest)}</p>" for _ in range(self.dice.choice([1, 1, 1, 2])))
+        name = self.dice.choice(["", "", ' id="content"', ' class="content"', ' class="text"', ' class="post hentry"', ' class="entry-content"', ' id="main"'])
+        start, end = self.dice.choice([("<article>", "</article>"), ("<main>", "</main>"), *[(f"<div{name}>", "</div>")] * 4])
+        whole = f"{start}{heading}{text}{end}"
+        if self.dice.random() < 0.3:
+            whole = f"<div{name}>{whole}</div>"
+        return re.sub(r"<(?!br)(\w+)", r"<\1 data-article", whole)
+
+    def table_page(self) -> str:
+        """Menu and article side by side in the cells of a table."""
+        text = "".join(f"<p>{self.words(15, 200)}</p>" for _ in range(self.dice.choice([1, 1, 2, 5])))
+        if self.dice.random() < 0.3:
+            text = self.words(20, 300)
+        heading = f"<h1>{self.words(2, 10)}</h1>" if self.dice.random() < 0.4 else ""
+        article = re.sub(r"<(\w+)", r"<\1 data-article", f"<td>{heading}{text}</td>")
+        cells = f"<td>{self.menu()}</td>{article}" + f"<td>{self.menu()}</td>" * (self.dice.random() < 0.3)
+        return f"<html><body><table><tr>{cells}</tr></table></body></html>"
+
     def article(self) -> str:
+        if self.dice.random() < 0.3:
+            return self.plain_article()
         parts = [f"<h1>{self.words(3, 12)}</h1>"] if self.dice.random() < 0.8 else []
         if self.dice.random() < 0.2:  # a short one
             parts.append(f"<p>{self.words(1, 12)}</p>")
@@ -350,6 +383,8 @@ class _Layout:
         def some(limit: int) -> str:
             return "".join(self.clutter() for _ in range(self.dice.randint(0, limit)))
 
+        if self.dice.random() < 0.06:
+            return self.table_page()
         top = self.named("nav header header div", "header menu nav navigation", self.words(1, 4) * self.dice.randint(0, 1) + self.menu())
         foot = self.named("footer footer div", "footer copyright", self.words(2, 30) + self.menu() * self.dice.randint(0, 1))
         if self.dice.random() < 0.1:  # nothing but the article
