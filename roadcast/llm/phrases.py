@@ -30,11 +30,13 @@ ABSORBED_PERCENT = 80
 TOP = 2000
 NO_LANGUAGE = "und"
 PHRASE_BREAKS = b".,;:!?\n\v\f\r"
-#: Size of the bitmap of frequent fingerprints: 16 MB. A fuller bitmap lets more rare runs through to the
+#: Size of the bitmap of frequent fingerprints: 8 MB. A fuller bitmap lets more rare runs through to the
 #: exact counts, which drop them.
-FILTER_BITS = 1 << 27
-#: Fingerprints counted together in a task.
-COUNTED_TOGETHER = 1 << 22
+FILTER_BITS = 1 << 26
+#: Fingerprints counted together in a task, and phrases.
+COUNTED_TOGETHER, READ_TOGETHER = 1 << 21, 1 << 18
+#: Fingerprints are shuffled by their part, many in one row, and added up one part at a time.
+PARTS = 1 << 15
 
 
 def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,11 +91,18 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, B
             yield batch.slice(block.first, len(block)), block, Runs(hasher, breaks, block, seeds[block.first : block.first + len(block)])
 
 
-def _count_fingerprints(size: int, shorter: np.ndarray | None):
-    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-        prints, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(counts)], ["print", "n"])
+def _packed(prints: np.ndarray, most: int) -> pa.RecordBatch:
+    """One row for each part of the fingerprints: 32 bits of each, and its number up to ``most``."""
+    keys = (prints >> np.uint64(32)) % np.uint64(PARTS) << np.uint64(32) | prints & np.uint64(0xFFFFFFFF)
+    keys, counts = np.unique(keys, return_counts=True)
+    parts, starts = np.unique(keys >> np.uint64(32), return_index=True)
+    offsets = pa.py_buffer((np.append(starts, len(keys)) * 4).astype(np.int32))
+    values = (keys.astype(np.uint32), np.minimum(counts, most).astype(np.uint32))
+    lists = [pa.BinaryArray.from_buffers(pa.binary(), len(parts), [None, offsets, pa.py_buffer(v)]) for v in values]
+    return pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), *lists], ["part", "prints", "counts"])
 
+
+def _count_fingerprints(size: int, shorter: np.ndarray | None, most: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, waiting = [], 0
         for _, _, runs in _runs(batches):
@@ -106,74 +115,111 @@ def _count_fingerprints(size: int, shorter: np.ndarray | None):
             held.append(prints)
             waiting += len(prints)
             if waiting >= COUNTED_TOGETHER:
-                yield counted(held)
+                yield _packed(np.concatenate(held), most)
                 held, waiting = [], 0
-        if held:
-            yield counted(held)
+        if waiting:
+            yield _packed(np.concatenate(held), most)
+
+    return run
+
+
+def _add_up(min_count: int):
+    """The bitmap positions of fingerprints that reach ``min_count``, from rows in order of part."""
+
+    def frequent(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order].astype(np.int64)
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+        enough = np.add.reduceat(counts, starts) >= min_count if len(starts) else starts > 0
+        return pa.RecordBatch.from_arrays([pa.array((keys[starts][enough] & (FILTER_BITS - 1)) + 1)], ["bit"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        for batch in batches:
+            sizes = pc.binary_length(batch.column(1)).to_numpy() // 4
+            new = [np.frombuffer(b"".join(column.to_pylist()), np.uint32) for column in batch.columns[1:]]
+            part = np.repeat(batch.column(0).to_numpy().astype(np.int64), sizes) << 32
+            keys, counts = np.concatenate((keys, part | new[0])), np.concatenate((counts, new[1]))
+            ended = keys >> 32 < keys[-1] >> 32 if len(keys) else keys > 0
+            yield frequent(keys[ended], counts[ended])
+            keys, counts = keys[~ended], counts[~ended]
+        yield frequent(keys, counts)
 
     return run
 
 
 def frequent_fingerprints(texts: DataFrame, size: int, min_count: int, shorter: np.ndarray | None) -> np.ndarray:
     """Bitmap of the fingerprints that ``min_count`` runs of ``size`` words have."""
-    counts = texts.mapInArrow(_count_fingerprints(size, shorter), "print: long, n: long").groupBy("print").agg(F.sum("n").alias("n"))
-    bit = F.col("print").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
-    parts = counts.where(F.col("n") >= min_count).groupBy(F.bitmap_bucket_number(bit).alias("part"))
+    packed = texts.mapInArrow(_count_fingerprints(size, shorter, min_count), "part: int, prints: binary, counts: binary")
+    bits = packed.repartition("part").sortWithinPartitions("part").mapInArrow(_add_up(min_count), "bit: long")
+    pieces = bits.groupBy(F.bitmap_bucket_number("bit").alias("piece")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
     bitmap = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
-    for row in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect():
-        bitmap[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    for row in pieces.collect():
+        bitmap[row["piece"] - 1] = np.frombuffer(row["bits"], np.uint8)
     return bitmap.reshape(-1)
 
 
-def _read_phrases(bitmaps: list):
-    """Text, number and one place of all runs with a frequent fingerprint, and each language's words."""
+def _phrases_of(rows: pa.RecordBatch, block: Block, runs: Runs, bitmaps: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Text, number and one place of the frequent runs of a block, and the number of words of each text."""
+    lower, folded, _ = _tables()
+    found = runs.words
+    offsets = np.concatenate(([0], np.cumsum(found.ends - found.starts))).astype(np.int32)
+    letters = lower[block.data[folded[block.data] != 0]]
+    words = pa.StringArray.from_buffers(len(found.starts), pa.py_buffer(offsets), pa.py_buffer(letters))
+    codes = words.dictionary_encode().indices.to_numpy()
+
+    def batch(size: int, text: np.ndarray, phrase: pa.Array, n: np.ndarray, word: np.ndarray) -> pa.RecordBatch:
+        columns = [rows.column(0).take(pa.array(text)), pa.array(np.full(len(text), size, np.int32)), phrase, pa.array(n)]
+        return pa.RecordBatch.from_arrays([*columns, rows.column(2).take(pa.array(text)), pa.array(word)], ["lang", "size", "phrase", "n", "doc_id", "word"])
+
+    yield batch(0, np.arange(len(block)), pa.array([""] * len(block), pa.string()), np.diff(found.bounds), np.zeros(len(block), np.int64))
+    for size, bitmap in enumerate(bitmaps, 1):
+        first, prints = runs.of(size)
+        chosen = _is_set(bitmap, prints)
+        first = first[chosen]
+        _, example, group, counts = np.unique(prints[chosen], return_index=True, return_inverse=True, return_counts=True)
+        example = first[example]
+        differs = np.zeros(len(first), bool)
+        for step in range(size):
+            differs |= codes[first + step] != codes[example[group] + step]
+        np.subtract.at(counts, group[differs], 1)
+        example, counts = np.concatenate((example, first[differs])), np.concatenate((counts, np.ones(differs.sum(), np.int64)))
+        parts = [words.take(pa.array(example + step)) for step in range(size)]
+        text = runs.text[example]
+        yield batch(size, text, pc.binary_join_element_wise(*parts, " "), counts, example - found.bounds[text])
+
+
+def _read_phrases(bitmaps: list[np.ndarray]):
+    def counted(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = pa.Table.from_batches(held).group_by(["lang", "size", "phrase"], use_threads=False)
+        sums = groups.aggregate([("n", "sum"), ("doc_id", "first"), ("word", "first")])
+        return iter(sums.select(["lang", "size", "phrase", "n_sum", "doc_id_first", "word_first"]).rename_columns(held[0].schema.names).to_batches())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lower, folded, _ = _tables()
+        held, waiting = [], 0
         for rows, block, runs in _runs(batches):
-            found = runs.words
-            offsets = np.concatenate(([0], np.cumsum(found.ends - found.starts))).astype(np.int32)
-            letters = lower[block.data[folded[block.data] != 0]]
-            words = pa.StringArray.from_buffers(len(found.starts), pa.py_buffer(offsets), pa.py_buffer(letters))
-            codes = words.dictionary_encode().indices.to_numpy()
-            languages = rows.column(0)
-
-            def batch(size: int, text: np.ndarray, phrase: pa.Array, n: np.ndarray, word: np.ndarray) -> pa.RecordBatch:
-                place = pa.StructArray.from_arrays([rows.column(2).take(pa.array(text)), pa.array(word)], ["doc_id", "word"])
-                sizes = pa.array(np.full(len(text), size, np.int32))
-                return pa.RecordBatch.from_arrays([languages.take(pa.array(text)), sizes, phrase, pa.array(n), place], ["lang", "size", "phrase", "n", "place"])
-
-            totals = np.diff(found.bounds)
-            yield batch(0, np.arange(len(block)), pa.array([""] * len(block), pa.string()), totals, np.zeros(len(block), np.int64))
-            for size, bitmap in enumerate(bitmaps, 1):
-                first, prints = runs.of(size)
-                chosen = _is_set(bitmap, prints)
-                first = first[chosen]
-                _, example, group, counts = np.unique(prints[chosen], return_index=True, return_inverse=True, return_counts=True)
-                example = first[example]
-                differs = np.zeros(len(first), bool)
-                for step in range(size):
-                    differs |= codes[first + step] != codes[example[group] + step]
-                np.subtract.at(counts, group[differs], 1)
-                example, counts = np.concatenate((example, first[differs])), np.concatenate((counts, np.ones(differs.sum(), np.int64)))
-                parts = [words.take(pa.array(example + step)) for step in range(size)]
-                phrase = pc.binary_join_element_wise(*parts, " ")
-                text = runs.text[example]
-                yield batch(size, text, phrase, counts, example - found.bounds[text])
+            for batch in _phrases_of(rows, block, runs, bitmaps):
+                held.append(batch)
+                waiting += len(batch)
+            if waiting >= READ_TOGETHER:
+                yield from counted(held)
+                held, waiting = [], 0
+        if held:
+            yield from counted(held)
 
     return run
 
 
 def count_phrases(documents: DataFrame, id_column: str, text_column: str, lang_column: str, min_count: int, max_words: int) -> DataFrame:
-    """``lang``, ``size``, ``phrase``, ``n`` and one ``place`` (document and word number) of every run of up
+    """``lang``, ``size``, ``phrase``, ``n`` and one place (``doc_id`` and ``word`` number) of every run of up
     to ``max_words`` words that occurs ``min_count`` times in its language. Size 0 has all words' number."""
     texts = documents.select(F.coalesce(F.col(lang_column).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_column).alias("text"), F.col(id_column).alias("id"))
     bitmaps = []
     for size in range(1, max_words + 1):
         bitmaps.append(frequent_fingerprints(texts, size, min_count, bitmaps[-1] if bitmaps else None))
     id_type = texts.schema["id"].dataType.simpleString()
-    found = texts.mapInArrow(_read_phrases(bitmaps), f"lang: string, size: int, phrase: string, n: long, place: struct<doc_id: {id_type}, word: long>")
-    counts = found.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"), F.min("place").alias("place"))
+    found = texts.mapInArrow(_read_phrases(bitmaps), f"lang: string, size: int, phrase: string, n: long, doc_id: {id_type}, word: long")
+    counts = found.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"), F.first("doc_id").alias("doc_id"), F.first("word").alias("word"))
     return cut_lineage(counts.where((F.col("size") == 0) | (F.col("n") >= min_count)))
 
 
@@ -204,7 +250,7 @@ def mine_phrases(
     counts = count_phrases(documents, id_column, text_column, lang_column, min_count, max_words)
     known = counts.where("size > 0").select("lang", "phrase", "n")
     words = F.split("phrase", " ")
-    candidates = counts.where("size > 1").select("lang", "phrase", "size", F.col("n").alias("a"), "place", words.alias("words"))
+    candidates = counts.where("size > 1").select("lang", "phrase", "size", F.col("n").alias("a"), "doc_id", "word", words.alias("words"))
 
     def joined(start: Column, length: Column) -> Column:
         return F.array_join(F.slice("words", start, length), " ")
@@ -228,5 +274,5 @@ def mine_phrases(
     ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     totals = counts.where("size = 0").select("lang", "n")
     return ranked.join(totals, "lang").select(
-        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score", "place.doc_id", "place.word"
+        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score", "doc_id", "word"
     )
