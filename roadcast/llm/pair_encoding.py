@@ -8,8 +8,8 @@ as pairs are met. Where a token does not fit, the next shorter one that begins t
 tried, and where none is left the last token is taken back. A position given up is never
 tried again, as the tokens before it are the only ones that can end there.
 
-All different words of some megabytes of text go through these steps together, as array
-operations. The vocabulary is a file of the ``tokenizers`` library, whose own normaliser and
+All new words of some megabytes of text go through these steps together, as array
+operations; words met before are looked up. The vocabulary is a file of the ``tokenizers`` library, whose own normaliser and
 word splitter prepare the words.
 """
 
@@ -19,6 +19,7 @@ import json
 import string
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import ahocorasick
 import numpy as np
@@ -31,9 +32,9 @@ from tokenizers import Tokenizer
 
 WHITE_SPACE = " \t\n\v\f\r"
 #: Texts encoded together, in bytes.
-SLICE_BYTES = 1 << 24
-#: Entries after which the table of token pairs starts anew, so that it stays small.
-MAX_PAIRS = 1 << 20
+SLICE_BYTES = 1 << 22
+#: Entries after which the tables of token pairs and of known words start anew, so that they stay small.
+MAX_KNOWN = 1 << 19
 NEVER = 1 << 62
 #: Follows every word in the automaton's input; tokens that end a word include it.
 WORD_END = "\0"
@@ -69,6 +70,7 @@ class PairEncoder:
             self._ascii_words = regex.compile(file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self._read_merges(model, suffix)
         self._compatible: dict[int, bool] = {}
+        self._forget_words()
 
     def _read_merges(self, model: dict, suffix: str) -> None:
         """Fill the automaton with every token that merging can produce."""
@@ -119,7 +121,7 @@ class PairEncoder:
     def _fits(self, pair: int) -> bool:
         known = self._compatible.get(pair)
         if known is None:
-            if len(self._compatible) >= MAX_PAIRS:
+            if len(self._compatible) >= MAX_KNOWN:
                 self._compatible.clear()
             known = self._compatible[pair] = self._first_crossing(pair >> 32, pair & 0xFFFFFFFF) == NEVER
         return known
@@ -135,13 +137,15 @@ class PairEncoder:
         text = "".join([word + WORD_END for word in words])
         stops = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
         longest = np.full(len(text) + 1, -1)
-        found = np.fromiter(self.automaton.iter(text), np.dtype((np.int64, 2)))
+        found = np.fromiter(chain.from_iterable(self.automaton.iter(text)), np.int64).reshape(-1, 2)
         longest[found[:, 0] + 1 - self.length[found[:, 1]]] = found[:, 1]  # the last one written is the longest
 
         chosen, before = np.full(len(text) + 1, -1), np.full(len(text) + 1, -1)  # by position: its token, the last token's position
         used, given_up = np.zeros(len(text) + 1, bool), np.zeros(len(text) + 1, bool)
         at = np.concatenate(([0], stops))[:-1]
-        stop, token, last = stops, longest[at], np.full(len(at), -1)
+        filled = stops - at > 1
+        at, stop = at[filled], stops[filled]
+        token, last = longest[at], np.full(len(at), -1)
         while len(at):
             stuck = token < 0
             if stuck.any():
@@ -187,6 +191,27 @@ class PairEncoder:
                 current.append(word)
         return words
 
+    def _forget_words(self) -> None:
+        self._numbers: dict[str | int, int] = {}
+        self._tokens, self._sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
+
+    def _known_tokens(self, split: list[list[str | int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of each word, and where every number's tokens begin and how many they are.
+        Words without a number get the next one and are encoded."""
+        if len(self._numbers) >= MAX_KNOWN:
+            self._forget_words()
+        numbers, known = self._numbers, len(self._numbers)
+        word_of = np.fromiter((numbers.setdefault(word, len(numbers)) for words in split for word in words), np.int64)
+        new = list(islice(reversed(numbers), len(numbers) - known))[::-1]
+        # A special token stands in the list of words as an empty word, and is put in afterwards.
+        tokens, sizes = self.encode_words([word if isinstance(word, str) else "" for word in new])
+        special = [i for i, word in enumerate(new) if not isinstance(word, str)]
+        tokens = np.insert(tokens, np.cumsum(sizes)[special], [new[i] for i in special]) if special else tokens
+        sizes[special] = 1
+        self._tokens = np.concatenate((self._tokens, tokens.astype(np.int32)))
+        self._sizes = np.concatenate((self._sizes, sizes))
+        return word_of, np.cumsum(self._sizes) - self._sizes, self._sizes
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Token ids of every text; each different word of a slice is encoded once."""
         parts = [self._encode_slice(part) for part in slices(texts)]
@@ -196,21 +221,13 @@ class PairEncoder:
         runs = pc.split_pattern_regex(texts, f"[{WHITE_SPACE}]+")
         coded = runs.flatten().dictionary_encode()
         split = self.split_runs(coded.dictionary.to_pylist())
-        numbers: dict[str | int, int] = {}
-        word_of = np.fromiter((numbers.setdefault(word, len(numbers)) for words in split for word in words), np.int64)
-        plain = [word for word in numbers if isinstance(word, str)]
-        special = [word for word in numbers if not isinstance(word, str)]
-        tokens, sizes = self.encode_words(plain)
-        tokens, sizes = np.concatenate((tokens, np.array(special, np.int64))), np.concatenate((sizes, np.ones(len(special), np.int64)))
-        place = np.empty(len(numbers), np.int64)
-        place[[numbers[word] for word in plain + special]] = np.arange(len(numbers))
-
-        at, bounds = spread(np.cumsum(sizes) - sizes, sizes, place[word_of])  # tokens of the different runs
+        word_of, starts, sizes = self._known_tokens(split)
+        at, bounds = spread(starts, sizes, word_of)  # tokens of the different runs
         run_words = np.fromiter(map(len, split), np.int64, len(split))
         run_bounds = bounds[np.concatenate(([0], np.cumsum(run_words)))]
         places, ends = spread(run_bounds[:-1], np.diff(run_bounds), coded.indices.to_numpy())
         offsets = runs.offsets.to_numpy()
-        return pa.ListArray.from_arrays(pa.array(ends[offsets - offsets[0]].astype(np.int32)), pa.array(tokens[at[places]].astype(np.int32)))
+        return pa.ListArray.from_arrays(pa.array(ends[offsets - offsets[0]].astype(np.int32)), pa.array(self._tokens[at[places]]))
 
 
 class TokenTexts:
