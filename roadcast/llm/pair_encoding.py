@@ -34,7 +34,7 @@ WHITE_SPACE = " \t\n\v\f\r"
 #: Texts encoded together, in bytes.
 SLICE_BYTES = 1 << 22
 #: Entries after which the tables of token pairs and of known words start anew, so that they stay small.
-MAX_KNOWN = 1 << 19
+MAX_KNOWN = 1 << 17
 NEVER = 1 << 62
 #: Follows every word in the automaton's input; tokens that end a word include it.
 WORD_END = "\0"
