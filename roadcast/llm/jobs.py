@@ -26,7 +26,7 @@ from roadcast.llm import (
     quality,
     secret_scan,
 )
-from roadcast.session import read_table
+from roadcast.session import job_dir, read_table
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +94,10 @@ def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credentials in every document: numbers of findings by kind, and all spans."""
-    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+    """Credentials in every document: numbers of findings by kind, and all spans. The ledger of a data
+    folder is kept below the checkpoint folder, so a second run scans only texts that are new."""
+    ledger = job_dir(spark, "secret_ledger", data_dir)
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"), ledger)
 
     def of(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")

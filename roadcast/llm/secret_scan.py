@@ -8,25 +8,28 @@ document that carries the text.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadcast.llm.crowded import crowded_keys, spread_join
 from roadcast.session import cut_lineage
 
 
 @dataclass(frozen=True)
 class Rule:
     """Leftmost non-overlapping matches of ``pattern``; a match counts if its ``group``
-    has at least ``least`` characters. Raise ``version`` whenever a rule changes."""
+    has at least ``least`` characters. Every match contains one of ``marks``, if there are any, so
+    texts without them need no search. Raise ``version`` whenever a rule changes."""
 
     kind: str
     pattern: str
     group: int = 0
     least: int = 1
     version: int = 1
+    marks: tuple[str, ...] = ()
 
 
 #: In the order in which spans with the same start are listed.
@@ -37,26 +40,33 @@ RULES = (
         group=2,
         least=12,
     ),
-    Rule("access", r"AKIA[A-Z0-9]{14,}"),
+    Rule("access", r"AKIA[A-Z0-9]{14,}", marks=("AKIA",)),
     Rule("hex", r"[0-9a-f]{16,}"),
     # Up to the end marker, whatever stands between, but not beyond the next key. Without an end
-    # marker: header lines, then all that can be key text, also with line breaks written as \n.
+    # marker: header lines and runs of key text, also with line breaks written as \n. Words that
+    # follow are shorter than such runs and stay.
     Rule(
         "private_key",
         r"-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
         r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
-        r"|(?:(?:\s|\\[nr]){0,8}[A-Z][A-Za-z-]{0,40}: [^\r\n\\]{0,200}){0,8}[A-Za-z0-9+/=\s\\]*)",
-        version=2,
+        r"|(?:(?:\s|\\[nr]){0,8}[A-Z][A-Za-z-]{0,40}: [^\r\n\\]{0,200}){0,8}"
+        r"(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{24,}+)++(?:(?:\s|\\[nr])++[A-Za-z0-9+/]{1,23}+={1,2}+)?+(?:\s|\\[nr])*+"
+        r"|)",
+        version=3,
+        marks=("PRIVATE KEY",),
     ),
     Rule(
         "service",
         r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}"
         r"|eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}",
+        marks=("ghp_", "gho_", "ghu_", "ghs_", "ghr_", "xox", "eyJ"),
     ),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
 LEDGER_SCHEMA = "blob string, kind string, version int, spans array<struct<start: long, end: long>>"
+#: Texts are cut into pieces of so many characters to reach any place in them quickly.
+PIECE = 2048
 
 
 def content_address(text: Column) -> Column:
@@ -64,9 +74,21 @@ def content_address(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
 
 
-def _measure(rule: Rule) -> Callable[[Column], Column]:
-    """Length of the part of a match that the rule sets a least length for."""
-    return lambda hit: F.char_length(F.regexp_extract(hit, rule.pattern, rule.group))
+def _pieces(rule: Rule) -> Column:
+    """The gaps before, between and after the matches of a rule, each with the match after it: its
+    length, and that of the part for which the rule sets a least length."""
+    gaps = F.transform(F.split("text", rule.pattern, -1), F.char_length)
+    hits = F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(0))
+    sizes = F.transform(hits, F.char_length)
+    values = F.transform(hits, lambda hit: F.char_length(F.regexp_extract(hit, rule.pattern, rule.group))) if rule.group else sizes
+    found = F.arrays_zip(gaps.alias("gap"), sizes.alias("hit"), values.alias("value"))
+    if not rule.marks:
+        return found
+    marked = F.lit(False)
+    for mark in rule.marks:
+        marked |= F.contains("text", F.lit(mark))
+    nothing = F.lit(None).cast("int")
+    return F.when(marked, found).otherwise(F.array(F.struct(F.lit(0).alias("gap"), nothing.alias("hit"), nothing.alias("value"))))
 
 
 def scan(blobs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -78,14 +100,9 @@ def scan(blobs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """
     scans = []
     for rule in rules:
-        pattern = F.lit(rule.pattern)
-        gaps = F.transform(F.split("text", rule.pattern, -1), F.char_length)
-        hits = F.regexp_extract_all("text", pattern, F.lit(0))
-        sizes = F.transform(hits, F.char_length)
-        found = F.arrays_zip(gaps.alias("gap"), sizes.alias("hit"), F.transform(hits, _measure(rule)).alias("value"))
         unseen = ~F.array_contains("seen", f"{rule.kind}:{rule.version}")
         entry = F.struct(
-            F.lit(rule.kind).alias("kind"), F.lit(rule.version).alias("version"), F.lit(rule.least).alias("least"), found.alias("found")
+            F.lit(rule.kind).alias("kind"), F.lit(rule.version).alias("version"), F.lit(rule.least).alias("least"), _pieces(rule).alias("found")
         )
         scans.append(F.when(unseen, entry))
     entries = blobs.select("blob", F.explode(F.array(*scans)).alias("e")).where("e is not null")
@@ -111,18 +128,42 @@ def update_ledger(documents: DataFrame, ledger: DataFrame | None = None, text_co
     return scan(blobs, rules)
 
 
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The ledger stored at ``path``, empty before the first scan."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:  # nothing stored yet
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+
+
+def _whole_ledger(documents: DataFrame, ledger: DataFrame | str | None, text_column: str, rules: tuple[Rule, ...]) -> DataFrame:
+    """``ledger`` with the findings of all ``documents``. One given as a path is extended there."""
+    if isinstance(ledger, str):
+        spark = documents.sparkSession
+        update_ledger(documents, read_ledger(spark, ledger), text_column, rules).write.mode("append").parquet(ledger)
+        return spark.read.parquet(ledger)
+    new = cut_lineage(update_ledger(documents, ledger, text_column, rules))
+    return new if ledger is None else ledger.select(new.columns).union(new)
+
+
+def _current_spans(ledger: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """One row per span of the current rule versions; ``rank`` is the place of the rule. Entries that
+    two scans added at the same time count once."""
+    rank = F.create_map(*[F.lit(v) for i, rule in enumerate(rules) for v in (f"{rule.kind}:{rule.version}", i)])
+    known = ledger.where(F.size("spans") > 0).withColumn("rank", rank[F.concat_ws(":", "kind", "version")]).where("rank is not null")
+    return known.select("blob", "kind", "rank", F.explode("spans").alias("s")).select("blob", "kind", "rank", "s.start", "s.end")
+
+
 def spans_by_text(ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``(blob, spans)`` for texts with findings: all spans of the current rule versions by
     start, then in the order of ``rules``; ``rank`` is that order."""
-    rank = F.create_map(*[F.lit(v) for i, rule in enumerate(rules) for v in (f"{rule.kind}:{rule.version}", i)])
-    found = ledger.select("blob", "kind", rank[F.concat_ws(":", "kind", "version")].alias("rank"), F.explode("spans").alias("s"))
-    span = F.struct(F.col("s.start").alias("start"), "rank", F.col("s.end").alias("end"), "kind")
-    return found.where("rank is not null").groupBy("blob").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    span = F.struct("start", "rank", "end", "kind")
+    return _current_spans(ledger, rules).groupBy("blob").agg(F.sort_array(F.collect_set(span)).alias("spans"))
 
 
 def find_secrets(
     documents: DataFrame,
-    ledger: DataFrame | None = None,
+    ledger: DataFrame | str | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
     rules: tuple[Rule, ...] = RULES,
@@ -130,14 +171,19 @@ def find_secrets(
     """``(doc_id, spans)`` for every row of ``documents``: an array of ``start``, ``rank``,
     ``end`` and ``kind``, in characters, the end exclusive; empty where nothing was found.
 
+    ``ledger`` holds earlier findings. Given as the path of a stored one, it is created or extended
+    there, so that the next call scans only texts and rules that are new.
+
     A null text reads as empty. Repeated rows each get their findings. An empty table gives
     an empty result.
     """
-    new = cut_lineage(update_ledger(documents, ledger, text_column, rules))
-    spans = spans_by_text(new if ledger is None else ledger.select(new.columns).union(new), rules)
-    addressed = documents.select(F.col(id_column).alias("doc_id"), content_address(F.col(text_column)).alias("blob"))
+    spans = spans_by_text(_whole_ledger(documents, ledger, text_column, rules), rules)
+    addressed = cut_lineage(documents.select(F.col(id_column).alias("doc_id"), content_address(F.col(text_column)).alias("key")))
+    crowded = crowded_keys(addressed.select("key"))
+    rows = addressed.withColumnRenamed("key", "address")
+    joined = spread_join(rows, F.col("address"), F.xxhash64("doc_id"), spans.withColumnRenamed("blob", "key"), crowded)
     none = F.array().cast("array<struct<start: bigint, rank: int, end: bigint, kind: string>>")
-    return addressed.join(spans, "blob", "left").select("doc_id", F.coalesce("spans", none).alias("spans"))
+    return joined.select("doc_id", F.coalesce("spans", none).alias("spans"))
 
 
 def span_list(spans: Column) -> Column:
@@ -145,23 +191,49 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def mask_secrets(documents: DataFrame, ledger: DataFrame | None = None, text_column: str = "text", mask: str = "[SECRET]", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def _clean_ranges(ledger: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """``key`` (a text's address), ``__ranges`` before and between its findings, and ``__last``, where
+    the last finding ends. Touching or overlapping findings have no range between them."""
+    earlier = Window.partitionBy("blob").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    reached = _current_spans(ledger, rules).withColumn("done", F.max("end").over(earlier))
+    apart = F.col("done").isNull() | (F.col("start") > F.col("done"))
+    between = F.when(apart, F.struct(F.coalesce("done", F.lit(0)).alias("start"), F.col("start").alias("end")))
+    ranges = F.sort_array(F.collect_list(between)).alias("__ranges")
+    return reached.groupBy(F.col("blob").alias("key")).agg(ranges, F.max("end").alias("__last"))
+
+
+def _without_findings(text: Column, mask: str) -> Column:
+    """The text's ``__ranges`` and the rest after ``__last``, joined by ``mask``. Each range is read from
+    the pieces it lies in, so the time grows with the text, not with text times findings."""
+    rest = F.struct(F.col("__last").alias("start"), F.char_length(text).cast("long").alias("end"))
+    pieces = F.regexp_extract_all(text, F.lit(rf"[\s\S]{{1,{PIECE}}}"), F.lit(0))
+    cut = F.struct(pieces.alias("pieces"), F.concat("__ranges", F.array(rest)).alias("ranges"))
+
+    def read(pieces: Column, span: Column) -> Column:
+        first, last = F.floor(span["start"] / PIECE), F.floor((span["end"] - 1) / PIECE)
+        around = F.array_join(F.transform(F.sequence(first, last), lambda i: F.get(pieces, i.cast("int"))), "")
+        inside = F.substring(around, (span["start"] - first * PIECE + 1).cast("int"), (span["end"] - span["start"]).cast("int"))
+        return F.when(span["end"] > span["start"], inside).otherwise("")
+
+    # An array of one element, so that the text is cut up once and not for every range.
+    return F.transform(F.array(cut), lambda c: F.array_join(F.transform(c["ranges"], lambda span: read(c["pieces"], span)), mask))[0]
+
+
+def mask_secrets(
+    documents: DataFrame,
+    ledger: DataFrame | str | None = None,
+    text_column: str = "text",
+    mask: str = "[SECRET]",
+    rules: tuple[Rule, ...] = RULES,
+    id_column: str = "doc_id",
+) -> DataFrame:
     """The documents with every span replaced by ``mask``; touching or overlapping spans share
-    one. All rows and the other columns stay as they are."""
-    new = cut_lineage(update_ledger(documents, ledger, text_column, rules))
-    spans = spans_by_text(new if ledger is None else ledger.select(new.columns).union(new), rules)
-    spans = spans.select(F.col("blob").alias("__blob"), F.col("spans").alias("__spans"))
-    joined = documents.join(spans, content_address(F.col(text_column)) == F.col("__blob"), "left")
+    one. All rows and the other columns stay as they are, null texts too. ``ledger`` is that of
+    ``find_secrets``. An empty table gives an empty result."""
+    ranges = _clean_ranges(_whole_ledger(documents, ledger, text_column, rules), rules)
+    address = content_address(F.col(text_column))
+    crowded = crowded_keys(cut_lineage(documents.select(address.alias("key"))))
+    joined = spread_join(documents.withColumn("__address", address), F.col("__address"), F.xxhash64(id_column), ranges, crowded)
     text = F.col(text_column)
-
-    def piece(span: Column, i: Column) -> Column:
-        """Mask for a span that starts after all earlier ones, with the text before it."""
-        earlier = F.slice(F.col("__spans"), 1, i)
-        done = F.coalesce(F.array_max(F.transform(earlier, lambda s: s["end"])), F.lit(0))
-        between = F.substring(text, (done + 1).cast("int"), (span["start"] - done).cast("int"))
-        return F.when((span["start"] > done) | (i == 0), F.concat(between, F.lit(mask))).otherwise("")
-
-    last = F.array_max(F.transform("__spans", lambda s: s["end"]))
-    rest = F.substring(text, (last + 1).cast("int"), F.char_length(text))
-    masked = F.concat(F.array_join(F.transform("__spans", piece), ""), rest)
-    return joined.withColumn(text_column, F.when(F.col("__spans").isNull(), text).otherwise(masked)).select(documents.columns)
+    masked = F.when(F.col("__last").isNull(), text).otherwise(_without_findings(text, mask))
+    return joined.withColumn(text_column, masked).select([F.col(f"`{c}`") for c in documents.columns])
