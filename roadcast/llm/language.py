@@ -6,9 +6,8 @@ its oldest byte, down to single bytes. With the counts frozen, the whole escape
 every (context, byte) pair has a fixed length in bits, so scoring a text is a table
 look-up per byte: the language whose tree encodes the text in the fewest bits wins.
 
-Before counting, A-Z is lower-cased, digits count as one symbol and white space as
-another. The most frequent remaining bytes of the training texts are symbols of their own;
-all rarer bytes share one.
+Before counting, A-Z is lower-cased, digits count as one byte and white space as another.
+All other bytes and every context seen in training are kept, in sparse tables per language.
 """
 
 from __future__ import annotations
@@ -21,19 +20,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadcast.llm.textblocks import BLOCK_BYTES, Block, blocks
+from roadcast.llm.textblocks import Block, blocks
 
-SYMBOLS = 64
+#: Bytes of context in the deepest level of a tree.
+DEPTH = 3
 #: Texts read per language for the counts, about; a hash of the id chooses them.
 SAMPLE_TEXTS = 2000
-#: Contexts of three bytes kept in the trees, the most frequent ones.
-MAX_LONG_CONTEXTS = 12_000
 UNDETERMINED = "und"
 PREDICTION = "struct<lang_pred: string, score: double>"
 
 
 def folding() -> np.ndarray:
-    """Byte table that merges letter case, digits and white space."""
+    """Byte table that merges letter case, digits and white space. No byte becomes zero."""
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
     table[48:58] = 48
@@ -41,39 +39,108 @@ def folding() -> np.ndarray:
     return table
 
 
-def histories(symbols: np.ndarray, offsets: np.ndarray, space: int) -> np.ndarray:
-    """The three symbols before each byte as one number; a text begins after spaces."""
-    padded = np.concatenate((np.full(3, space, np.int32), symbols.astype(np.int32)))
-    last = [padded[3 - back : len(padded) - back].copy() for back in (1, 2, 3)]
-    starts = offsets[:-1][np.diff(offsets) > 0]
-    for back, values in enumerate(last):
-        for step in range(back + 1):
+def grams(block: Block) -> np.ndarray:
+    """Each folded byte of a block with the three before it, as one number; a text begins after spaces."""
+    data = folding()[block.data]
+    starts = block.offsets[:-1][np.diff(block.offsets) > 0]
+    out = data.astype(np.uint32)
+    for back in range(1, DEPTH + 1):
+        earlier = np.full(len(data), 32, np.uint32)
+        earlier[back:] = data[:-back]
+        for step in range(back):
             at = starts + step
-            values[at[at < len(values)]] = space
-    return (last[2] * SYMBOLS + last[1]) * SYMBOLS + last[0]
+            earlier[at[at < len(data)]] = 32
+        out |= earlier << np.uint32(8 * back)
+    return out
+
+
+class Table:
+    """Numbers under 32-bit keys above zero, looked up for whole arrays: a hash table in which a key
+    that finds its place taken moves on to the next."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.shift = 32 - max(4, int(2 * len(keys)).bit_length())
+        self.keys = np.zeros(1 << (32 - self.shift), np.uint32)
+        self.values = np.zeros(len(self.keys), np.float32)
+        keys, values = keys.astype(np.uint32), values.astype(np.float32)
+        places = self._places(keys)
+        while len(keys):
+            free = self.keys[places] == 0
+            self.keys[places[free]] = keys[free]
+            placed = self.keys[places] == keys
+            self.values[places[placed]] = values[placed]
+            keys, values, places = keys[~placed], values[~placed], (places[~placed] + 1) % len(self.keys)
+
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys * np.uint32(0x9E3779B1)) >> np.uint32(self.shift)).astype(np.int64)
+
+    def get(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of each key, 0 where it is missing, and whether it is there."""
+        places = self._places(keys)
+        there = self.keys[places]
+        found = there == keys
+        values = np.where(found, self.values[places], np.float32(0))
+        open_ = np.flatnonzero(~found & (there != 0))
+        places = places[open_]
+        while len(open_):
+            places = (places + 1) % len(self.keys)
+            there = self.keys[places]
+            hit = there == keys[open_]
+            values[open_[hit]] = self.values[places[hit]]
+            found[open_[hit]] = True
+            left = ~hit & (there != 0)
+            open_, places = open_[left], places[left]
+        return values, found
+
+
+class ContextTree:
+    """Frozen counts of one language. For each length of context: the bits of every byte seen after a
+    context, and the bits of the escape to the next shorter one. A symbol seen after a context has its
+    share of the count plus one escape for each different symbol."""
+
+    def __init__(self, found: np.ndarray, counts: np.ndarray):
+        self.levels = []
+        for depth in range(DEPTH, 0, -1):
+            keys, at = np.unique(found & ((1 << 8 * (depth + 1)) - 1), return_inverse=True)
+            seen = np.bincount(at, counts)
+            contexts, of = np.unique(keys >> 8, return_inverse=True)
+            kinds = np.bincount(of)
+            total = np.bincount(of, seen) + kinds
+            self.levels.append((Table(keys, -np.log2(seen / total[of])), Table(contexts, -np.log2(kinds / total))))
+        seen = np.bincount(found & 255, counts, 256)
+        kinds = np.count_nonzero(seen)
+        share = np.where(seen > 0, seen, kinds / 256) / (seen.sum() + kinds)
+        self.single = -np.log2(share).astype(np.float32)
+
+    def bits(self, found: np.ndarray) -> np.ndarray:
+        """Code length of each byte of ``grams``."""
+        costs = np.zeros(len(found), np.float32)
+        left = np.arange(len(found))
+        for depth, (symbols, escapes) in zip(range(DEPTH, 0, -1), self.levels):
+            found = found & np.uint32((1 << 8 * (depth + 1)) - 1)
+            values, known = symbols.get(found)
+            costs[left] += values
+            left, found = left[~known], found[~known]
+            costs[left] += escapes.get(found >> np.uint32(8))[0]
+        costs[left] += self.single[found & np.uint32(255)]
+        return costs
 
 
 @dataclass
 class LanguageModel:
-    """``codes`` maps bytes to symbols, ``node`` three symbols to their longest kept context,
-    and ``bits[node, symbol]`` has the code length in every language."""
+    """One tree per language."""
 
     languages: list[str]
-    codes: np.ndarray
-    space: int
-    node: np.ndarray
-    bits: np.ndarray
+    trees: list[ContextTree]
 
     def lengths(self, block: Block) -> np.ndarray:
         """Code length of each text of a block in bits, one column per language."""
-        symbols = self.codes[block.data]
-        nodes = self.node[histories(symbols, block.offsets, self.space)]
-        flat = self.bits.reshape(-1, len(self.languages))
-        costs = flat[nodes * SYMBOLS + symbols]
+        found = grams(block)
         out = np.zeros((len(block), len(self.languages)))
         filled = np.flatnonzero(np.diff(block.offsets) > 0)
         if len(filled):
-            out[filled] = np.add.reduceat(costs, block.offsets[filled], axis=0, dtype=np.float64)
+            for number, tree in enumerate(self.trees):
+                out[filled, number] = np.add.reduceat(tree.bits(found), block.offsets[filled], dtype=np.float64)
         return out
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
@@ -81,7 +148,7 @@ class LanguageModel:
         names, scores = [], []
         is_letter = np.zeros(256, dtype=bool)
         is_letter[[*range(65, 91), *range(97, 123)]] = True
-        for block in blocks(texts, max(1 << 14, BLOCK_BYTES * 4 // max(4, len(self.languages)))):
+        for block in blocks(texts):
             lengths = self.lengths(block) if self.languages else np.zeros((len(block), 1))
             best = lengths.argmin(axis=1)
             ahead = lengths - lengths.min(axis=1, keepdims=True)
@@ -94,69 +161,14 @@ class LanguageModel:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
 
-def _count_grams(codes: np.ndarray, space: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            languages = batch.column(0).to_pandas()
-            for language in languages.unique():
-                texts = batch.column(1).filter(pa.array(languages == language))
-                for block in blocks(texts):
-                    symbols = codes[block.data]
-                    grams = histories(symbols, block.offsets, space) * SYMBOLS + symbols
-                    found, counts = np.unique(grams, return_counts=True)
-                    name = pa.array([language] * len(found), pa.string())
-                    yield pa.RecordBatch.from_arrays([name, pa.array(found.astype(np.int64)), pa.array(counts)], ["lang", "gram", "n"])
-
-    return run
-
-
-def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = folding()
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in blocks(batch.column(1)):
-            counts = np.bincount(table[block.data], minlength=256)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(counts)], ["byte", "n"])
-
-
-def _probabilities(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Add one context level: a symbol seen after a context has its share of the count plus one
-    escape for each different symbol; any other takes the escape and its value one level up."""
-    kinds = (counts > 0).sum(axis=-1, keepdims=True)
-    total = counts.sum(axis=-1, keepdims=True) + kinds
-    seen = counts / np.maximum(total, 1)
-    escape = np.where(total > 0, kinds / np.maximum(total, 1), 1.0)
-    return np.where(counts > 0, seen, escape * shorter)
-
-
-def build_model(languages: list[str], codes: np.ndarray, space: int, rows: list[tuple[int, np.ndarray, np.ndarray]], max_contexts: int = MAX_LONG_CONTEXTS) -> LanguageModel:
-    """Freeze the trees. ``rows`` has, per language number, runs of four symbols and counts."""
-    width = SYMBOLS
-    pairs = np.zeros((len(languages), width * width, width))
-    for number, grams, counts in rows:
-        np.add.at(pairs[number].reshape(-1), grams % width**3, counts)
-    singles = pairs.reshape(-1, width, width, width).sum(axis=1)
-    none = singles.sum(axis=1, keepdims=True)
-    zero = _probabilities(none, np.full(none.shape, 1 / width))
-    one = _probabilities(singles, zero)
-    two = _probabilities(pairs, np.tile(one, (1, width, 1)))
-
-    seen = np.zeros(width**3)
-    for _, grams, counts in rows:
-        np.add.at(seen, grams // width, counts)
-    kept = np.argsort(-seen, kind="stable")[:max_contexts]
-    kept = kept[seen[kept] > 0]
-    number_of = np.full(width**3, -1)
-    number_of[kept] = np.arange(len(kept))
-    triples = np.zeros((len(languages), len(kept), width))
-    for number, grams, counts in rows:
-        at = number_of[grams // width]
-        np.add.at(triples[number], (at[at >= 0], grams[at >= 0] % width), counts[at >= 0])
-    three = _probabilities(triples, two[:, kept % width**2])
-
-    node = (np.arange(width**3) % width**2).astype(np.int32)
-    node[kept] = width**2 + np.arange(len(kept))
-    bits = -np.log2(np.concatenate((two, three), axis=1))
-    return LanguageModel(languages, codes, space, node, np.ascontiguousarray(np.moveaxis(bits, 0, 2), dtype=np.float32))
+        languages = batch.column(0).to_pandas()
+        for language in languages.unique():
+            for block in blocks(batch.column(1).filter(pa.array(languages == language))):
+                found, counts = np.unique(grams(block), return_counts=True)
+                name = pa.array([language] * len(found), pa.string())
+                yield pa.RecordBatch.from_arrays([name, pa.array(found.astype(np.int64)), pa.array(counts)], ["lang", "gram", "n"])
 
 
 def train_languages(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang", sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
@@ -167,27 +179,15 @@ def train_languages(labelled: DataFrame, id_column: str = "doc_id", text_column:
     usable = usable.where("lang is not null and text is not null")
     sizes = usable.groupBy("lang").count().collect()
     if not sizes:
-        return LanguageModel([], folding(), 0, np.zeros(1, np.int32), np.zeros((1, 1), np.float32))
-    languages = sorted(row["lang"] for row in sizes)
+        return LanguageModel([], [])
     share = F.create_map(*[F.lit(v) for row in sizes for v in (row["lang"], min(1.0, sample_texts / row["count"]))])
     chosen = F.pmod(F.xxhash64("id", "lang"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
     sample = usable.where(chosen).select("lang", "text")
 
-    frequent = sample.mapInArrow(_count_bytes, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n"))
-    order = [row["byte"] for row in frequent.where("n > 0").orderBy(F.desc("n"), "byte").limit(SYMBOLS - 1).collect()]
-    by_folded = np.zeros(256, dtype=np.uint8)
-    by_folded[order] = np.arange(1, len(order) + 1)
-    codes = by_folded[folding()]
-    space = int(codes[32])
-
-    grams = sample.mapInArrow(_count_grams(codes, space), "lang string, gram long, n long")
-    counted = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
-    rows = [
-        (number, part["gram"].to_numpy(), part["n"].to_numpy())
-        for number, language in enumerate(languages)
-        for part in [counted[counted["lang"] == language]]
-    ]
-    return build_model(languages, codes, space, rows)
+    counted = sample.mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
+    parts = {language: part for language, part in counted.groupby("lang")}
+    languages = sorted(parts)  # without languages that have only empty texts
+    return LanguageModel(languages, [ContextTree(parts[name]["gram"].to_numpy(), parts[name]["n"].to_numpy()) for name in languages])
 
 
 def predicted_language(model: LanguageModel, text: Column) -> Column:

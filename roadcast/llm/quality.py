@@ -2,8 +2,8 @@
 
 A fixed limit that suits one source rejects half of another. Here every measure is
 summarised per language and source in a quantile sketch, and a document fails where it
-lies far outside the middle half of its own kind. Sketches merge, so a source too small
-to judge by itself is judged by its language, and a small language by all documents.
+lies far outside the middle half of its own kind. Sketches merge, so the limits of a small
+source lean on those of its language, and a small language's on those of all documents.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from roadcast.session import cut_lineage
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW_WORDS = 5
-#: A group with fewer documents takes the limits of the next larger one.
-MIN_GROUP = 200
+#: The limits of the next larger group count as much as those of this many documents of a group.
+WIDER_WEIGHT = 20
 #: How many times the middle half's width a value may lie outside it.
 REACH = 4.0
 #: Measures with the least width of the middle half that is assumed.
@@ -104,8 +104,9 @@ def _limits(sketches: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def adaptive_limits(measured: DataFrame) -> DataFrame:
-    """One row per ``lang`` and ``source`` with the limits of each measure, from the smallest
-    group around it that has ``MIN_GROUP`` documents, else from all documents."""
+    """One row per ``lang`` and ``source`` with the limits of each measure: those of the
+    group, its language and all documents, averaged. The more documents a group has, the more its own
+    limits count (``WIDER_WEIGHT``)."""
     sketch = [F.kll_sketch_agg_double(name).alias(name) for name in (*MEASURES, REPEATED)]
     merge = [F.kll_merge_agg_double(name).alias(name) for name in (*MEASURES, REPEATED)]
     own = cut_lineage(measured.groupBy("lang", "source").agg(F.count("*").alias("n"), *sketch))
@@ -117,10 +118,14 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
 
     one, two, three = _limits(own, ["lang", "source"]), _limits(language, ["lang"]), _limits(overall, [])
     joined = one.join(named(two, "l"), F.col("lang").eqNullSafe(F.col("l_lang"))).crossJoin(F.broadcast(named(three, "a")))
-    chosen = [
-        F.when(F.col("n") >= MIN_GROUP, F.col(m)).when(F.col("l_n") >= MIN_GROUP, F.col(f"l_{m}")).otherwise(F.col(f"a_{m}")).alias(f"limit_{m}")
-        for m in (*MEASURES, REPEATED)
-    ]
+
+    def averaged(own: Column, n: str, wider: Column) -> Column:
+        return (own * F.col(n) + wider * WIDER_WEIGHT) / (F.col(n) + WIDER_WEIGHT)
+
+    chosen = []
+    for m in (*MEASURES, REPEATED):
+        ends = [averaged(F.col(f"{m}.{end}"), "n", averaged(F.col(f"l_{m}.{end}"), "l_n", F.col(f"a_{m}.{end}"))).alias(end) for end in ("low", "high")]
+        chosen.append(F.struct(*ends).alias(f"limit_{m}"))
     return joined.select(F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *chosen)
 
 

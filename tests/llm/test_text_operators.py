@@ -102,41 +102,63 @@ def test_license_spans_with_changed_words():
 
 def test_code_lengths_match_a_plain_walk_through_the_contexts():
     """The compiled tables give the same bits as looking up every context in turn."""
-    texts = {"xx": _texts(5, 20, 40, ["ba", "bab", "aba"]), "yy": _texts(6, 20, 40, ["cda", "dac", "ab"])}
-    codes, space = language.folding() % 64, 32
-    grams = {}
-    rows = []
-    for number, (name, samples) in enumerate(texts.items()):
-        counted = collections.Counter()
-        for block in blocks(pa.array(samples)):
-            symbols = codes[block.data]
-            counted.update((language.histories(symbols, block.offsets, space) * 64 + symbols).tolist())
-        grams[name] = counted
-        rows.append((number, np.array(list(counted)), np.array(list(counted.values()))))
-    model = language.build_model(list(texts), codes, space, rows)
-
-    def chance(counted, history, symbol):
+    texts = {"xx": _texts(5, 20, 40, ["ba", "bab", "aba"]), "yy": _texts(6, 20, 40, ["cda", "dac", "ab", "\u0434\u0430"])}
+    fold = language.folding()
+    counted, trees = {}, []
+    for name, samples in texts.items():
+        counted[name] = collections.Counter()
+        for sample in samples:
+            padded = b"   " + bytes(fold[list(sample.encode())])
+            counted[name].update(padded[i : i + 4] for i in range(len(padded) - 3))
+        grams = [int.from_bytes(gram, "big") for gram in counted[name]]
+        trees.append(language.ContextTree(np.array(grams), np.array(list(counted[name].values()))))
+    model = language.LanguageModel(list(texts), trees)
+
+    def chance(counts, gram):
+        escape = 1.0
         for used in (3, 2, 1, 0):
-            context = history[3 - used :]
             seen = collections.Counter()
-            for gram, n in counted.items():
-                parts = [gram >> shift & 63 for shift in (18, 12, 6, 0)]
-                if parts[3 - used : 3] == context:
-                    seen[parts[3]] += n
+            for other, n in counts.items():
+                if other[3 - used : 3] == gram[3 - used : 3]:
+                    seen[other[3]] += n
             total = sum(seen.values()) + len(seen)
-            if symbol in seen:
-                return escape * seen[symbol] / total if used < 3 else seen[symbol] / total
-            step = len(seen) / total if total else 1.0
-            escape = step if used == 3 else escape * step
-        return escape / 64
-
-    text = b"babab cda"
-    symbols = [int(codes[b]) for b in text]
-    padded = [space] * 3 + symbols
-    (block,) = blocks(pa.array([text.decode()]))
-    for number, counted in enumerate(grams.values()):
-        bits = -sum(np.log2(chance(counted, padded[i : i + 3], s)) for i, s in enumerate(symbols))
-        assert abs(model.lengths(block)[0, number] - bits) < 1e-3
+            if gram[3] in seen:
+                return escape * seen[gram[3]] / total
+            escape *= len(seen) / total if total else 1.0
+        return escape / 256
+
+    lines = ["babab cda", "", "Z\u0434\u0430 9", "ab"]
+    (block,) = blocks(pa.array(lines))
+    for number, counts in enumerate(counted.values()):
+        for line, found in zip(lines, model.lengths(block)[:, number]):
+            padded = b"   " + bytes(fold[list(line.encode())])
+            bits = -sum(np.log2(chance(counts, padded[i : i + 4])) for i in range(len(padded) - 3))
+            assert abs(found - bits) < 1e-3
+
+
+def test_tables_find_every_key():
+    keys = np.unique(np.random.default_rng(1).integers(1, 2**32, 50_000, dtype=np.uint32))
+    table = language.Table(keys[::2], np.arange(len(keys[::2])))
+    values, found = table.get(keys)
+    assert found.tolist() == [i % 2 == 0 for i in range(len(keys))]
+    assert values[::2].tolist() == list(range(len(keys[::2]))) and not values[1::2].any()
+
+
+def test_close_languages_in_several_scripts(spark):
+    """Invented languages: pairs share an alphabet and differ in which letters follow each other. One
+    of each pair has few texts."""
+    alphabets = {"la": "abcdefghijkl", "cy": "\u0430\u0431\u0432\u0433\u0434\u0435\u0436\u0437\u0438\u043a\u043b\u043c", "gr": "\u03b1\u03b2\u03b3\u03b4\u03b5\u03b6\u03b7\u03b8\u03b9\u03ba\u03bb\u03bc", "ja": "\u3042\u3044\u3046\u3048\u304a\u304b\u304d\u304f\u3051\u3053\u3055\u3057"}
+    rows, held_out = [], []
+    for script, letters in alphabets.items():
+        for kind, texts in (("1", 60), ("2", 8)):
+            dice = random.Random(script + kind)
+            words = ["".join(dice.choices(letters, k=dice.randint(2, 6))) for _ in range(60)]
+            made = [" ".join(dice.choices(words, k=30)) for _ in range(texts + 10)]
+            rows += [(len(rows) + i, text, script + kind) for i, text in enumerate(made[10:])]
+            held_out += [(text, script + kind) for text in made[:10]]
+    model = language.train_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    found = model.predict(pa.array([text for text, _ in held_out])).field("lang_pred").to_pylist()
+    assert found == [name for _, name in held_out]
 
 
 def test_extractor_on_layouts_it_has_not_seen():
