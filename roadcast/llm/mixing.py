@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadcast.llm.crowded import crowded_keys, spread_join
 from roadcast.session import cut_lineage
 
 #: One schedule of (time, weight) points per source, repeating in source order. The
 #: areas are 5, 2 and 1: the first kind of source fades out, the third fades in.
 SCHEDULES = (((0.0, 6.0), (1.0, 4.0)), ((0.0, 2.0), (1.0, 2.0)), ((0.0, 0.5), (1.0, 1.5)))
 MAX_EPOCHS = 3
+#: Tables of sources and buckets are broadcast up to this many rows, and shuffled beyond.
+BROADCAST_ROWS = 200_000
 
 
 def _segments(schedule: tuple) -> tuple[float, list[tuple]]:
@@ -106,10 +109,15 @@ def curriculum(
     targets = source_targets(sums.select("source", "source_size"), schedules, max_epochs)
     sums = sums.select(F.col("source").alias("s"), F.ceil(F.sqrt("n")).alias("buckets"))
     plan = targets.join(sums, F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    plan = F.broadcast(cut_lineage(plan.select([F.col(c).alias(f"__plan_{c}") for c in plan.columns])))
+    plan = cut_lineage(plan.select([F.col(c).alias(f"__plan_{c}") for c in plan.columns]))
+    n_sources, n_buckets = plan.agg(F.count("*"), F.coalesce(F.sum("__plan_buckets"), F.lit(0))).first()
+    crowded = None if n_sources <= BROADCAST_ROWS else crowded_keys(sized.select(F.col("__source").alias("key")))
 
     def in_buckets(rows: DataFrame) -> DataFrame:
-        planned = rows.join(plan, F.col("__source").eqNullSafe(F.col("__plan_source")))
+        if crowded is None:
+            planned = rows.join(F.broadcast(plan), F.col("__source").eqNullSafe(F.col("__plan_source")))
+        else:
+            planned = spread_join(rows, F.col("__source"), F.col("__place"), plan.withColumn("key", F.col("__plan_source")), crowded)
         return planned.withColumn("__bucket", F.pmod("__place", "__plan_buckets"))
 
     filled = in_buckets(sized).groupBy("__source", "__bucket").agg(F.sum("__size").alias("filled"))
@@ -118,7 +126,7 @@ def curriculum(
         F.col("__source").alias("__s"), F.col("__bucket").alias("__b"), (F.sum("filled").over(order) - F.col("filled")).alias("__start")
     )
     same = F.col("__source").eqNullSafe(F.col("__s")) & (F.col("__bucket") == F.col("__b"))
-    placed = in_buckets(marked).join(F.broadcast(starts), same)
+    placed = in_buckets(marked).join(F.broadcast(starts) if n_buckets <= BROADCAST_ROWS else starts, same)
     line = Window.partitionBy("__source", "__bucket").orderBy("__place", id_column, "__size", "__text")
     inside = F.sum("__size").over(line.rowsBetween(Window.unboundedPreceding, 0)) - F.col("__size")
     at = placed.withColumn("__offset", F.col("__start") + inside).withColumn("__goal", F.round("__plan_target").cast("long"))
