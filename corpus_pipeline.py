@@ -16,10 +16,12 @@ from roadcast.session import fresh_dir, read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter of text: their language cannot be told."""
+    """Drop documents without a letter of text, whose language cannot be told, and fill in the
+    predicted language where ``lang`` is missing."""
     model = language.train_languages(docs.where(~held_out(F.col("doc_id"))))
     predicted = docs.withColumn("__language", language.predicted_language(model, F.col("text")))
-    return predicted.where(F.col("__language.lang_pred") != language.UNDETERMINED).select(docs.columns)
+    known = predicted.where(F.col("__language.lang_pred") != language.UNDETERMINED)
+    return known.withColumn("lang", F.coalesce("lang", "__language.lang_pred")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
