@@ -1,4 +1,4 @@
-"""Forecasts for incidents, and how well they hold up: clearance minutes, road closures, plans for
+"""Forecasts for incidents, and how well they hold up: clearance minutes and limits, road closures, plans for
 open incidents, a month-by-month backtest, and retraining on a later export.
 
 Every job splits first and learns afterwards: encoders, lookups and medians come only from rows
@@ -19,6 +19,7 @@ from roadcast.functions import start_month
 from roadcast.operators import features as feat, labels, rules, sampling, training
 from roadcast.operators.bundle import Bundle, decode_classes, save_bundle
 from roadcast.operators.encoders import encode, fit_label_codes
+from roadcast.operators.quantiles import ranked_values
 from roadcast.plans.inputs import incidents
 from roadcast.plans.model_jobs import corridor_centroids, trained_bundle
 from roadcast.plans.response_jobs import request_feature_frame
@@ -80,7 +81,7 @@ def split_ids(rows: DataFrame, stratum: str, seed: int = config.SEED) -> DataFra
     return groups.select("id", F.when(F.col("_test") > 0, "test").otherwise("train").alias("split"))
 
 
-def save_with_report(spark: SparkSession, job: str, bundle: Bundle, report: dict[str, float]) -> str:
+def save_with_report(spark: SparkSession, job: str, bundle: Bundle, report: dict) -> str:
     """Save a bundle with its test results in the metadata, and log them."""
     path = fresh_dir(spark, job)
     bundle.metadata |= report
@@ -111,6 +112,63 @@ def clearance_minutes_forecast(spark: SparkSession, data_dir: str, rounds: int =
     return scored.select("id", F.col("resolution_time_minutes").alias("actual_minutes"), "split", F.exp("score").alias("predicted_minutes"))
 
 
+# ---------------------------------------------------------------- clearance limits
+#: Of ten incidents, how many are to be cleared within their limit.
+CLEARED_OF_TEN = 9
+#: A cause with fewer calibration rows shares the factor of all causes.
+LEAST_CALIBRATION = 100
+ANY_CAUSE = "*"
+
+
+def calibrated_factors(calibration: DataFrame) -> DataFrame:
+    """``key`` and ``factor``: the smallest factor with which nine in ten rows have ``actual_minutes`` <=
+    ``predicted_minutes`` x factor. One row per cause with enough rows (``key`` is ``=`` and the
+    cause), and one for all rows together (``ANY_CAUSE``)."""
+    actual, predicted = F.col("actual_minutes"), F.col("predicted_minutes")
+    ratio = actual / predicted
+    # Rounding may leave the product just short of the actual minutes; the next larger ratio reaches them.
+    reaching = F.when(ratio * predicted < actual, ratio * (1 + np.finfo(float).eps)).otherwise(ratio)
+    keys = F.explode(F.array(F.concat(F.lit("="), "event_cause"), F.lit(ANY_CAUSE)))
+    values = calibration.select(keys.alias("key"), reaching.alias("value")).where("key is not null")
+    ranked = ranked_values(values, [CLEARED_OF_TEN / 10], 100_000)
+    enough = F.when(10 * F.col("upto") >= CLEARED_OF_TEN * F.col("n"), F.col("value"))
+    return ranked.where((F.col("key") == ANY_CAUSE) | (F.col("n") >= LEAST_CALIBRATION)).groupBy("key").agg(F.min(enough).alias("factor"))
+
+
+def clearance_limits(spark: SparkSession, data_dir: str, rounds: int = training.DEFAULT_ROUNDS) -> DataFrame:
+    """Minutes to plan with for every incident: nine in ten such incidents are cleared within them.
+
+    A forecast of the usual clearance time says little about slow cases. So a part of the incidents
+    is kept from the model, and the forecast is stretched, for each cause, until it covers nine in
+    ten of those. The saved bundle holds the factors, and for each cause the share of test rows
+    that keep their limit."""
+    merged = merge_incident_updates(spark, data_dir)
+    minutes = F.when(F.col("resolution_time_minutes") > 0, F.ln("resolution_time_minutes"))
+    rows = model_inputs(typed_incidents(merged), log_minutes=minutes, everything=F.lit(0))
+    order = sampling.with_split_counts(sampling.ordered_groups(rows.where("log_minutes is not null"), ["everything"], ["id"], seed=config.SEED))
+    part = F.when(F.col("_start") < F.col("_cut"), "test").when(F.col("_start") < 2 * F.col("_cut"), "calibrate").otherwise("train")
+    rows = cut_lineage(rows.join(order.select("id", part.alias("split")), "id", "left"))
+    train = rows.where("split = 'train'")
+    bundle = learn(train, train, "log_minutes", training.NUMERIC, rounds)
+    scored = training.raw_scores(featured(rows, bundle, "event_cause", "resolution_time_minutes", "split"), bundle.model)
+    forecast = cut_lineage(
+        scored.select("id", "event_cause", F.col("resolution_time_minutes").alias("actual_minutes"), "split", F.exp("score").alias("predicted_minutes"))
+    )
+    factors = cut_lineage(calibrated_factors(forecast.where("split = 'calibrate'")))
+    common = factors.where(F.col("key") == ANY_CAUSE).agg(F.max("factor").alias("common"))  # one row, also without factors
+    by_cause = factors.select(F.col("key"), "factor")
+    limited = forecast.withColumn("key", F.concat(F.lit("="), "event_cause")).join(by_cause, "key", "left").crossJoin(F.broadcast(common))
+    limit = F.col("predicted_minutes") * F.coalesce("factor", "common")
+    result = cut_lineage(limited.select("id", "event_cause", "actual_minutes", "split", "predicted_minutes", limit.alias("limit_minutes")))
+    kept = result.where("split = 'test'").groupBy("event_cause").agg(F.avg((F.col("actual_minutes") <= F.col("limit_minutes")).cast("int")).alias("kept"))
+    report = {
+        "factors": {row["key"].removeprefix("="): row["factor"] for row in factors.collect()},
+        "kept_limit": {row["event_cause"] or "": row["kept"] for row in kept.collect()},
+    }
+    save_with_report(spark, "limit_model", bundle, report)
+    return result
+
+
 # ---------------------------------------------------------------- road closures
 def ranking_quality(scored: DataFrame, label: str, probability: str) -> dict[str, float]:
     """Average precision, with probabilities told apart to four decimals, and recall at one half."""

@@ -54,6 +54,27 @@ def test_clearance_forecast_covers_every_incident(spark, sf_small):
     assert found.where("split = 'test'").count() == round(0.2 * known.count())
 
 
+def test_factors_cover_nine_in_ten(spark):
+    rows = [("a", float(i), 10.0) for i in range(1, 131)] + [("b", 3.0 * i, 7.0) for i in range(1, 20)] + [(None, 900.0, 1.0)]
+    table = spark.createDataFrame(rows, "event_cause string, actual_minutes double, predicted_minutes double")
+    found = {r.key: r.factor for r in outcome_jobs.calibrated_factors(table).collect()}
+    ratios = sorted(actual / predicted for _, actual, predicted in rows)
+    assert found == {"=a": 11.7, "*": pytest.approx(ratios[134])}  # the 117th of 130 and the 135th of 150
+    assert sum(actual <= predicted * found["*"] for _, actual, predicted in rows) == 135
+    assert outcome_jobs.calibrated_factors(table.limit(0)).count() == 0
+
+
+def test_limits_hold_for_most_incidents(spark, sf_small):
+    found = outcome_jobs.clearance_limits(spark, sf_small, ROUNDS).toPandas()
+    known = found[found.actual_minutes > 0]
+    sizes = known.split.value_counts()
+    assert sizes["test"] == sizes["calibrate"] == round(0.2 * len(known)) and sizes.sum() == len(known)
+    assert found.id.is_unique and found.split.notna().sum() == len(known)
+    assert (found.limit_minutes > 0).all() and (found.predicted_minutes > 0).all()
+    calibrated = known[known.split == "calibrate"]
+    assert (calibrated.actual_minutes <= calibrated.limit_minutes).mean() >= 0.88
+
+
 def test_closure_forecast_gives_probabilities(spark, sf_small):
     found = outcome_jobs.road_closure_forecast(spark, sf_small, ROUNDS).cache()
     assert found.where("closure_probability between 0 and 1").count() == found.count() > 0
