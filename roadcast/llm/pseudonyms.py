@@ -27,6 +27,9 @@ _DAYS = datetime.date(2100, 1, 1).toordinal() - _FIRST_DAY
 #: Letters and digits that are exchanged among themselves in mail addresses.
 _ALPHABETS = ("abcdefghijklmnopqrstuvwxyz", "0123456789", "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿß")
 
+#: International calling codes of one and of two digits; all others have three.
+COUNTRY_CODE = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+
 NUMBERS = re.compile(
     r"""(?<![\w.+-])(?:
     (?P<iban>[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?)
@@ -126,11 +129,13 @@ class Pseudonymiser:
         return _refill(text, plain[:2] + iban_digits(plain[:2], account) + account)
 
     def phone(self, text: str) -> str | None:
-        head = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d|", text)[0]
-        digits = re.sub(r"\D", "", text[len(head) :])
-        if not 7 <= len(digits) <= 14:
+        """The country code stays. The rest is replaced alike however the number is spaced."""
+        digits = re.sub(r"\D", "", text)
+        found = COUNTRY_CODE.match(digits) if text.startswith("+") else None
+        code = found[0] if found else ""
+        if not 7 <= len(digits) - len(code) <= 14:
             return None
-        return head + _refill(text[len(head) :], self._digits("phone", digits))
+        return _refill(text, code + self._digits("phone", digits[len(code) :]))
 
     def ssn(self, text: str) -> str | None:
         area, group, serial = map(int, text.split("-"))

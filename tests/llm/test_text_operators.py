@@ -67,6 +67,24 @@ def test_pseudonyms_are_valid_and_linked():
     assert mail.split(" and ")[0].lower() == mail.split(" and ")[1] and "doe" not in mail.lower()
 
 
+def test_phone_numbers_are_linked_across_spellings():
+    replacer = pseudonyms.Pseudonymiser(b"key")
+    spellings = (
+        ("49", "+49 151 12345678", "+4915112345678", "+49-151-1234-5678"),
+        ("1", "+1 (555) 123-4567", "+15551234567", "(555) 123-4567", "555-123-4567"),
+        ("351", "+351 912 345 678", "+351912345678"),
+    )
+    for code, *numbers in spellings:
+        found = set()
+        for number in numbers:
+            text, count = replacer.replace(f"call {number} now")
+            digits = re.sub(r"\D", "", text)
+            assert count == 1 and re.sub(r"\d", "0", text) == re.sub(r"\d", "0", f"call {number} now")
+            found.add(digits if "+" in number else code + digits)
+        assert len(found) == 1 and found.pop().startswith(code)
+        assert re.sub(r"\D", "", numbers[0]) != re.sub(r"\D", "", replacer.replace(numbers[0])[0])
+
+
 def test_leaks_match_exact_containment():
     names = [f"w{i}" for i in range(400)]
     items = [" ".join(random.Random(i).choices(names, k=5 + 7 * i)) for i in range(12)] + ["one two"]
