@@ -52,7 +52,8 @@ def follow_on_incidents(incidents: DataFrame) -> DataFrame:
 
     ``incidents`` are typed rows, one per incident. Each is looked up in its own cell of a grid of
     place and hour only; the earlier ones are entered in all cells they can reach. Earlier incidents of
-    one point and instant are entered once, with their number.
+    one point and instant are entered once, with their number. These entries are up to 18 times as many
+    rows as Spark expects, so they are merged with the others and never broadcast.
     """
     placed = incidents.where("start_datetime is not null and latitude between -90 and 90 and longitude between -180 and 180")
     placed = placed.select("id", "event_cause", "start_datetime", "latitude", "longitude")
@@ -67,7 +68,7 @@ def follow_on_incidents(incidents: DataFrame) -> DataFrame:
     band = F.floor((F.col("latitude") + 90) / BAND)
     later = placed.withColumns({"band": band, "cell": F.pmod(_cell(band, F.col("longitude")), _cells_around(band)), "hour": hour})
     after = minutes_between(F.col("lead_start"), F.col("start_datetime"))
-    pairs = later.join(earlier, ["band", "cell", "hour"]).where((after > 0) & (after <= 60))
+    pairs = later.join(earlier.hint("merge"), ["band", "cell", "hour"]).where((after > 0) & (after <= 60))
     pairs = pairs.withColumn("distance_m", distance_m(F.col("lat"), F.col("lng"), F.col("latitude"), F.col("longitude"))).where(F.col("distance_m") <= NEAR_M)
     lead = F.min(F.struct(after.alias("minutes_after"), "distance_m", "lead.lead_id", "lead.lead_cause")).alias("l")
     found = pairs.groupBy("id", "event_cause").agg(F.sum("n").alias("earlier_incidents"), lead)

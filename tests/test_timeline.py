@@ -113,6 +113,13 @@ def test_follow_on(spark):
     ]
 
 
+def test_entries_of_earlier_incidents_are_not_broadcast(spark):
+    rows = [{"id": str(i), "start_datetime": f"{DAY}10:{i:02}:00", "latitude": 10.0, "longitude": 20.0, "event_cause": "x"} for i in range(3)]
+    found = nearby.follow_on_incidents(log(spark, *rows))
+    assert len(found.collect()) == 2
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_areas(spark):
     cells = {(0, 0): 5, (1, 1): 6, (2, 0): 5, (5, 5): 7, (9, 9): 1, (9, 0): 1, (0, 9): 1, (20, 20): 1, (30, 30): 1, (40, 40): 1}
     rows = [
