@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from roadcast.operators import training
 from roadcast.operators.bundle import load_bundle, save_bundle
 from roadcast.plans import model_jobs
 from roadcast.plans.inputs import incidents
@@ -77,3 +78,21 @@ def test_request_features_fallbacks(spark, sf_small):
     assert out[1]["month"] == 1 and out[1]["is_planned"] == 0 and out[1]["is_authenticated"] == 1
     assert out[2]["latitude"] == 12.5 and out[2]["weekend_flag"] == 1 and out[2]["peak_hour_flag"] == 1
     assert out[2]["veh_unknown"] == 1 and out[1]["veh_unknown"] == 0
+
+
+def test_large_fits_have_few_tasks():
+    sizes = (1, 50_000, 170_000, 800_000, 6_400_000, 10_000_000)
+    assert [training.task_count(rows) for rows in sizes] == [1, 1, 4, 16, 16, 25]
+    assert [training.fits_at_once(rows) for rows in (1, 2_000_000, 10_000_000, 10**9)] == [24, 12, 2, 2]
+
+
+def test_candidates_fitted_together_equal_single_fits(spark):
+    rows = spark.range(400).select(
+        F.col("id").cast("string").alias("id"), (F.col("id") % 3).cast("string").alias("stratum"), (F.col("id") % 3).alias("code"),
+        (F.col("id") % 3 + F.col("id") % 7).alias("a"), F.when(F.col("id") % 5 > 0, F.col("id") % 11).alias("b"),
+    )
+    groups = training.split_groups(training.collapse_rows(rows, ["a", "b"], "code", "stratum")).persist()
+    models, scores = training.fit_all(groups, ["a", "b"], 3, 1, ("gbt_slow", "gbt_deep"), folds=2)
+    alone = training.fit_model(groups, ["a", "b"], 3, "gbt_deep", 1)
+    assert models["gbt_deep"].importances() == alone.importances() and models["gbt_deep"].medians == alone.medians
+    assert {name: len(found) for name, found in scores.items()} == {"gbt_slow": 2, "gbt_deep": 2}
