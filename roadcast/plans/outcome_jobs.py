@@ -37,9 +37,7 @@ CLASSES = tuple(labels.CLASS_CODES)
 # ---------------------------------------------------------------- learning and scoring
 def model_inputs(typed: DataFrame, **extra: Column) -> DataFrame:
     """The columns that features are made of, and ``extra`` ones, written once for several passes."""
-    base = feat.base_features(typed)
-    names = ("id", *feat.NULLABLE_BASE, "veh_type", "weekend_flag", "peak_hour_flag", *feat.flag_columns())
-    return cut_lineage(base.select(*names, *[column.alias(name) for name, column in extra.items()]))
+    return cut_lineage(feat.feature_inputs(typed, *[column.alias(name) for name, column in extra.items()]))
 
 
 def learn(known: DataFrame, labelled: DataFrame, label: str, classes: int, rounds: int = training.DEFAULT_ROUNDS, seed: int = config.SEED) -> Bundle:
