@@ -168,11 +168,11 @@ def request_feature_frame(requests: DataFrame, bundle: Bundle) -> DataFrame:
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model features of every valid request, in the model's order."""
-    from roadcast.plans.model_jobs import trained_bundle
+    from roadcast.plans.model_jobs import request_lookups
 
-    _, bundle = trained_bundle(spark, data_dir)
-    rows = request_feature_frame(normalized_requests(spark, data_dir), bundle)
-    return rows.select("request_id", *[F.col(f).cast("double").alias(f) for f in bundle.features])
+    lookups = request_lookups(spark, data_dir)
+    rows = request_feature_frame(normalized_requests(spark, data_dir), lookups)
+    return rows.select("request_id", *[F.col(f).cast("double").alias(f) for f in lookups.features])
 
 
 def forecast_frame(requests: DataFrame, bundle: Bundle, rule_list: list, points: Lookup, routes: Lookup) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from roadcast.operators import training
 from roadcast.operators.bundle import load_bundle, save_bundle
-from roadcast.plans import model_jobs
+from roadcast.plans import model_jobs, response_jobs
 from roadcast.plans.inputs import incidents
+from roadcast.session import fresh_dir, read_table, table_path
 
 
 def test_train_select_and_reload(spark, sf_small):
@@ -96,3 +97,19 @@ def test_candidates_fitted_together_equal_single_fits(spark):
     alone = training.fit_model(groups, ["a", "b"], 3, "gbt_deep", 1)
     assert models["gbt_deep"].importances() == alone.importances() and models["gbt_deep"].medians == alone.medians
     assert {name: len(found) for name, found in scores.items()} == {"gbt_slow": 2, "gbt_deep": 2}
+
+
+def test_request_features_need_no_trained_model(spark, sf_small, monkeypatch):
+    data = fresh_dir(spark, "test")
+    for table in ("incidents", "requests", "label_aliases"):
+        read_table(spark, sf_small, table).write.parquet(table_path(data, table))
+
+    def found():
+        return sorted(tuple(row) for row in response_jobs.request_features(spark, data).collect())
+
+    with monkeypatch.context() as patched:
+        patched.setattr(training, "fit_all", None)
+        before = found()
+    monkeypatch.setattr(training, "CANDIDATES", {"gbt_slow": training.CANDIDATES["gbt_slow"]})
+    model_jobs.train_all(spark, data)
+    assert before and found() == before
