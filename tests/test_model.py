@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from roadcast.operators import training
+from roadcast.operators import evaluation, training
 from roadcast.operators.bundle import load_bundle, save_bundle
 from roadcast.plans import model_jobs, response_jobs
 from roadcast.plans.inputs import incidents
@@ -113,3 +113,17 @@ def test_request_features_need_no_trained_model(spark, sf_small, monkeypatch):
     monkeypatch.setattr(training, "CANDIDATES", {"gbt_slow": training.CANDIDATES["gbt_slow"]})
     model_jobs.train_all(spark, data)
     assert before and found() == before
+
+
+def test_confusion_scores_each_row_once(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def predict(number):
+        scored.add(1)
+        return float(number % 2)
+
+    rows = spark.range(30).select((F.col("id") % 3).cast("double").alias("actual"), predict("id").alias("predicted"))
+    cells = {(row["actual"], row["predicted"]): row["count"] for row in evaluation.confusion_matrix(rows).collect()}
+    assert cells == {(a, p): 5 if p < 2 else 0 for a in (0.0, 1.0, 2.0) for p in (0.0, 1.0, 2.0)}
+    assert scored.value == 30
