@@ -61,9 +61,14 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     # The parser stops at the end of the first value. In a list before a mark made from the body
     # itself, a body of anything but one value is an error or moves the mark.
     mark = F.xxhash64("body").cast("string")
-    df = requests.withColumn("_list", F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"'), mark, F.lit('"]'))))
-    alone = F.try_variant_get(F.col("_list"), "$[1]", "string") == mark
-    df = df.withColumn("_v", F.when(alone, F.try_variant_get(F.col("_list"), "$[0]", "variant")))
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"'), mark, F.lit('"]')))
+
+    def alone(values: Column) -> Column:
+        return F.when(F.try_variant_get(values, "$[1]", "string") == mark, F.try_variant_get(values, "$[0]", "variant"))
+
+    # Spark moves a filter on ``valid`` below plain columns and repeats their expressions in it, some fifty
+    # parses of each body. It does not move one below an explode.
+    df = requests.withColumn("_v", F.explode_outer(F.transform(F.array(listed), alone)))
     checks = []
     root = _kind(F.col("_v"))
     checks.append((F.col("_v").isNull() | ~root.startswith("OBJECT"), "malformed_json"))

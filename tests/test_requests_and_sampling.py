@@ -58,6 +58,18 @@ def test_odd_bodies(spark):
     assert plan.count("parseJson") + plan.count("parse_json") == 1
 
 
+def test_valid_requests_are_parsed_once(spark):
+    """Bodies made up for the test, one of them null."""
+    good = '{"cause": "accident", "corridor": "A", "vehicle_type": "taxi", "hour": 17, "day_of_week": "Sunday"}'
+    rows = [(1, T0, good), (2, T0, "{"), (3, T0, None)]
+    parsed = parse_requests(spark.createDataFrame(rows, "request_id long, received_at timestamp, body string"))
+    valid = parsed.where("valid")
+    plan = valid._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") + plan.count("parse_json") == 1
+    assert [r["request_id"] for r in valid.collect()] == [1]
+    assert sorted(r["request_id"] for r in parsed.where("not valid").collect()) == [2, 3]
+
+
 def test_retries_keep_earliest(spark):
     body = '{"cause": "%s", "corridor": "A", "vehicle_type": "taxi", "hour": 1, "day_of_week": "Friday"}'
     rows = [(1, T0 + dt.timedelta(days=2), body % "late"), (1, T0, body % "early"), (1, T0, body % "zearly")]
