@@ -245,7 +245,9 @@ def stream_forecast(spark: SparkSession, stream: DataFrame, data_dir: str, bundl
     points = materialize(read_table(spark, data_dir, "corridor_points"))
     routes = materialize(read_table(spark, data_dir, "diversions"))
     aliases = enrichment.alias_table(read_table(spark, data_dir, "label_aliases"))
-    parsed = req.parse_bodies(stream.select("request_id", "received_at", "body")).where(F.col("valid"))
+    # A file of requests may be one block, which is read by one task.
+    spread = stream.select("request_id", "received_at", "body").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parsed = req.parse_bodies(spread).where(F.col("valid"))
     plans = forecast_frame(enrichment.normalize_labels(parsed, aliases), bundle, rule_list, points, routes)
     writer = plans.writeStream.format("parquet").option("path", f"{base}/plans").option(
         "checkpointLocation", f"{base}/checkpoint"

@@ -101,6 +101,7 @@ def test_stream_forecasts_equal_batch(spark, sf_small):
     key = ["request_id", "received_at", "resolution_class", "impact_score", "severity", "summary", "deployment"]
     assert _rows(streamed.select(*key)) == _rows(batch.select(*key))
     assert again.count() == streamed.count()
+    assert len(streamed.inputFiles()) > 2  # more tasks than files of requests
 
 
 def test_stream_parse_combines_incrementally(spark, sf_small):
