@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from oracle import normalized
+from roadcast.plans import inputs
+from roadcast.session import fresh_dir, read_table, table_path
 from roadcast.sources.incidents import RAW_SCHEMA, read_incidents_csv, time_parse_failures, typed_incidents
 
 
@@ -47,3 +51,15 @@ def test_stage_table_round_trip(spark, sf_small):
         back = read_stage_table(spark, path, table.schema, fmt=fmt)
         assert back.columns == table.columns
         assert _rows(back) == _rows(table)
+
+
+def test_one_large_block_is_parsed_by_all_tasks(spark, sf_small):
+    data = fresh_dir(spark, "test")
+    read_table(spark, sf_small, "incidents").coalesce(1).write.parquet(table_path(data, "incidents"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        dealt = inputs.dealt_incidents(spark, data)
+        assert dealt.select(F.spark_partition_id()).distinct().count() > 1
+        assert _rows(dealt) == _rows(inputs.incidents(spark, data))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
