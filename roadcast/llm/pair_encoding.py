@@ -8,7 +8,7 @@ as pairs are met. Where a token does not fit, the next shorter one that begins t
 tried, and where none is left the last token is taken back. A position given up is never
 tried again, as the tokens before it are the only ones that can end there.
 
-All new words of some megabytes of text go through these steps together, as array
+All new words of about a megabyte of text go through these steps together, as array
 operations; words met before are looked up. The vocabulary is a file of the ``tokenizers`` library, whose own normaliser and
 word splitter prepare the words.
 """
@@ -32,7 +32,9 @@ from tokenizers import Tokenizer
 
 WHITE_SPACE = " \t\n\v\f\r"
 #: Texts encoded together, in bytes.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
+#: Letters of new words that go through the automaton together; its matches take far more memory than the words.
+LETTERS_TOGETHER = 1 << 19
 #: Entries after which the tables of token pairs and of known words start anew, so that they stay small.
 MAX_KNOWN = 1 << 17
 NEVER = 1 << 62
@@ -204,7 +206,10 @@ class PairEncoder:
         word_of = np.fromiter((numbers.setdefault(word, len(numbers)) for words in split for word in words), np.int64)
         new = list(islice(reversed(numbers), len(numbers) - known))[::-1]
         # A special token stands in the list of words as an empty word, and is put in afterwards.
-        tokens, sizes = self.encode_words([word if isinstance(word, str) else "" for word in new])
+        plain = [word if isinstance(word, str) else "" for word in new]
+        ends = np.cumsum(np.fromiter(map(len, plain), np.int64, len(plain)))
+        cuts = [0, *(np.flatnonzero(np.diff(ends // LETTERS_TOGETHER)) + 1).tolist(), len(plain)]
+        tokens, sizes = map(np.concatenate, zip(*[self.encode_words(plain[a:b]) for a, b in zip(cuts, cuts[1:])]))
         special = [i for i, word in enumerate(new) if not isinstance(word, str)]
         tokens = np.insert(tokens, np.cumsum(sizes)[special], [new[i] for i in special]) if special else tokens
         sizes[special] = 1

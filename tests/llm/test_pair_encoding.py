@@ -71,3 +71,19 @@ def test_clashing_columns_and_empty_table(spark, vocabulary):
     result = pair_encoding.encode_documents(spark.createDataFrame(rows, schema), vocabulary).collect()
     assert sorted((list(r.token_ids), r.decoded) for r in result) == [([], ""), ([320, 321], "a</w> b</w>"), ([320, 321], "a</w> b</w>")]
     assert pair_encoding.encode_documents(spark.createDataFrame([], schema), vocabulary).count() == 0
+
+
+def test_new_words_are_encoded_in_small_groups(vocabulary, monkeypatch):
+    """The words of one slice never all go through the automaton at once."""
+    texts = [" ".join(random_texts("theainorsw", 400, 12)), "<|endoftext|> " + "ab" * 300]
+    encoder, letters = pair_encoding.PairEncoder(vocabulary), []
+
+    def encode(words, together=encoder.encode_words):
+        letters.append(sum(map(len, words)))
+        return together(words)
+
+    monkeypatch.setattr(pair_encoding, "LETTERS_TOGETHER", 1000)
+    monkeypatch.setattr(encoder, "encode_words", encode)
+    assert encoder.encode(pa.array(texts)).to_pylist() == library_result(vocabulary, texts)[0]
+    assert len(letters) > 2 and max(letters) < 2000
+    assert encoder.encode(pa.array([None, " "])).to_pylist() == [[], []]
